@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from carelake.functions.masking import ADMIN_GROUP, MASK_DATE_SQL, MASK_NAME_SQL, PATIENT_MASKS, apply_column_masks, reader_in_group
 from carelake.functions.scalar import Clock
 from carelake.plans.gold import GOLD_TABLES, PATIENT_SUMMARY_SQL, patient_summary
-from carelake.plans.silver import SILVER_TABLES, silver_patients
+from carelake.operators.enrich import column_inventory
+from carelake.plans.silver import SILVER_TABLES, publish_silver, silver_patients
 from carelake.sources.catalog import Lakehouse
 from carelake.sources.raw import GROUP_MEMBERS, read_raw, raw_path
 
@@ -27,7 +28,7 @@ def publish_passthrough_views(lake: Lakehouse, names=PASSTHROUGH, source_layer:
         lake.publish_view("gold", name, f"SELECT * FROM {source_layer}.{name}")
 
 
-def store_group_members(lake: Lakehouse, members: DataFrame, layer: str = "silver") -> None:
+def store_group_members(lake: Lakehouse, members: DataFrame, layer: str = "bronze") -> None:
     """Keep the reader-group table in the catalog, where masked views look readers up."""
     lake.overwrite(members.select("user_name", "group_name"), layer, GROUP_MEMBERS)
 
@@ -108,10 +109,10 @@ def masked_patients(spark: SparkSession, source_dir: str, reader: str | None = N
     table, comment = SILVER_TABLES["patients"]
     lake.publish(silver_patients(read_raw(spark, source_dir, "patients")), "silver", table, comment=comment, quality="silver")
     store_group_members(lake, read_raw(spark, source_dir, GROUP_MEMBERS))
-    view = publish_masked_view(lake, "silver", table, "patients_silver_masked", f"silver.{GROUP_MEMBERS}")
+    view = publish_masked_view(lake, "silver", table, "patients_silver_masked", f"bronze.{GROUP_MEMBERS}")
     if reader is None:
         return view
-    return masked_for_reader(lake.read("silver", table), lake.read("silver", GROUP_MEMBERS), reader)
+    return masked_for_reader(lake.read("silver", table), lake.read("bronze", GROUP_MEMBERS), reader)
 
 
 def masked_patient_summary(spark: SparkSession, source_dir: str, reader: str | None = None) -> DataFrame:
@@ -123,11 +124,20 @@ def masked_patient_summary(spark: SparkSession, source_dir: str, reader: str | N
 
     summary = patient_summary(silver_patients(raw("patients")), raw("conditions"), raw("allergies"), raw("observations"))
     lake.publish(summary, "gold", "patient_summary", comment=GOLD_TABLES["patient_summary"])
-    store_group_members(lake, raw(GROUP_MEMBERS), layer="gold")
-    view = publish_masked_view(lake, "gold", "patient_summary", "patient_summary_masked", f"gold.{GROUP_MEMBERS}")
+    store_group_members(lake, raw(GROUP_MEMBERS))
+    view = publish_masked_view(lake, "gold", "patient_summary", "patient_summary_masked", f"bronze.{GROUP_MEMBERS}")
     if reader is None:
         return view
-    return masked_for_reader(lake.read("gold", "patient_summary"), lake.read("gold", GROUP_MEMBERS), reader)
+    return masked_for_reader(lake.read("gold", "patient_summary"), lake.read("bronze", GROUP_MEMBERS), reader)
+
+
+def silver_column_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the three silver tables from ``source_dir`` and list their columns from the catalog."""
+    lake = Lakehouse.for_session(spark)
+    clock = Clock.at()
+    for entity in SILVER_TABLES:
+        publish_silver(lake, read_raw(spark, source_dir, entity), entity, clock)
+    return column_inventory(lake, "silver", [t for t, _ in SILVER_TABLES.values()])
 
 
 def passthrough_views(spark: SparkSession, source_dir: str) -> DataFrame:

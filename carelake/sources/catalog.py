@@ -18,7 +18,7 @@ from carelake.session import shared_dir
 LAYERS = ("bronze", "silver", "gold")
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -55,24 +55,24 @@ class Lakehouse:
 
     # -- metadata ----------------------------------------------------------
     def comment(self, layer: str, name: str) -> str | None:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.qualified(layer, name))}").collect()
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(self.qualified(layer, name))}").collect()
         for r in rows:
             if r["col_name"] == "Comment":
                 return r["data_type"]
         return None
 
     def properties(self, layer: str, name: str) -> dict[str, str]:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(self.qualified(layer, name))}").collect()
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {quote_name(self.qualified(layer, name))}").collect()
         return {r["key"]: r["value"] for r in rows if not r["key"].startswith(("spark.", "transient_"))}
 
     def set_comment(self, layer: str, name: str, comment: str) -> None:
-        self.spark.sql(f"COMMENT ON TABLE {_quote(self.qualified(layer, name))} IS {sql_string(comment)}")
+        self.spark.sql(f"COMMENT ON TABLE {quote_name(self.qualified(layer, name))} IS {sql_string(comment)}")
 
     def set_properties(self, layer: str, name: str, props: dict[str, str]) -> None:
         if not props:
             return
         body = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
-        self.spark.sql(f"ALTER TABLE {_quote(self.qualified(layer, name))} SET TBLPROPERTIES ({body})")
+        self.spark.sql(f"ALTER TABLE {quote_name(self.qualified(layer, name))} SET TBLPROPERTIES ({body})")
 
     # -- writes ------------------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -93,13 +93,13 @@ class Lakehouse:
         try:
             writer.saveAsTable(staging)
         except Exception:
-            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
             raise
         comment, props = None, {}
         if self.spark.catalog.tableExists(target):
             comment, props = self.comment(layer, name), self.properties(layer, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(target)}")
-        self.spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(target)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(target)}")
+        self.spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(target)}")
         if comment:
             self.set_comment(layer, name, comment)
         self.set_properties(layer, name, props)
@@ -118,14 +118,14 @@ class Lakehouse:
         """Store a query as a view; it is evaluated again on every read."""
         self.ensure_layer(layer)
         clause = f" COMMENT {sql_string(comment)}" if comment else ""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(self.qualified(layer, name))}{clause} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quote_name(self.qualified(layer, name))}{clause} AS {query}")
         return self.read(layer, name)
 
     def register_external(self, layer: str, name: str, path: str, fmt: str = "parquet") -> DataFrame:
         """Expose files already written at ``path`` as a catalog table (no copy)."""
         self.ensure_layer(layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(self.qualified(layer, name))}")
-        self.spark.sql(f"CREATE TABLE {_quote(self.qualified(layer, name))} USING {fmt} LOCATION {sql_string(path)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(self.qualified(layer, name))}")
+        self.spark.sql(f"CREATE TABLE {quote_name(self.qualified(layer, name))} USING {fmt} LOCATION {sql_string(path)}")
         return self.read(layer, name)
 
     def list_columns(self, layer: str) -> list[tuple[str, str, str]]:

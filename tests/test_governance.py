@@ -68,18 +68,18 @@ def test_csv_round_trip_keeps_text(spark, sf001, scratch_dir):
 def test_failed_overwrite_keeps_old_table(spark, sf001):
     lake = Lakehouse.for_session(spark)
     cond = spark.read.parquet(f"{sf001}/conditions.parquet")
-    lake.overwrite(cond, "silver", "conditions_copy")
-    lake.set_comment("silver", "conditions_copy", "conditions copy")
-    lake.set_properties("silver", "conditions_copy", {"quality": "silver"})
-    lake.overwrite(cond, "silver", "conditions_copy")
+    lake.overwrite(cond, "gold", "conditions_copy")
+    lake.set_comment("gold", "conditions_copy", "conditions copy")
+    lake.set_properties("gold", "conditions_copy", {"quality": "gold"})
+    lake.overwrite(cond, "gold", "conditions_copy")
     broken = cond.withColumn("CODE", F.when(F.col("CODE") > 0, F.assert_true(F.lit(False), "boom")).otherwise(F.col("CODE")))
     with pytest.raises(Exception):
-        lake.overwrite(broken, "silver", "conditions_copy")
-    kept = lake.read("silver", "conditions_copy")
+        lake.overwrite(broken, "gold", "conditions_copy")
+    kept = lake.read("gold", "conditions_copy")
     assert kept.count() == cond.count()
     assert kept.schema == cond.schema
-    assert lake.comment("silver", "conditions_copy") == "conditions copy"
-    assert lake.properties("silver", "conditions_copy") == {"quality": "silver"}
+    assert lake.comment("gold", "conditions_copy") == "conditions copy"
+    assert lake.properties("gold", "conditions_copy") == {"quality": "gold"}
 
 
 def test_csv_folder_load_skips_other_files(spark, sf001, scratch_dir):
