@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import col_ci
-from carelake.sources.catalog import Lakehouse, quote_name
+from carelake.sources.catalog import Lakehouse
 
 TextModel = Callable[[pd.Series], pd.Series]
 
@@ -179,8 +179,7 @@ def apply_column_comments(lake: Lakehouse, descriptions: DataFrame, layer: str =
     for row in descriptions.select("table_name", "column_name", "comment").toLocalIterator():
         status = "ok"
         try:
-            name = quote_name(f"{layer}.{row.table_name}")
-            spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{row.column_name.replace('`', '``')}` COMMENT :c", args={"c": row.comment})
+            lake.set_column_comment(layer, row.table_name, row.column_name, row.comment)
         except Exception:
             status = "error"
         results.append((row.table_name, row.column_name, status))

@@ -195,15 +195,15 @@ def approx_cost_quantiles_by_class(encounters_clean: DataFrame, accuracy: int =
 def frequent_observation_codes(observations: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """Codes holding at least ``share`` of all observation rows, with their row counts.
 
-    The total comes from a row count of the scan (no column is read); the
-    per-code counts are combined map-side, so only distinct codes per task are
-    shuffled. The counts are exact, which is within any stated error.
+    The total is a scalar subquery that Spark runs once, over a scan that reads
+    no column; the per-code counts are combined map-side, so only distinct codes
+    per task are shuffled. The counts are exact, which is within any stated error.
     """
-    total = observations.count()
+    total = observations.agg(F.count(F.lit(1))).scalar()
     counts = observations.groupBy(col_ci(observations, "CODE").alias("code")).agg(
         F.count(F.lit(1)).cast("double").alias("approx_rows")
     )
-    return counts.where(F.col("approx_rows") >= F.lit(share * total))
+    return counts.where(F.col("approx_rows") >= total * F.lit(share))
 
 
 # -- jobs ------------------------------------------------------------------------

@@ -9,7 +9,7 @@ from carelake.functions.masking import ADMIN_GROUP, MASK_DATE_SQL, MASK_NAME_SQL
 from carelake.functions.scalar import Clock
 from carelake.plans.gold import GOLD_TABLES, PATIENT_SUMMARY_SQL, patient_summary
 from carelake.operators.enrich import column_inventory
-from carelake.plans.silver import SILVER_TABLES, publish_silver, silver_patients
+from carelake.plans.silver import CLAIM_FIELDS, ENCOUNTER_FIELDS, PATIENT_FIELDS, SILVER_TABLES, publish_silver, silver_patients
 from carelake.sources.catalog import Lakehouse
 from carelake.sources.raw import GROUP_MEMBERS, read_raw, raw_path
 
@@ -163,3 +163,27 @@ SELECT patient_id, 'REDACTED' AS first_name, 'REDACTED' AS last_name, gender,
        CAST(NULL AS DATE) AS birth_date, race, ethnicity, condition_count, allergy_count, observation_count
 FROM ({summary})
 """.format(summary=PATIENT_SUMMARY_SQL)
+
+LAYER_PUBLISH_SQL = """
+SELECT 'silver' AS layer, 'patients_silver' AS table_name, 'Cleaned patients - Silver layer' AS comment,
+       'silver' AS quality, CAST(COUNT(*) AS BIGINT) AS rows
+FROM patients WHERE Id IS NOT NULL AND GENDER IN ('M', 'F', 'O', 'U')
+UNION ALL
+SELECT 'gold', 'patient_summary', 'Gold: unified patient health profile (clinical + risk context)',
+       CAST(NULL AS VARCHAR), CAST(COUNT(*) AS BIGINT)
+FROM patients WHERE Id IS NOT NULL AND GENDER IN ('M', 'F', 'O', 'U')
+"""
+
+
+def _silver_inventory_rows() -> list[tuple[str, str, str]]:
+    rows = []
+    for table, fields in (("patients_silver", PATIENT_FIELDS), ("claims_silver", CLAIM_FIELDS), ("encounters_silver", ENCOUNTER_FIELDS)):
+        rows += [(table, f.target, f.data_type) for f in fields] + [(table, "ingested_at", "timestamp")]
+    return rows
+
+
+COLUMN_INVENTORY_SQL = (
+    "SELECT * FROM (VALUES "
+    + ", ".join(f"('{t}', '{c}', '{d}')" for t, c, d in _silver_inventory_rows())
+    + ") AS inventory(table_name, column_name, data_type)"
+)

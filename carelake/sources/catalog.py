@@ -65,6 +65,15 @@ class Lakehouse:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {quote_name(self.qualified(layer, name))}").collect()
         return {r["key"]: r["value"] for r in rows if not r["key"].startswith(("spark.", "transient_"))}
 
+    def column_comments(self, layer: str, name: str) -> dict[str, str]:
+        cols = self.spark.catalog.listColumns(self.qualified(layer, name))
+        return {c.name: c.description for c in cols if c.description}
+
+    def set_column_comment(self, layer: str, name: str, column: str, comment: str) -> None:
+        """Set one column comment; the text is bound as a parameter, so it is stored unchanged."""
+        col = "`" + column.replace("`", "``") + "`"
+        self.spark.sql(f"ALTER TABLE {quote_name(self.qualified(layer, name))} ALTER COLUMN {col} COMMENT :c", args={"c": comment})
+
     def set_comment(self, layer: str, name: str, comment: str) -> None:
         self.spark.sql(f"COMMENT ON TABLE {quote_name(self.qualified(layer, name))} IS {sql_string(comment)}")
 
@@ -81,7 +90,8 @@ class Lakehouse:
         The result is written to a staging table first. If that write fails the
         staging table is dropped and the old table stays as it was. On success the
         old table is dropped and the staging table renamed in its place, and the
-        old comment and properties are put back. Readers may see no table for
+        old table comment, properties and column comments (of columns that still
+        exist) are put back. Readers may see no table for
         the moment between the drop and the rename.
         """
         self.ensure_layer(layer)
@@ -95,14 +105,19 @@ class Lakehouse:
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
             raise
-        comment, props = None, {}
+        comment, props, column_comments = None, {}, {}
         if self.spark.catalog.tableExists(target):
             comment, props = self.comment(layer, name), self.properties(layer, name)
+            column_comments = self.column_comments(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(target)}")
         self.spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(target)}")
         if comment:
             self.set_comment(layer, name, comment)
         self.set_properties(layer, name, props)
+        kept = set(df.columns)
+        for column, text in column_comments.items():
+            if column in kept:
+                self.set_column_comment(layer, name, column, text)
         return self.read(layer, name)
 
     def publish(self, df: DataFrame, layer: str, name: str, comment: str | None = None, quality: str | None = None) -> DataFrame:

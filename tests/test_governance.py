@@ -71,7 +71,9 @@ def test_failed_overwrite_keeps_old_table(spark, sf001):
     lake.overwrite(cond, "gold", "conditions_copy")
     lake.set_comment("gold", "conditions_copy", "conditions copy")
     lake.set_properties("gold", "conditions_copy", {"quality": "gold"})
+    lake.set_column_comment("gold", "conditions_copy", "CODE", "the condition's code")
     lake.overwrite(cond, "gold", "conditions_copy")
+    assert lake.column_comments("gold", "conditions_copy") == {"CODE": "the condition's code"}
     broken = cond.withColumn("CODE", F.when(F.col("CODE") > 0, F.assert_true(F.lit(False), "boom")).otherwise(F.col("CODE")))
     with pytest.raises(Exception):
         lake.overwrite(broken, "gold", "conditions_copy")
