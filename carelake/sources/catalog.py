@@ -84,15 +84,24 @@ class Lakehouse:
         self.spark.sql(f"ALTER TABLE {quote_name(self.qualified(layer, name))} SET TBLPROPERTIES ({body})")
 
     # -- writes ------------------------------------------------------------
-    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def overwrite(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: list[str] | None = None,
+        comment: str | None = None,
+        properties: dict[str, str] | None = None,
+    ) -> DataFrame:
         """Replace a table's rows and schema; a rerun never adds duplicates.
 
         The result is written to a staging table first. If that write fails the
         staging table is dropped and the old table stays as it was. On success the
         old table is dropped and the staging table renamed in its place, and the
         old table comment, properties and column comments (of columns that still
-        exist) are put back. Readers may see no table for
-        the moment between the drop and the rename.
+        exist) are put back; ``comment`` and ``properties`` given here take
+        precedence. Readers may see no table for the moment between the drop and
+        the rename.
         """
         self.ensure_layer(layer)
         target = self.qualified(layer, name)
@@ -105,10 +114,12 @@ class Lakehouse:
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
             raise
-        comment, props, column_comments = None, {}, {}
+        old_comment, props, column_comments = None, {}, {}
         if self.spark.catalog.tableExists(target):
-            comment, props = self.comment(layer, name), self.properties(layer, name)
+            old_comment, props = self.comment(layer, name), self.properties(layer, name)
             column_comments = self.column_comments(layer, name)
+        comment = comment if comment is not None else old_comment
+        props = {**props, **(properties or {})}
         self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(target)}")
         self.spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(target)}")
         if comment:
@@ -122,12 +133,7 @@ class Lakehouse:
 
     def publish(self, df: DataFrame, layer: str, name: str, comment: str | None = None, quality: str | None = None) -> DataFrame:
         """Materialize a result in a layer with a comment and, when given, a ``quality`` property."""
-        out = self.overwrite(df, layer, name)
-        if comment is not None:
-            self.set_comment(layer, name, comment)
-        if quality is not None:
-            self.set_properties(layer, name, {"quality": quality})
-        return out
+        return self.overwrite(df, layer, name, comment=comment, properties={"quality": quality} if quality else None)
 
     def publish_view(self, layer: str, name: str, query: str, comment: str | None = None) -> DataFrame:
         """Store a query as a view; it is evaluated again on every read."""

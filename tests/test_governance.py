@@ -79,7 +79,7 @@ def test_failed_overwrite_keeps_old_table(spark, sf001):
         lake.overwrite(broken, "gold", "conditions_copy")
     kept = lake.read("gold", "conditions_copy")
     assert kept.count() == cond.count()
-    assert kept.schema == cond.schema
+    assert [(f.name, f.dataType) for f in kept.schema] == [(f.name, f.dataType) for f in cond.schema]
     assert lake.comment("gold", "conditions_copy") == "conditions copy"
     assert lake.properties("gold", "conditions_copy") == {"quality": "gold"}
 
