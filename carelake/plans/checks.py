@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ SOURCE_TESTS = (
     ColumnTest("observations", "PATIENT", "not_null"),
 )
 
+LOG = logging.getLogger(__name__)
+
 # Tables whose Id should identify a row.
 KEYED_TABLES = ("patients", "encounters", "claims", "claims_transactions", "imaging_studies")
 
@@ -64,9 +68,22 @@ def source_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return run_column_tests(tables, SOURCE_TESTS).select("table_name", "column_name", "test", "failures", "passed")
 
 
+def failed_tests(results: DataFrame) -> list[str]:
+    """``table.column.test=failures`` for each failed test (at most one row per test reaches the driver)."""
+    return [f"{r.table_name}.{r.column_name}.{r.test}={r.failures}" for r in results.where(~F.col("passed")).collect()]
+
+
+def report_source_tests(results: DataFrame) -> list[str]:
+    """Log an error naming every failed test; returns them."""
+    failed = failed_tests(results)
+    if failed:
+        LOG.error("source tests failed: %s", ", ".join(failed))
+    return failed
+
+
 def assert_source_tests(results: DataFrame) -> None:
-    """Fail the run when any column test failed (collects at most 14 rows)."""
-    failed = [f"{r.table_name}.{r.column_name}.{r.test}={r.failures}" for r in results.where(~F.col("passed")).collect()]
+    """Fail the run when any column test failed."""
+    failed = failed_tests(results)
     if failed:
         raise SourceTestFailure("source tests failed: " + ", ".join(failed))
 
@@ -90,6 +107,8 @@ def snake_case_report(spark: SparkSession, tables: dict[str, DataFrame]) -> Data
     rows = []
     for name, df in tables.items():
         mapping = snake_case_mapping(df.columns)
+        if any(t is None for t in mapping.values()):
+            LOG.error("snake_case names of table %s collide; its columns cannot be renamed", name)
         rows += [(name, src, tgt) for src, tgt in mapping.items()]
     return spark.createDataFrame(rows, "table_name string, source_name string, target_name string")
 

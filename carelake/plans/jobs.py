@@ -22,7 +22,7 @@ from carelake.operators.enrich import (
 )
 from carelake.operators.quality import validation_report
 from carelake.plans.bronze import BRONZE
-from carelake.plans.checks import SOURCE_TESTS, source_checks
+from carelake.plans.checks import SOURCE_TESTS, report_source_tests, source_checks
 from carelake.plans.gold import GOLD_TABLES, clinical_view, financial_view, kpi_summary, patient_summary
 from carelake.plans.governance import (
     PASSTHROUGH,
@@ -126,14 +126,17 @@ def sql_models_run(lake: Lakehouse, raw: dict[str, DataFrame], model: TextModel,
 
     ``raw`` holds the raw tables; patients, encounters and claims must already be
     catalog tables in ``raw_layer`` for the views. Returns ``(name, kind, rows)``;
-    a test's rows are its failures.
+    a test's rows are its failures. Failed tests are logged as an error; use
+    :func:`carelake.plans.checks.assert_source_tests` to stop a run on them.
     """
     publish_passthrough_views(lake, PASSTHROUGH, raw_layer)
     parts = [_count_rows(lake.read("gold", v), name=v, kind="view") for v in PASSTHROUGH]
     for name in MODEL_TABLES:
         build_model_table(lake, raw[name], name, model)
         parts.append(_count_rows(lake.read("gold", name), name=name, kind="table"))
-    tests = source_checks({t.table: raw[t.table] for t in SOURCE_TESTS}).select(
+    results = source_checks({t.table: raw[t.table] for t in SOURCE_TESTS})
+    report_source_tests(results)
+    tests = results.select(
         F.concat_ws(".", "table_name", "column_name", "test").alias("name"),
         F.lit("test").alias("kind"),
         F.col("failures").alias("rows"),

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.scalar import Clock
-from carelake.operators.quality import RuleViolation, counts_to_rows, enforce_fail_rules, rule_aggregates
+from carelake.operators.quality import RuleViolation, enforce_fail_rules, rule_aggregates
 from carelake.plans.bronze import BRONZE, BronzeTable
 from carelake.sources import files
 from carelake.sources.catalog import Lakehouse
@@ -42,6 +42,8 @@ RESCUED = "_rescued_data"
 CORRUPT = "_corrupt_record"
 # How many fields beyond the header a malformed line may carry into the rescued column.
 EXTRA_FIELDS = 16
+# Files per micro-batch by default, so a large backlog is taken in bounded batches.
+DEFAULT_FILES_PER_BATCH = 1000
 
 RULE_HISTORY_SCHEMA = (
     "table_name string, run_id string, batch_id bigint, rule string, action string, failed_rows bigint, passed_rows bigint"
@@ -181,17 +183,7 @@ def _rule_sink(spark: SparkSession, spec: BronzeTable, layout: StreamLayout, clo
             if broken:
                 raise RuleViolation(f"{spec.source}: fail rule {', '.join(broken)} violated; batch {batch_id} not applied") from exc
             raise
-        counts = spark.createDataFrame([obs.get]).select(*[F.col(c).cast("bigint") for c in ["_rows"] + [f"_r{i}" for i in range(len(spec.rules))]])
-        rows = counts_to_rows(counts, spec.rules, spec.source).select(
-            "table_name",
-            F.lit(run.run_id).alias("run_id"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "rule",
-            "action",
-            "failed_rows",
-            "passed_rows",
-        )
-        rows.write.mode("overwrite").parquet(f"{layout.rule_history}/batch-{batch_id:012d}")
+        _write_history(spark, layout, f"batch-{batch_id:012d}.json", spec, run.run_id, batch_id, obs.get)
         run.batches.append(batch_id)
 
     return sink
@@ -217,6 +209,7 @@ def ingest_bronze(
     spark = lake.spark
     spec = BRONZE[entity]
     clock = clock or Clock.at()
+    max_files_per_batch = max_files_per_batch or DEFAULT_FILES_PER_BATCH
     layout = StreamLayout(stream_root, spec.table)
     pinned = pin_schema(spark, source, layout.schema_file, schema)
     register_bronze_table(lake, spec, layout, pinned)
@@ -248,11 +241,35 @@ def ingest_bronze(
     return run
 
 
+def _write_history(spark: SparkSession, layout: StreamLayout, name: str, spec: BronzeTable, run_id: str, batch_id: int | None, counts: dict) -> None:
+    """Store one batch's rule counts as JSON lines, replacing an earlier attempt of the same batch.
+
+    A few dozen bytes per rule: written through the file system, not as a Spark job.
+    """
+    rows = int(counts.get("_rows", 0))
+    lines = []
+    for i, r in enumerate(spec.rules):
+        failed = int(counts.get(f"_r{i}", 0))
+        record = {
+            "table_name": spec.source,
+            "run_id": run_id,
+            "batch_id": batch_id,
+            "rule": r.name,
+            "action": r.action,
+            "failed_rows": failed,
+            "passed_rows": rows - failed,
+        }
+        lines.append(json.dumps(record))
+    path = f"{layout.rule_history}/{name}"
+    if files.exists(spark, path):
+        files.delete_own(spark, path)
+    files.write_text(spark, path, "\n".join(lines) + "\n")
+
+
 def _record_empty_run(spark: SparkSession, spec: BronzeTable, layout: StreamLayout, run: IngestRun) -> None:
     """A run without new files still records zero counts for every rule."""
-    rows = [(spec.source, run.run_id, None, r.name, r.action, 0, 0) for r in spec.rules]
-    if rows:
-        spark.createDataFrame(rows, RULE_HISTORY_SCHEMA).write.mode("overwrite").parquet(f"{layout.rule_history}/run-{run.run_id}")
+    if spec.rules:
+        _write_history(spark, layout, f"run-{run.run_id}.json", spec, run.run_id, None, {})
 
 
 def rule_history(spark: SparkSession, stream_root: str, entities=None) -> DataFrame:
@@ -262,7 +279,7 @@ def rule_history(spark: SparkSession, stream_root: str, entities=None) -> DataFr
         spec = BRONZE[entity]
         path = StreamLayout(stream_root, spec.table).rule_history
         if spec.rules and files.exists(spark, path):
-            parts.append(spark.read.schema(RULE_HISTORY_SCHEMA).option("recursiveFileLookup", "true").parquet(path))
+            parts.append(spark.read.schema(RULE_HISTORY_SCHEMA).json(path))
     if not parts:
         return spark.createDataFrame([], RULE_HISTORY_SCHEMA)
     out = parts[0]

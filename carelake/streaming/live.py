@@ -23,7 +23,7 @@ from carelake.operators.relational import best_row_struct
 from carelake.plans.gold import LEDGER_ORDER, PATIENT_COLUMNS
 from carelake.plans.silver import silver_patients
 from carelake.sources.catalog import Lakehouse
-from carelake.streaming.ingest import StreamLayout, pin_schema, read_text_stream, rescue
+from carelake.streaming.ingest import DEFAULT_FILES_PER_BATCH, StreamLayout, pin_schema, read_text_stream, rescue
 
 LIVE_LAYER = "gold"
 
@@ -31,7 +31,7 @@ LIVE_LAYER = "gold"
 def typed_stream(spark: SparkSession, source: str, layout: StreamLayout, schema: T.StructType | None = None, max_files: int | None = None) -> DataFrame:
     """The files of ``source`` as a typed stream under the table's pinned schema."""
     pinned = pin_schema(spark, source, layout.schema_file, schema)
-    return rescue(read_text_stream(spark, source, pinned, max_files), pinned)
+    return rescue(read_text_stream(spark, source, pinned, max_files or DEFAULT_FILES_PER_BATCH), pinned)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], name: str, output_mode: str = "complete") -> None:
