@@ -162,6 +162,71 @@ def imaging_by_modality(imaging: DataFrame) -> DataFrame:
     )
 
 
+def claim_ledger_totals(claims_clean: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per cleaned claim: its ledger lines and their charge, payment, adjustment and transfer totals.
+
+    Ledger lines that share an Id are resent copies of one line and count once;
+    they are collapsed with a map-side combined aggregate before the per-claim
+    totals. Claims without lines get 0 lines and NULL totals.
+    """
+    line_id = col_ci(ledger, "Id")
+    charge = F.when(col_ci(ledger, "TYPE") == F.lit("CHARGE"), col_ci(ledger, "AMOUNT"))
+    lines = ledger.groupBy(line_id.alias("_line")).agg(
+        F.first(col_ci(ledger, "CLAIMID"), ignorenulls=True).alias("_claim"),
+        F.first(charge, ignorenulls=True).alias("_charge"),
+        F.first(col_ci(ledger, "PAYMENTS"), ignorenulls=True).alias("_payments"),
+        F.first(col_ci(ledger, "ADJUSTMENTS"), ignorenulls=True).alias("_adjustments"),
+        F.first(col_ci(ledger, "TRANSFERS"), ignorenulls=True).alias("_transfers"),
+    )
+    totals = lines.groupBy("_claim").agg(
+        F.count(F.lit(1)).alias("ledger_lines"),
+        F.sum("_charge").alias("charge_total"),
+        F.sum("_payments").alias("payment_total"),
+        F.sum("_adjustments").alias("adjustment_total"),
+        F.sum("_transfers").alias("transfer_total"),
+    )
+    claims = claims_clean.select("claim_id", "patient_id")
+    joined = claims.join(totals, claims["claim_id"] == totals["_claim"], "left")
+    return joined.select(
+        "claim_id",
+        "patient_id",
+        F.coalesce(F.col("ledger_lines"), F.lit(0)).cast("bigint").alias("ledger_lines"),
+        "charge_total",
+        "payment_total",
+        "adjustment_total",
+        "transfer_total",
+    )
+
+
+def observation_value_stats(observations: DataFrame) -> DataFrame:
+    """Per observation code and unit: rows, values that read as numbers, and their mean, minimum and maximum.
+
+    VALUE is text; surrounding spaces are allowed in a number. Codes and units
+    group exactly as stored, NULL included.
+    """
+    value = col_ci(observations, "VALUE").try_cast("double")
+    return observations.groupBy(
+        col_ci(observations, "CODE").alias("code"), col_ci(observations, "UNITS").alias("units")
+    ).agg(
+        F.count(F.lit(1)).alias("observation_rows"),
+        F.count(value).alias("numeric_rows"),
+        F.avg(value).alias("avg_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+
+
+def payer_coverage_by_year(encounters_clean: DataFrame) -> DataFrame:
+    """Per payer and UTC start year: encounters, claim cost, payer coverage and the covered share of cost."""
+    agg = encounters_clean.groupBy("payer_id", utc_year(F.col("start_time")).alias("year")).agg(
+        F.count(F.lit(1)).alias("encounter_count"),
+        F.sum("total_claim_cost").alias("total_cost"),
+        F.sum("payer_coverage").alias("total_coverage"),
+    )
+    ratio = F.when(F.col("total_cost") != 0, F.col("total_coverage") / F.col("total_cost"))
+    return agg.select("payer_id", "year", "encounter_count", "total_cost", "total_coverage", ratio.alias("coverage_ratio"))
+
+
 # -- approximate reports ----------------------------------------------------------
 
 def approx_distinct_patients_per_condition(conditions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -283,6 +348,18 @@ def report_frequent_observation_codes(spark: SparkSession, source_dir: str) -> D
     return frequent_observation_codes(_raw(spark, source_dir, "observations"))
 
 
+def report_claim_ledger_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return claim_ledger_totals(silver_claims(_raw(spark, source_dir, "claims")), _raw(spark, source_dir, "claims_transactions"))
+
+
+def report_observation_value_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return observation_value_stats(_raw(spark, source_dir, "observations"))
+
+
+def report_payer_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payer_coverage_by_year(silver_encounters(_raw(spark, source_dir, "encounters")))
+
+
 # -- reference SQL (DuckDB dialect) over the raw tables ----------------------------
 
 _SILVER_ENCOUNTERS = """(SELECT Id AS encounter_id, PATIENT AS patient_id, PAYER AS payer_id,
@@ -388,3 +465,35 @@ SELECT patient_id, CAST(COUNT(*) AS BIGINT) AS claim_count,
        SUM(transaction_outstanding) AS outstanding_total, SUM(transaction_payments) AS payments_total
 FROM f GROUP BY patient_id
 """.format(financial=FINANCIAL_VIEW_SQL)
+
+CLAIM_LEDGER_TOTALS_SQL = f"""
+WITH lines AS (
+  SELECT Id, any_value(CLAIMID) AS claim, any_value(CASE WHEN TYPE = 'CHARGE' THEN AMOUNT END) AS charge,
+         any_value(PAYMENTS) AS payments, any_value(ADJUSTMENTS) AS adjustments, any_value(TRANSFERS) AS transfers
+  FROM claims_transactions GROUP BY Id),
+totals AS (
+  SELECT claim, COUNT(*) AS n, SUM(charge) AS charge_total, SUM(payments) AS payment_total,
+         SUM(adjustments) AS adjustment_total, SUM(transfers) AS transfer_total
+  FROM lines GROUP BY claim)
+SELECT c.claim_id, c.patient_id, CAST(COALESCE(t.n, 0) AS BIGINT) AS ledger_lines,
+       t.charge_total, t.payment_total, t.adjustment_total, t.transfer_total
+FROM {_SILVER_CLAIMS} c LEFT JOIN totals t ON t.claim = c.claim_id
+"""
+
+OBSERVATION_VALUE_STATS_SQL = """
+SELECT CODE AS code, UNITS AS units, CAST(COUNT(*) AS BIGINT) AS observation_rows,
+       CAST(COUNT(TRY_CAST(trim(VALUE) AS DOUBLE)) AS BIGINT) AS numeric_rows,
+       AVG(TRY_CAST(trim(VALUE) AS DOUBLE)) AS avg_value,
+       MIN(TRY_CAST(trim(VALUE) AS DOUBLE)) AS min_value, MAX(TRY_CAST(trim(VALUE) AS DOUBLE)) AS max_value
+FROM observations GROUP BY 1, 2
+"""
+
+PAYER_COVERAGE_BY_YEAR_SQL = f"""
+SELECT payer_id, year, encounter_count, total_cost, total_coverage,
+       CASE WHEN total_cost <> 0 THEN total_coverage / total_cost END AS coverage_ratio
+FROM (
+  SELECT payer_id, CAST(EXTRACT(year FROM timezone('UTC', start_time)) AS INTEGER) AS year,
+         CAST(COUNT(*) AS BIGINT) AS encounter_count, SUM(total_claim_cost) AS total_cost,
+         SUM(payer_coverage) AS total_coverage
+  FROM {_SILVER_ENCOUNTERS} GROUP BY 1, 2)
+"""

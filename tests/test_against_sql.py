@@ -26,6 +26,9 @@ CASES = [
     ("medication_cost", analytics.report_medication_cost_by_description, analytics.MEDICATION_COST_BY_DESCRIPTION_SQL, False, ()),
     ("onset_age", analytics.report_condition_age_at_onset, analytics.CONDITION_AGE_AT_ONSET_SQL, False, ()),
     ("imaging", analytics.report_imaging_by_modality, analytics.IMAGING_BY_MODALITY_SQL, False, ()),
+    ("ledger_totals", analytics.report_claim_ledger_totals, analytics.CLAIM_LEDGER_TOTALS_SQL, False, ()),
+    ("value_stats", analytics.report_observation_value_stats, analytics.OBSERVATION_VALUE_STATS_SQL, False, ()),
+    ("coverage_by_year", analytics.report_payer_coverage_by_year, analytics.PAYER_COVERAGE_BY_YEAR_SQL, False, ()),
     ("source_checks", checks.check_source_tables, checks.SOURCE_CHECKS_SQL, False, ()),
     ("fail_rules", checks.check_fail_rule_violations, checks.FAIL_RULE_VIOLATIONS_SQL, False, ()),
     ("rule_metrics", checks.check_bronze_rule_metrics, checks.BRONZE_RULE_METRICS_SQL, False, ()),
