@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import col_ci
-from carelake.functions.scalar import utc_year
+from pyspark.sql.window import Window
+
+from carelake.functions.scalar import utc_date, utc_year
 from carelake.operators.relational import Child, add_child_counts, top_k_per_group
 from carelake.plans.gold import FINANCIAL_VIEW_SQL, financial_view
 from carelake.plans.silver import silver_claims, silver_encounters, silver_patients
@@ -227,6 +229,28 @@ def payer_coverage_by_year(encounters_clean: DataFrame) -> DataFrame:
     return agg.select("payer_id", "year", "encounter_count", "total_cost", "total_coverage", ratio.alias("coverage_ratio"))
 
 
+def patient_timeline_gaps(encounters_clean: DataFrame) -> DataFrame:
+    """Per patient: visit days, first and last visit day, and the longest gap between consecutive visit days.
+
+    Visits are reduced to distinct ``(patient, UTC day)`` pairs first (map-side
+    combined), so the per-patient window that finds consecutive days holds at
+    most one row per calendar day - bounded by the calendar, not by how many
+    encounters a heavily monitored patient has.
+    """
+    days = encounters_clean.groupBy("patient_id", utc_date(F.col("start_time")).alias("visit_day")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy("patient_id").orderBy("visit_day")
+    gaps = days.select("patient_id", "visit_day", "_n", F.datediff("visit_day", F.lag("visit_day").over(w)).alias("_gap"))
+    return gaps.groupBy("patient_id").agg(
+        F.sum("_n").cast("bigint").alias("encounter_count"),
+        F.count(F.lit(1)).alias("visit_days"),
+        F.min("visit_day").alias("first_visit"),
+        F.max("visit_day").alias("last_visit"),
+        F.max("_gap").alias("longest_gap_days"),
+    )
+
+
 # -- approximate reports ----------------------------------------------------------
 
 def approx_distinct_patients_per_condition(conditions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -360,6 +384,10 @@ def report_payer_coverage_by_year(spark: SparkSession, source_dir: str) -> DataF
     return payer_coverage_by_year(silver_encounters(_raw(spark, source_dir, "encounters")))
 
 
+def report_patient_timeline_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patient_timeline_gaps(silver_encounters(_raw(spark, source_dir, "encounters")))
+
+
 # -- reference SQL (DuckDB dialect) over the raw tables ----------------------------
 
 _SILVER_ENCOUNTERS = """(SELECT Id AS encounter_id, PATIENT AS patient_id, PAYER AS payer_id,
@@ -497,3 +525,15 @@ FROM (
          SUM(payer_coverage) AS total_coverage
   FROM {_SILVER_ENCOUNTERS} GROUP BY 1, 2)
 """
+
+PATIENT_TIMELINE_GAPS_SQL = f"""
+WITH days AS (
+  SELECT patient_id, CAST(timezone('UTC', start_time) AS DATE) AS visit_day, COUNT(*) AS n
+  FROM {_SILVER_ENCOUNTERS} GROUP BY 1, 2),
+gaps AS (
+  SELECT *, datediff('day', LAG(visit_day) OVER (PARTITION BY patient_id ORDER BY visit_day), visit_day) AS gap
+  FROM days)
+SELECT patient_id, CAST(SUM(n) AS BIGINT) AS encounter_count, CAST(COUNT(*) AS BIGINT) AS visit_days,
+       MIN(visit_day) AS first_visit, MAX(visit_day) AS last_visit, CAST(MAX(gap) AS INTEGER) AS longest_gap_days
+FROM gaps GROUP BY patient_id
+"""
