@@ -388,7 +388,7 @@ def report_patient_timeline_gaps(spark: SparkSession, source_dir: str) -> DataFr
     return patient_timeline_gaps(silver_encounters(_raw(spark, source_dir, "encounters")))
 
 
-# -- reference SQL (DuckDB dialect) over the raw tables ----------------------------
+# -- expected-result SQL (DuckDB dialect) over the raw tables ----------------------------
 
 _SILVER_ENCOUNTERS = """(SELECT Id AS encounter_id, PATIENT AS patient_id, PAYER AS payer_id,
   ENCOUNTERCLASS AS encounter_class, START AS start_time, TOTAL_CLAIM_COST AS total_claim_cost,

@@ -144,7 +144,7 @@ def check_snake_case_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return snake_case_report(spark, _tables(spark, source_dir, HEALTH_TABLES))
 
 
-# -- reference SQL (DuckDB dialect) --------------------------------------------------
+# -- expected-result SQL (DuckDB dialect) --------------------------------------------------
 
 def _nn(table: str, column: str) -> str:
     return (

@@ -96,7 +96,7 @@ def eda_top_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_conditions(read_raw(spark, source_dir, "conditions"))
 
 
-# -- reference SQL (DuckDB dialect) over the raw tables ----------------------------
+# -- expected-result SQL (DuckDB dialect) over the raw tables ----------------------------
 
 AGE_CONDITIONS_SQL = """
 SELECT p.Id AS id,

@@ -194,7 +194,7 @@ def build_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, df, "kpi_summary")
 
 
-# -- reference SQL (DuckDB dialect) over the raw tables ----------------------------
+# -- expected-result SQL (DuckDB dialect) over the raw tables ----------------------------
 
 PATIENT_SUMMARY_SQL = """
 WITH sp AS (

@@ -148,7 +148,7 @@ def passthrough_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.read("gold", "patients")
 
 
-# -- reference SQL (DuckDB dialect); DuckDB's current user is never in the group table --
+# -- expected-result SQL (DuckDB dialect); DuckDB's current user is never in the group table --
 
 MASKED_PATIENTS_SQL = """
 SELECT Id AS patient_id, 'REDACTED' AS first_name, 'REDACTED' AS last_name, GENDER AS gender,

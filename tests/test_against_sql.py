@@ -1,4 +1,4 @@
-"""Batch queries against reference SQL on the sf0.01 tables and the odd tables."""
+"""Batch queries against expected-result SQL on the sf0.01 tables and the odd tables."""
 
 from __future__ import annotations
 
