@@ -33,7 +33,7 @@ from carelake.plans.governance import (
 from carelake.plans.silver import SILVER_TABLES, silver_claims, silver_encounters, silver_patients
 from carelake.sources.catalog import Lakehouse
 from carelake.sources.csv import csv_folder_load, csv_scan, list_files
-from carelake.streaming.ingest import ingest_bronze
+from carelake.streaming.ingest import ingest_all
 
 REPORT_SCHEMA = "layer string, table_name string, rows bigint"
 
@@ -100,12 +100,10 @@ def incremental_refresh(
 
     ``sources`` maps each bronze entity to its folder of arriving CSV files; each
     has its own checkpoint under ``stream_root``, so a stopped run restarts
-    without duplicates. Returns ``(layer, table_name, rows)`` for all 15 tables.
+    without duplicates. The eight streams run side by side. Returns ``(layer, table_name, rows)`` for all 15 tables.
     """
     clock = clock or Clock.at()
-    schemas = schemas or {}
-    for entity in BRONZE:
-        ingest_bronze(lake, sources[entity], entity, stream_root, schemas.get(entity), clock, max_files_per_batch)
+    ingest_all(lake, {e: sources[e] for e in BRONZE}, stream_root, schemas, clock, max_files_per_batch)
     written = refresh_layers(lake, clock)
     parts = [_count_rows(lake.read("bronze", spec.table), layer="bronze", table_name=spec.table) for spec in BRONZE.values()]
     parts += [_count_rows(lake.read(layer, name), layer=layer, table_name=name) for layer, name in written]

@@ -31,7 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def build_session(app_name: str = "carelake", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC clock, AQE with skew handling."""
+    """A session with the settings the jobs assume: UTC clock, AQE with skew handling, RocksDB stream state."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -39,6 +39,11 @@ def build_session(app_name: str = "carelake", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.caseSensitive", "false")
+        # Streaming aggregation state (per-patient and per-claim summaries) kept off-heap in RocksDB.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)

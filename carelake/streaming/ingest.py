@@ -189,7 +189,18 @@ def _rule_sink(spark: SparkSession, spec: BronzeTable, layout: StreamLayout, clo
     return sink
 
 
-def ingest_bronze(
+@dataclass
+class RunningIngest:
+    """A started ingest: its streaming query and what it has done so far."""
+
+    lake: Lakehouse
+    spec: BronzeTable
+    layout: StreamLayout
+    run: IngestRun
+    query: object
+
+
+def start_ingest(
     lake: Lakehouse,
     source: str,
     entity: str,
@@ -197,24 +208,16 @@ def ingest_bronze(
     schema: T.StructType | None = None,
     clock: Clock | None = None,
     max_files_per_batch: int | None = None,
-    stop_after_batches: int | None = None,
-) -> IngestRun:
-    """Ingest the new CSV files of ``source`` into ``bronze.<entity>_bronze``.
-
-    Runs with ``availableNow``: every file present and not yet ingested is
-    processed, in batches of at most ``max_files_per_batch`` files, and the run
-    ends. ``stop_after_batches`` stops the run early (the rest is picked up by
-    the next run). Raises :class:`RuleViolation` when a fail rule is violated.
-    """
+) -> RunningIngest:
+    """Start ingesting the new CSV files of ``source`` into ``bronze.<entity>_bronze``; see :func:`ingest_bronze`."""
     spark = lake.spark
     spec = BRONZE[entity]
     clock = clock or Clock.at()
-    max_files_per_batch = max_files_per_batch or DEFAULT_FILES_PER_BATCH
     layout = StreamLayout(stream_root, spec.table)
     pinned = pin_schema(spark, source, layout.schema_file, schema)
     register_bronze_table(lake, spec, layout, pinned)
     run = IngestRun(entity, uuid.uuid4().hex)
-    stream = rescue(read_text_stream(spark, source, pinned, max_files_per_batch), pinned)
+    stream = rescue(read_text_stream(spark, source, pinned, max_files_per_batch or DEFAULT_FILES_PER_BATCH), pinned)
     query = (
         stream.writeStream.queryName(f"bronze_{entity}_{run.run_id[:8]}")
         .foreachBatch(_rule_sink(spark, spec, layout, clock, run))
@@ -222,6 +225,12 @@ def ingest_bronze(
         .trigger(availableNow=True)
         .start()
     )
+    return RunningIngest(lake, spec, layout, run, query)
+
+
+def finish_ingest(running: RunningIngest, stop_after_batches: int | None = None) -> IngestRun:
+    """Wait for a started ingest (or stop it after some batches) and record an empty run."""
+    spark, spec, run, query = running.lake.spark, running.spec, running.run, running.query
     try:
         if stop_after_batches is None:
             query.awaitTermination()
@@ -233,14 +242,62 @@ def ingest_bronze(
         cause = str(exc)
         broken = [r.name for r in spec.fail_rules if f"fail rule {r.name} violated" in cause]
         if broken:
-            raise RuleViolation(f"{entity}: fail rule {', '.join(broken)} violated; batch not applied") from exc
+            raise RuleViolation(f"{spec.source}: fail rule {', '.join(broken)} violated; batch not applied") from exc
         raise
     if not run.batches:
-        _record_empty_run(spark, spec, layout, run)
+        _record_empty_run(spark, spec, running.layout, run)
     spark.sql(f"REFRESH TABLE bronze.{spec.table}")
     return run
 
 
+def ingest_bronze(
+    lake: Lakehouse,
+    source: str,
+    entity: str,
+    stream_root: str,
+    schema: T.StructType | None = None,
+    clock: Clock | None = None,
+    max_files_per_batch: int | None = None,
+    stop_after_batches: int | None = None,
+) -> IngestRun:
+    """Ingest the new CSV files of ``source`` into ``bronze.<entity>_bronze``.
+
+    Runs with ``availableNow``: every file present and not yet ingested is
+    processed, in batches of at most ``max_files_per_batch`` files, and the run
+    ends. ``stop_after_batches`` stops the run early (the rest is picked up by
+    the next run). Raises :class:`RuleViolation` when a fail rule is violated.
+    """
+    running = start_ingest(lake, source, entity, stream_root, schema, clock, max_files_per_batch)
+    return finish_ingest(running, stop_after_batches)
+
+
+def ingest_all(
+    lake: Lakehouse,
+    sources: dict[str, str],
+    stream_root: str,
+    schemas: dict[str, T.StructType] | None = None,
+    clock: Clock | None = None,
+    max_files_per_batch: int | None = None,
+) -> dict[str, IngestRun]:
+    """Ingest several tables at once: all streams run side by side, then each is awaited.
+
+    Every stream finishes before an error is raised, so no query is left running;
+    the first error (a fail-rule violation, say) is then re-raised.
+    """
+    clock = clock or Clock.at()
+    schemas = schemas or {}
+    started = {e: start_ingest(lake, src, e, stream_root, schemas.get(e), clock, max_files_per_batch) for e, src in sources.items()}
+    done, errors = {}, []
+    for entity, running in started.items():
+        try:
+            done[entity] = finish_ingest(running)
+        except Exception as exc:
+            errors.append(exc)
+    if errors:
+        raise errors[0]
+    return done
+
+
 def _write_history(spark: SparkSession, layout: StreamLayout, name: str, spec: BronzeTable, run_id: str, batch_id: int | None, counts: dict) -> None:
     """Store one batch's rule counts as JSON lines, replacing an earlier attempt of the same batch.
 

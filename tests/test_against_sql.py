@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,ordered,drop", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name, job, sql, ordered, drop):
+def test_matches_expected_sql(spark, data_root, folder, name, job, sql, ordered, drop):
     source = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, source), source, sql, ordered=ordered, drop=drop)
 
