@@ -149,7 +149,7 @@ def condition_age_at_onset(patients_clean: DataFrame, conditions: DataFrame) ->
         "description",
         "pairs",
         "aged_pairs",
-        (F.col("_days").cast("double") / F.col("aged_pairs") / F.lit(365.25)).alias("avg_onset_age"),
+        (F.try_divide(F.col("_days").cast("double"), F.col("aged_pairs")) / F.lit(365.25)).alias("avg_onset_age"),
     )
 
 

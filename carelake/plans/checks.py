@@ -233,3 +233,22 @@ DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
     f"FROM {t} r WHERE Id IS NOT NULL GROUP BY Id HAVING COUNT(*) > 1"
     for t in KEYED_TABLES
 )
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, column_name, CAST((SELECT COUNT(*) FROM {t}) AS BIGINT) AS rows, "
+    f"CAST(nulls AS BIGINT) AS nulls "
+    f"FROM (UNPIVOT (SELECT COUNT(*) - COUNT(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE nulls)"
+    for t in COLUMN_NULL_PROFILE_TABLES
+)
+
+# The snake_case rule restated with DuckDB regular expressions over the catalog's column list.
+SNAKE_CASE_COLUMNS_SQL = (
+    "WITH c AS (SELECT table_name, column_name, lower(regexp_replace(regexp_replace(regexp_replace("
+    "column_name, '[\\s\\-]+', '_', 'g'), '([^_])([A-Z][a-z]+)', '\\1_\\2', 'g'), '([a-z0-9])([A-Z])', '\\1_\\2', 'g')) AS target "
+    "FROM information_schema.columns WHERE table_name IN ("
+    + ", ".join(f"'{t}'" for t in HEALTH_TABLES)
+    + ")), d AS (SELECT table_name, MAX(n) > 1 AS clash FROM "
+    "(SELECT table_name, target, COUNT(*) AS n FROM c GROUP BY 1, 2) GROUP BY 1) "
+    "SELECT c.table_name, c.column_name AS source_name, CASE WHEN d.clash THEN NULL ELSE c.target END AS target_name "
+    "FROM c JOIN d USING (table_name)"
+)

@@ -10,8 +10,9 @@ How a table is ingested
   the run with an error naming the file; values are never shifted.
 * **Rescue.** Fields are read as text and converted with ``try_cast``. A field
   that does not convert becomes NULL and its raw text goes to
-  ``_rescued_data`` (a JSON object by column name, NULL on clean rows). Extra
-  fields are kept there too, by position.
+  ``_rescued_data`` (a JSON object by column name, NULL on clean rows). A line
+  with a wrong number of fields is kept there whole (``_record``), and its first
+  extra fields are also listed by position (``_c<n>``).
 * **Rules.** Each micro-batch is checked in ``foreachBatch``: warn-rule
   violations are counted with ``observe`` while the rows are written; a fail
   rule raises inside the write, so the batch's files are never committed.
@@ -40,7 +41,7 @@ from carelake.sources.csv import READ_OPTIONS, csv_scan
 
 RESCUED = "_rescued_data"
 CORRUPT = "_corrupt_record"
-# How many fields beyond the header a malformed line may carry into the rescued column.
+# Extra fields of a malformed line listed by position; the whole line is always kept as well.
 EXTRA_FIELDS = 16
 # Files per micro-batch by default, so a large backlog is taken in bounded batches.
 DEFAULT_FILES_PER_BATCH = 1000
@@ -124,14 +125,10 @@ def rescue(df: DataFrame, schema: T.StructType) -> DataFrame:
         value = raw if isinstance(f.dataType, T.StringType) else raw.try_cast(f.dataType)
         typed.append(value.alias(f.name))
         entries += [F.lit(f.name), F.when(raw.isNotNull() & value.isNull(), raw)]
-    extras = _extra_fields(schema)
-    for name, value in extras:
+    for name, value in _extra_fields(schema):
         entries += [F.lit(name), F.when(F.col(CORRUPT).isNotNull(), value)]
-    extra_present = F.lit(False)
-    for _, value in extras:
-        extra_present = extra_present | value.isNotNull()
-    # A short line has no extra fields; keep the whole line then.
-    entries += [F.lit("_record"), F.when(F.col(CORRUPT).isNotNull() & ~extra_present, F.col(CORRUPT))]
+    # A line with too many or too few fields is also kept whole, so nothing is lost however wide it is.
+    entries += [F.lit("_record"), F.col(CORRUPT)]
     found = F.map_filter(F.create_map(*entries), lambda k, v: v.isNotNull())
     rescued = F.when(F.size(found) > 0, F.to_json(found)).alias(RESCUED)
     return df.select(*typed, rescued)

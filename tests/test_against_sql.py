@@ -34,6 +34,8 @@ CASES = [
     ("fail_rules", checks.check_fail_rule_violations, checks.FAIL_RULE_VIOLATIONS_SQL, False, ()),
     ("rule_metrics", checks.check_bronze_rule_metrics, checks.BRONZE_RULE_METRICS_SQL, False, ()),
     ("duplicate_keys", checks.check_duplicate_keys, checks.DUPLICATE_KEYS_SQL, False, ()),
+    ("null_profile", checks.check_column_null_profile, checks.COLUMN_NULL_PROFILE_SQL, False, ()),
+    ("snake_case", checks.check_snake_case_columns, checks.SNAKE_CASE_COLUMNS_SQL, False, ()),
 ]
 
 
