@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import col_ci
@@ -44,23 +44,28 @@ FALLBACK_COMMENT = "Healthcare attribute {column} (Auto-fallback due to: {error}
 CALL_TIMEOUT_SECONDS = 10.0
 
 
-def _reply_batches(prefix: str, model: TextModel) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def prompt_column(prefix: str, value: Column) -> Column:
+    """The prompt for a value: ``prefix`` followed directly by the value; NULL stays NULL."""
+    return F.concat(F.lit(prefix), value)
+
+
+def _reply_batches(model: TextModel) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
-            values = pdf["_value"].reset_index(drop=True)
-            replies = pd.Series(model(prefix + values)).reset_index(drop=True)
-            yield pd.DataFrame({"_value": values, "_reply": replies.astype("string")})
+            replies = pd.Series(model(pdf["_prompt"].reset_index(drop=True))).reset_index(drop=True)
+            yield pd.DataFrame({"_value": pdf["_value"].reset_index(drop=True), "_reply": replies.astype("string")})
 
     return run
 
 
 def store_replies(df: DataFrame, column: str, prefix: str, model: TextModel, store_path: str) -> DataFrame:
     """Call the model once per distinct non-NULL value of ``column`` and store ``(_value, _reply)``."""
-    c = col_ci(df, column)
-    distinct_values = df.where(c.isNotNull()).select(c.cast("string").alias("_value")).distinct()
-    replies = distinct_values.mapInPandas(_reply_batches(prefix, model), "_value string, _reply string")
+    c = col_ci(df, column).cast("string")
+    distinct_values = df.where(c.isNotNull()).select(c.alias("_value")).distinct()
+    prompts = distinct_values.select("_value", prompt_column(prefix, F.col("_value")).alias("_prompt"))
+    replies = prompts.mapInPandas(_reply_batches(model), "_value string, _reply string")
     replies.write.mode("errorifexists").parquet(store_path)
     return df.sparkSession.read.parquet(store_path)
 

@@ -127,3 +127,19 @@ def test_model_timeout_falls_back(spark, scratch_dir):
 
     out = column_descriptions(inventory, slow, os.path.join(scratch_dir, "slow"), timeout=0.5).collect()
     assert out[0].is_fallback and "timed out" in out[0].comment
+
+
+def test_sql_over_frames_leaves_no_view_behind(spark):
+    from carelake.sources.catalog import sql_over_frames
+
+    a = spark.createDataFrame([("p1", 1), ("p2", 2)], "k string, v int")
+    out = sql_over_frames(spark, "SELECT k, v * 10 AS w FROM {t} WHERE v > 1", t=a).collect()
+    assert [(r.k, r.w) for r in out] == [("p2", 20)]
+    assert not any(t.name == "t" for t in spark.catalog.listTables())
+
+
+def test_prompt_is_null_for_null_value(spark):
+    from carelake.operators.enrich import prompt_column
+
+    df = spark.createDataFrame([("x",), (None,)], "v string")
+    assert [r.p for r in df.select(prompt_column("Define: ", df["v"]).alias("p")).collect()] == ["Define: x", None]
