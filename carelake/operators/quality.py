@@ -36,6 +36,16 @@ class Rule:
         return self.predicate(df, clock)
 
 
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class RuleViolation(RuntimeError):
     """Raised when a fail rule is violated; the message names the table and rules."""
 
@@ -54,20 +64,16 @@ def rule_aggregates(df: DataFrame, rules: Sequence[Rule], clock: Clock) -> list[
 
 def counts_to_rows(counts: DataFrame, rules: Sequence[Rule], table_name: str) -> DataFrame:
     """Turn one row of ``rule_aggregates`` into one row per rule."""
-    items = [
-        F.struct(
-            F.lit(r.name).alias("rule"),
-            F.lit(r.action).alias("action"),
-            F.col(f"_r{i}").alias("failed_rows"),
-        )
+    items = ", ".join(
+        f"named_struct('rule', {sql_text(r.name)}, 'action', {sql_text(r.action)}, 'failed_rows', CAST(_r{i} AS BIGINT))"
         for i, r in enumerate(rules)
-    ]
-    return counts.select(F.col("_rows"), F.explode(F.array(*items)).alias("_x")).select(
-        F.lit(table_name).alias("table_name"),
-        F.col("_x.rule").alias("rule"),
-        F.col("_x.action").alias("action"),
-        F.col("_x.failed_rows").cast("bigint").alias("failed_rows"),
-        (F.col("_rows") - F.col("_x.failed_rows")).cast("bigint").alias("passed_rows"),
+    )
+    return counts.selectExpr("CAST(_rows AS BIGINT) AS _rows", f"explode(array({items})) AS _x").selectExpr(
+        f"{sql_text(table_name)} AS table_name",
+        "_x.rule AS rule",
+        "_x.action AS action",
+        "_x.failed_rows AS failed_rows",
+        "_rows - _x.failed_rows AS passed_rows",
     )
 
 
@@ -94,14 +100,12 @@ def enforce_fail_rules(df: DataFrame, rules: Sequence[Rule], clock: Clock, table
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, rows, nulls)`` for each column, from one aggregate."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(col_ci(df, c).isNull()).alias(f"_c{i}") for i, c in enumerate(columns)]
-    items = [F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("nulls")) for i, c in enumerate(columns)]
-    return df.agg(*aggs).select(F.col("_rows"), F.explode(F.array(*items)).alias("_x")).select(
-        F.col("_x.column_name").alias("column_name"),
-        F.col("_rows").cast("bigint").alias("rows"),
-        F.col("_x.nulls").cast("bigint").alias("nulls"),
-    )
+    stored = [resolve(df, c) or c for c in columns]
+    aggs = ["count(1) AS _rows"] + [f"count_if({ident(c)} IS NULL) AS _c{i}" for i, c in enumerate(stored)]
+    items = ", ".join(f"named_struct('column_name', {sql_text(c)}, 'nulls', _c{i})" for i, c in enumerate(columns))
+    return df.agg(*[F.expr(a) for a in aggs]).selectExpr(
+        "_rows", f"explode(array({items})) AS _x"
+    ).selectExpr("_x.column_name AS column_name", "CAST(_rows AS BIGINT) AS rows", "CAST(_x.nulls AS BIGINT) AS nulls")
 
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
@@ -122,10 +126,8 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
 
 def _row_fingerprint(df: DataFrame, salt: str) -> Column:
     """A 64-bit hash of a whole row in which NULL and a value never hash alike."""
-    parts: list[Column] = [F.lit(salt)]
-    for c in df.columns:
-        parts += [df[c].isNull(), df[c]]
-    return F.xxhash64(*parts)
+    parts = ", ".join(f"{ident(c)} IS NULL, {ident(c)}" for c in df.columns)
+    return F.expr(f"xxhash64({sql_text(salt)}, {parts})")
 
 
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from carelake.functions.columns import snake_case_mapping
 from carelake.functions.scalar import Clock
 from carelake.operators.quality import ColumnTest, duplicate_keys, null_counts, rule_counts, run_column_tests
 from carelake.plans.bronze import BRONZE
-from carelake.sources.raw import GROUP_MEMBERS, HEALTH_TABLES, read_raw
+from carelake.sources.raw import GROUP_MEMBERS, HEALTH_TABLES, read_many
 
 # The fourteen column tests on the raw source tables.
 SOURCE_TESTS = (
@@ -116,7 +116,7 @@ def snake_case_report(spark: SparkSession, tables: dict[str, DataFrame]) -> Data
 # -- jobs ------------------------------------------------------------------------
 
 def _tables(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
-    return {n: read_raw(spark, source_dir, n) for n in names}
+    return read_many(spark, source_dir, names)
 
 
 def check_bronze_rule_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

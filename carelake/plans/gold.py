@@ -23,7 +23,7 @@ from carelake.functions.scalar import Clock
 from carelake.operators.relational import Child, Sort, add_child_counts, best_row_struct, latest_per_key, null_struct_like
 from carelake.plans.silver import silver_claims, silver_encounters, silver_patients
 from carelake.sources.catalog import Lakehouse
-from carelake.sources.raw import read_raw, read_raw_optional
+from carelake.sources.raw import read_many, read_raw, read_raw_optional
 
 # Table names and comments of the published gold tables.
 GOLD_TABLES = {
@@ -164,26 +164,23 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def build_patient_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish gold.patient_summary from the raw tables in ``source_dir``."""
-    def raw(name: str) -> DataFrame:
-        return read_raw(spark, source_dir, name)
-
-    df = patient_summary(silver_patients(raw("patients")), raw("conditions"), raw("allergies"), raw("observations"))
+    raw = read_many(spark, source_dir, ["patients", "conditions", "allergies", "observations"])
+    df = patient_summary(silver_patients(raw["patients"]), raw["conditions"], raw["allergies"], raw["observations"])
     return _publish(spark, df, "patient_summary")
 
 
 def build_clinical_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish gold.clinical_view from the raw tables in ``source_dir``."""
-    def raw(name: str) -> DataFrame:
-        return read_raw(spark, source_dir, name)
-
-    df = clinical_view(silver_encounters(raw("encounters"), Clock.at()), raw("conditions"), raw("imaging_studies"))
+    raw = read_many(spark, source_dir, ["encounters", "conditions", "imaging_studies"])
+    df = clinical_view(silver_encounters(raw["encounters"], Clock.at()), raw["conditions"], raw["imaging_studies"])
     return _publish(spark, df, "clinical_view")
 
 
 def build_financial_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish gold.financial_view; a missing ledger table gives typed NULL ledger columns."""
-    claims = silver_claims(read_raw(spark, source_dir, "claims"))
-    encounters = silver_encounters(read_raw(spark, source_dir, "encounters"))
+    raw = read_many(spark, source_dir, ["claims", "encounters"])
+    claims = silver_claims(raw["claims"])
+    encounters = silver_encounters(raw["encounters"])
     ledger = read_raw_optional(spark, source_dir, "claims_transactions")
     return _publish(spark, financial_view(claims, encounters, ledger), "financial_view")
 

@@ -66,8 +66,9 @@ class Lakehouse:
         return {r["key"]: r["value"] for r in rows if not r["key"].startswith(("spark.", "transient_"))}
 
     def column_comments(self, layer: str, name: str) -> dict[str, str]:
-        cols = self.spark.catalog.listColumns(self.qualified(layer, name))
-        return {c.name: c.description for c in cols if c.description}
+        """Column comments, read from the table schema's field metadata."""
+        fields = self.read(layer, name).schema.fields
+        return {f.name: f.metadata["comment"] for f in fields if f.metadata.get("comment")}
 
     def set_column_comment(self, layer: str, name: str, column: str, comment: str) -> None:
         """Set one column comment; the text is bound as a parameter, so it is stored unchanged."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The health-record entities the jobs read, one raw table each.
@@ -44,3 +46,11 @@ def read_raw_optional(spark: SparkSession, source_dir: str, name: str) -> DataFr
     if not path_exists(spark, path):
         return None
     return spark.read.parquet(path)
+
+
+def read_many(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]:
+    """Open several raw tables at once; each open lists files and reads a footer on the driver."""
+    names = list(dict.fromkeys(names))
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(names)))) as pool:
+        frames = list(pool.map(lambda n: read_raw(spark, source_dir, n), names))
+    return dict(zip(names, frames))
