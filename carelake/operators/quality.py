@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import col_ci, resolve
+from carelake.functions.columns import col_ci, ident, resolve
 from carelake.functions.predicates import violated
 from carelake.functions.scalar import Clock
 
@@ -36,11 +36,6 @@ class Rule:
         return self.predicate(df, clock)
 
 
-def ident(name: str) -> str:
-    """A column name quoted for SQL text."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def sql_text(value: str) -> str:
     """A string literal for SQL text."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from carelake.functions.columns import col_ci
+from carelake.functions.columns import col_ci, ident, resolve
 from carelake.functions.predicates import all_not_null
-from carelake.functions.scalar import safe_cast
 
 
 def filter_required(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -49,17 +48,17 @@ def project_rename(df: DataFrame, fields: Sequence[Field], strict: bool = False,
     Sources listed in ``missing_as_null`` may be absent and then give a typed NULL.
     """
     optional = {m.lower() for m in missing_as_null}
-    cols = []
+    cast = "CAST" if strict else "try_cast"
+    exprs = []
     for f in fields:
-        try:
-            src = col_ci(df, f.source)
-        except KeyError:
+        stored = resolve(df, f.source)
+        if stored is None:
             if f.source.lower() not in optional:
-                raise
-            cols.append(F.lit(None).cast(f.data_type).alias(f.target))
-            continue
-        cols.append(safe_cast(src, f.data_type, strict).alias(f.target))
-    return df.select(*cols)
+                raise KeyError(f"column {f.source!r} not found among {df.columns}")
+            exprs.append(f"CAST(NULL AS {f.data_type}) AS {ident(f.target)}")
+        else:
+            exprs.append(f"{cast}({ident(stored)} AS {f.data_type}) AS {ident(f.target)}")
+    return df.selectExpr(*exprs)
 
 
 @dataclass(frozen=True)

@@ -28,12 +28,12 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.scalar import Clock
-from carelake.operators.quality import RuleViolation, enforce_fail_rules, rule_aggregates
+from carelake.operators.quality import RuleViolation, enforce_fail_rules, ident, rule_aggregates, sql_text
 from carelake.plans.bronze import BRONZE, BronzeTable
 from carelake.sources import files
 from carelake.sources.catalog import Lakehouse
@@ -108,30 +108,32 @@ def read_text_stream(spark: SparkSession, source: str, schema: T.StructType, max
     return reader.csv(source)
 
 
-def _extra_fields(schema: T.StructType) -> list[tuple[str, Column]]:
-    """Fields beyond the header on a malformed line, named by their 0-based position."""
-    n = len(schema.fields)
-    wide = ", ".join(f"_c{i} STRING" for i in range(n + EXTRA_FIELDS))
-    parsed = F.from_csv(F.col(CORRUPT), wide, {"nullValue": READ_OPTIONS["nullValue"]})
-    return [(f"_c{i}", parsed[f"_c{i}"]) for i in range(n, n + EXTRA_FIELDS)]
-
-
 def rescue(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Convert text fields to the pinned types, keeping unconvertible text in ``_rescued_data``."""
+    """Convert text fields to the pinned types, keeping unconvertible text in ``_rescued_data``.
+
+    The projection is written as SQL text: one parse instead of a round trip
+    to the JVM for every piece of every column's expression.
+    """
     typed = []
-    entries: list[Column] = []
+    entries = []
     for f in schema.fields:
-        raw = F.col(f"`{f.name}`")
-        value = raw if isinstance(f.dataType, T.StringType) else raw.try_cast(f.dataType)
-        typed.append(value.alias(f.name))
-        entries += [F.lit(f.name), F.when(raw.isNotNull() & value.isNull(), raw)]
-    for name, value in _extra_fields(schema):
-        entries += [F.lit(name), F.when(F.col(CORRUPT).isNotNull(), value)]
+        raw = ident(f.name)
+        if isinstance(f.dataType, T.StringType):
+            typed.append(f"{raw} AS {raw}")
+            continue
+        value = f"try_cast({raw} AS {f.dataType.simpleString()})"
+        typed.append(f"{value} AS {raw}")
+        entries.append(f"{sql_text(f.name)}, CASE WHEN {raw} IS NOT NULL AND {value} IS NULL THEN {raw} END")
+    n = len(schema.fields)
+    wide = ", ".join(f"_c{i} STRING" for i in range(n + EXTRA_FIELDS))
+    parsed = f"from_csv({CORRUPT}, {sql_text(wide)}, map('nullValue', {sql_text(READ_OPTIONS['nullValue'])}))"
+    for i in range(n, n + EXTRA_FIELDS):
+        entries.append(f"'_c{i}', CASE WHEN {CORRUPT} IS NOT NULL THEN {parsed}._c{i} END")
     # A line with too many or too few fields is also kept whole, so nothing is lost however wide it is.
-    entries += [F.lit("_record"), F.col(CORRUPT)]
-    found = F.map_filter(F.create_map(*entries), lambda k, v: v.isNotNull())
-    rescued = F.when(F.size(found) > 0, F.to_json(found)).alias(RESCUED)
-    return df.select(*typed, rescued)
+    entries.append(f"'_record', {CORRUPT}")
+    found = f"map_filter(map({', '.join(entries)}), (k, v) -> v IS NOT NULL)"
+    rescued = f"CASE WHEN size({found}) > 0 THEN to_json({found}) END AS {RESCUED}"
+    return df.selectExpr(*typed, rescued)
 
 
 def bronze_schema(schema: T.StructType) -> T.StructType:
