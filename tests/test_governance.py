@@ -98,3 +98,21 @@ def test_csv_folder_load_skips_other_files(spark, sf001, scratch_dir):
     assert rows == {"patients": spark.read.parquet(f"{sf001}/patients.parquet").count()}
     rows2 = {r.table_name: r.rows for r in csv_folder_load(spark, folder, lake).collect()}
     assert rows2 == rows
+
+
+def test_validation_reports_missing_file_and_checks_the_rest(spark, sf001, scratch_dir):
+    from carelake.operators.quality import validation_report
+    from tests.files import write_single_csv
+
+    paths = {}
+    for name in ("patients", "claims"):
+        paths[name] = os.path.join(scratch_dir, f"{name}.csv")
+        write_single_csv(spark, spark.read.parquet(f"{sf001}/{name}.parquet"), paths[name])
+    paths["encounters"] = os.path.join(scratch_dir, "encounters.csv")
+    expected = {"patients": spark.read.parquet(f"{sf001}/patients.parquet").columns + ["EXTRA"]}
+    rows = {(r.table_name, r.rule): r for r in validation_report(spark, paths, expected, lambda s, p: csv_scan(s, p)).collect()}
+    assert rows[("encounters", "error")].success is False and rows[("encounters", "error")].failed is None
+    assert rows[("encounters", "error")].column_name == "Table"
+    assert rows[("patients", "columns_match_set")].failed == 1 and rows[("patients", "columns_match_set")].success is False
+    assert rows[("patients", "key_not_null")].success is True and rows[("patients", "key_not_null")].column_name == "Id"
+    assert rows[("claims", "key_not_null")].failed == 0

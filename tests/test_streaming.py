@@ -92,6 +92,17 @@ def test_changed_header_is_an_error_not_shifted_values(spark, lake, scratch_dir)
     assert [r.PATIENT for r in lake.read("bronze", "conditions_bronze").collect()] == ["p1"]
 
 
+def test_wider_header_is_an_error(spark, lake, scratch_dir):
+    src = os.path.join(scratch_dir, "conditions")
+    _write(src, "a.csv", "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION\n2020-01-01,,p1,e1,100,Asthma\n")
+    streams = os.path.join(scratch_dir, "streams")
+    ingest_bronze(lake, src, "conditions", streams, None, Clock.at(AS_OF))
+    _write(src, "c.csv", "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION,NOTE\n2020-01-01,,p2,e2,100,Asthma,x\n")
+    with pytest.raises(Exception, match="c.csv"):
+        ingest_bronze(lake, src, "conditions", streams, None, Clock.at(AS_OF))
+    assert lake.read("bronze", "conditions_bronze").count() == 1
+
+
 def test_rerun_and_new_file_add_no_duplicates(spark, lake, scratch_dir):
     src = os.path.join(scratch_dir, "conditions")
     header = "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION\n"
