@@ -142,3 +142,38 @@ def _silver_job(entity: str):
 build_silver_patients = _silver_job("patients")
 build_silver_claims = _silver_job("claims")
 build_silver_encounters = _silver_job("encounters")
+
+
+# -- expected-result SQL (DuckDB dialect); ingested_at is the run's clock and is not compared --
+
+SILVER_PATIENTS_SQL = """
+SELECT Id AS patient_id, FIRST AS first_name, LAST AS last_name, GENDER AS gender, BIRTHDATE AS birth_date,
+       RACE AS race, ETHNICITY AS ethnicity, current_timestamp AS ingested_at
+FROM patients WHERE Id IS NOT NULL AND GENDER IN ('M', 'F', 'O', 'U')
+"""
+
+SILVER_CLAIMS_SQL = """
+SELECT Id AS claim_id, PATIENTID AS patient_id, PROVIDERID AS provider_id, APPOINTMENTID AS appointment_id,
+       PRIMARYPATIENTINSURANCEID AS primary_insurance_id, SECONDARYPATIENTINSURANCEID AS secondary_insurance_id,
+       DEPARTMENTID AS department_id, PATIENTDEPARTMENTID AS patient_department_id,
+       DIAGNOSIS1 AS diagnosis1, DIAGNOSIS2 AS diagnosis2, DIAGNOSIS3 AS diagnosis3, DIAGNOSIS4 AS diagnosis4,
+       DIAGNOSIS5 AS diagnosis5, DIAGNOSIS6 AS diagnosis6, DIAGNOSIS7 AS diagnosis7, DIAGNOSIS8 AS diagnosis8,
+       REFERRINGPROVIDERID AS referring_provider_id, SUPERVISINGPROVIDERID AS supervising_provider_id,
+       CURRENTILLNESSDATE AS current_illness_date, SERVICEDATE AS service_date,
+       LASTBILLEDDATE1 AS last_billed_date_1, LASTBILLEDDATE2 AS last_billed_date_2, LASTBILLEDDATEP AS last_billed_date_p,
+       STATUS1 AS status1, STATUS2 AS status2, STATUSP AS statusp,
+       OUTSTANDING1 AS outstanding1, OUTSTANDING2 AS outstanding2, OUTSTANDINGP AS outstandingp,
+       HEALTHCARECLAIMTYPEID1 AS healthcare_claim_type_id_1, HEALTHCARECLAIMTYPEID2 AS healthcare_claim_type_id_2,
+       CAST(NULL AS BIGINT) AS code, current_timestamp AS ingested_at
+FROM claims WHERE Id IS NOT NULL AND PATIENTID IS NOT NULL AND SERVICEDATE IS NOT NULL
+"""
+
+SILVER_ENCOUNTERS_SQL = """
+SELECT Id AS encounter_id, PATIENT AS patient_id, ORGANIZATION AS organization_id, PROVIDER AS provider_id,
+       PAYER AS payer_id, ENCOUNTERCLASS AS encounter_class, TRY_CAST(trim(CODE) AS BIGINT) AS encounter_code,
+       DESCRIPTION AS description, START AS start_time, STOP AS stop_time,
+       BASE_ENCOUNTER_COST AS base_encounter_cost, TOTAL_CLAIM_COST AS total_claim_cost,
+       PAYER_COVERAGE AS payer_coverage, REASONCODE AS reason_code, REASONDESCRIPTION AS reason_description,
+       current_timestamp AS ingested_at
+FROM encounters WHERE Id IS NOT NULL AND PATIENT IS NOT NULL AND START IS NOT NULL
+"""

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import analytics, checks, eda, gold
+from carelake.plans import analytics, checks, eda, gold, silver
 from tests.compare import assert_matches_sql
 
 CASES = [
+    ("silver_patients", silver.build_silver_patients, silver.SILVER_PATIENTS_SQL, False, ("ingested_at",)),
+    ("silver_claims", silver.build_silver_claims, silver.SILVER_CLAIMS_SQL, False, ("ingested_at",)),
+    ("silver_encounters", silver.build_silver_encounters, silver.SILVER_ENCOUNTERS_SQL, False, ("ingested_at",)),
     ("patient_summary", gold.build_patient_summary, gold.PATIENT_SUMMARY_SQL, False, ()),
     ("clinical_view", gold.build_clinical_view, gold.CLINICAL_VIEW_SQL, False, ("ingested_at",)),
     ("financial_view", gold.build_financial_view, gold.FINANCIAL_VIEW_SQL, False, ()),
@@ -46,6 +49,11 @@ def test_matches_expected_sql(spark, data_root, folder, name, job, sql, ordered,
     assert_matches_sql(job(spark, source), source, sql, ordered=ordered, drop=drop)
 
 
+@pytest.mark.parametrize("job", [silver.build_silver_patients, silver.build_silver_claims, silver.build_silver_encounters])
+def test_one_ingested_at_per_run(spark, sf001, job):
+    assert job(spark, sf001).select("ingested_at").distinct().count() == 1
+
+
 def test_adult_range_is_sorted_and_filtered(spark, sf001):
     rows = eda.eda_age_conditions_adult(spark, sf001).collect()
     ages = [r.age for r in rows]
