@@ -30,14 +30,20 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def build_session(app_name: str = "carelake", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC clock, AQE with skew handling, RocksDB stream state."""
+def build_session(app_name: str = "carelake", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC clock, AQE with skew handling, RocksDB stream state.
+
+    ``shuffle_partitions`` is the upper bound AQE coalesces down from; for very
+    large inputs use about (largest shuffle in bytes) / 128 MiB, for example
+    20000 for a few TB of shuffled data.
+    """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.caseSensitive", "false")
         # Streaming aggregation state (per-patient and per-claim summaries) kept off-heap in RocksDB.
         .config(
@@ -47,4 +53,6 @@ def build_session(app_name: str = "carelake", master: str | None = None) -> Spar
     )
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
