@@ -251,6 +251,34 @@ def patient_timeline_gaps(encounters_clean: DataFrame) -> DataFrame:
     )
 
 
+# Encounter class of a hospital stay, compared exactly, and the readmission window in days.
+INPATIENT_CLASS = "inpatient"
+READMISSION_DAYS = 30
+
+
+def inpatient_readmissions(encounters_clean: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
+    """Per UTC year: inpatient stay days and those that follow the patient's previous stay day closely.
+
+    A stay day is a distinct (patient, UTC start day) of an encounter whose class
+    is exactly ``inpatient``. It is a readmission when the same patient's
+    previous stay day is at most ``within_days`` days earlier. Rows are reduced
+    to stay days before the per-patient window, so a window partition is
+    bounded by the calendar.
+    """
+    stays = (
+        encounters_clean.where(F.col("encounter_class") == F.lit(INPATIENT_CLASS))
+        .select("patient_id", utc_date(F.col("start_time")).alias("stay_day"))
+        .distinct()
+    )
+    w = Window.partitionBy("patient_id").orderBy("stay_day")
+    gaps = stays.select("stay_day", F.datediff("stay_day", F.lag("stay_day").over(w)).alias("_gap"))
+    per_year = gaps.groupBy(F.year("stay_day").alias("year")).agg(
+        F.count(F.lit(1)).alias("stay_days"),
+        F.count_if(F.col("_gap") <= within_days).alias("readmissions"),
+    )
+    return per_year.select("year", "stay_days", "readmissions", (F.col("readmissions") / F.col("stay_days")).alias("readmission_rate"))
+
+
 # -- approximate reports ----------------------------------------------------------
 
 def approx_distinct_patients_per_condition(conditions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -388,6 +416,10 @@ def report_patient_timeline_gaps(spark: SparkSession, source_dir: str) -> DataFr
     return patient_timeline_gaps(silver_encounters(_raw(spark, source_dir, "encounters")))
 
 
+def report_inpatient_readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inpatient_readmissions(silver_encounters(_raw(spark, source_dir, "encounters")))
+
+
 # -- expected-result SQL (DuckDB dialect) over the raw tables ----------------------------
 
 _SILVER_ENCOUNTERS = """(SELECT Id AS encounter_id, PATIENT AS patient_id, PAYER AS payer_id,
@@ -537,3 +569,16 @@ SELECT patient_id, CAST(SUM(n) AS BIGINT) AS encounter_count, CAST(COUNT(*) AS B
        MIN(visit_day) AS first_visit, MAX(visit_day) AS last_visit, CAST(MAX(gap) AS INTEGER) AS longest_gap_days
 FROM gaps GROUP BY patient_id
 """
+
+INPATIENT_READMISSIONS_SQL = f"""
+WITH stays AS (
+  SELECT DISTINCT patient_id, CAST(timezone('UTC', start_time) AS DATE) AS stay_day
+  FROM {_SILVER_ENCOUNTERS} WHERE encounter_class = 'inpatient'),
+gaps AS (
+  SELECT stay_day, datediff('day', LAG(stay_day) OVER (PARTITION BY patient_id ORDER BY stay_day), stay_day) AS gap
+  FROM stays)
+SELECT CAST(year(stay_day) AS INTEGER) AS year, CAST(COUNT(*) AS BIGINT) AS stay_days,
+       CAST(COUNT(*) FILTER (WHERE gap <= 30) AS BIGINT) AS readmissions,
+       COUNT(*) FILTER (WHERE gap <= 30) / COUNT(*) AS readmission_rate
+FROM gaps GROUP BY 1
+"""

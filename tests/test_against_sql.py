@@ -33,6 +33,7 @@ CASES = [
     ("value_stats", analytics.report_observation_value_stats, analytics.OBSERVATION_VALUE_STATS_SQL, False, ()),
     ("coverage_by_year", analytics.report_payer_coverage_by_year, analytics.PAYER_COVERAGE_BY_YEAR_SQL, False, ()),
     ("timeline_gaps", analytics.report_patient_timeline_gaps, analytics.PATIENT_TIMELINE_GAPS_SQL, False, ()),
+    ("readmissions", analytics.report_inpatient_readmissions, analytics.INPATIENT_READMISSIONS_SQL, False, ()),
     ("source_checks", checks.check_source_tables, checks.SOURCE_CHECKS_SQL, False, ()),
     ("fail_rules", checks.check_fail_rule_violations, checks.FAIL_RULE_VIOLATIONS_SQL, False, ()),
     ("rule_metrics", checks.check_bronze_rule_metrics, checks.BRONZE_RULE_METRICS_SQL, False, ()),

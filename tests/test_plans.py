@@ -19,6 +19,7 @@ BATCH_QUERIES = [
     ("top_by_gender", analytics.report_top_conditions_by_gender),
     ("onset_age", analytics.report_condition_age_at_onset),
     ("timeline_gaps", analytics.report_patient_timeline_gaps),
+    ("readmissions", analytics.report_inpatient_readmissions),
     ("frequent_codes", analytics.report_frequent_observation_codes),
 ]
 
