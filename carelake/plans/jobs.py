@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,18 +63,30 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 # -- incremental refresh ----------------------------------------------------------------
 
+def _publish_side_by_side(lake: Lakehouse, items: list[tuple[str, str, DataFrame, str, str | None]]) -> None:
+    """Publish independent tables as concurrent Spark jobs; the first failure is raised after all finish."""
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        futures = [
+            pool.submit(lake.publish, df, layer, name, comment, quality) for layer, name, df, comment, quality in items
+        ]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def refresh_layers(lake: Lakehouse, clock: Clock) -> list[tuple[str, str]]:
     """Rebuild silver and gold from all bronze rows so far; returns the tables written.
 
     Gold reads the conditions, allergies, observations, imaging and ledger
-    bronze tables directly, without a silver form.
+    bronze tables directly, without a silver form. The three silver tables are
+    written side by side, then the four gold tables.
     """
     bronze = {e: lake.read("bronze", spec.table) for e, spec in BRONZE.items()}
-    written = []
+    silver_items = []
     for entity, builder in (("patients", silver_patients), ("claims", silver_claims), ("encounters", silver_encounters)):
         table, comment = SILVER_TABLES[entity]
-        lake.publish(builder(bronze[entity], clock), "silver", table, comment=comment, quality="silver")
-        written.append(("silver", table))
+        silver_items.append(("silver", table, builder(bronze[entity], clock), comment, "silver"))
+    _publish_side_by_side(lake, silver_items)
     sp = lake.read("silver", SILVER_TABLES["patients"][0])
     sc = lake.read("silver", SILVER_TABLES["claims"][0])
     se = lake.read("silver", SILVER_TABLES["encounters"][0])
@@ -82,10 +96,8 @@ def refresh_layers(lake: Lakehouse, clock: Clock) -> list[tuple[str, str]]:
         "financial_view": financial_view(sc, se, bronze["claims_transactions"]),
         "kpi_summary": kpi_summary(se),
     }
-    for name, df in gold.items():
-        lake.publish(df, "gold", name, comment=GOLD_TABLES[name])
-        written.append(("gold", name))
-    return written
+    _publish_side_by_side(lake, [("gold", name, df, GOLD_TABLES[name], None) for name, df in gold.items()])
+    return [(layer, name) for layer, name, *_ in silver_items] + [("gold", name) for name in gold]
 
 
 def incremental_refresh(
