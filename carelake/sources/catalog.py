@@ -93,6 +93,7 @@ class Lakehouse:
         partition_by: list[str] | None = None,
         comment: str | None = None,
         properties: dict[str, str] | None = None,
+        bucket_by: tuple[int, list[str]] | None = None,
     ) -> DataFrame:
         """Replace a table's rows and schema; a rerun never adds duplicates.
 
@@ -103,6 +104,11 @@ class Lakehouse:
         exist) are put back; ``comment`` and ``properties`` given here take
         precedence. Readers may see no table for the moment between the drop and
         the rename.
+
+        ``bucket_by=(n, columns)`` writes a bucketed, sorted table: later joins and
+        aggregations on those columns between tables bucketed the same way need
+        no shuffle. Choose ``n`` for the data size; each writing task produces up
+        to ``n`` files.
         """
         self.ensure_layer(layer)
         target = self.qualified(layer, name)
@@ -110,6 +116,9 @@ class Lakehouse:
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            n, cols = bucket_by
+            writer = writer.bucketBy(n, *cols).sortBy(*cols)
         try:
             writer.saveAsTable(staging)
         except Exception:
@@ -132,9 +141,18 @@ class Lakehouse:
                 self.set_column_comment(layer, name, column, text)
         return self.read(layer, name)
 
-    def publish(self, df: DataFrame, layer: str, name: str, comment: str | None = None, quality: str | None = None) -> DataFrame:
+    def publish(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        comment: str | None = None,
+        quality: str | None = None,
+        bucket_by: tuple[int, list[str]] | None = None,
+    ) -> DataFrame:
         """Materialize a result in a layer with a comment and, when given, a ``quality`` property."""
-        return self.overwrite(df, layer, name, comment=comment, properties={"quality": quality} if quality else None)
+        props = {"quality": quality} if quality else None
+        return self.overwrite(df, layer, name, comment=comment, properties=props, bucket_by=bucket_by)
 
     def publish_view(self, layer: str, name: str, query: str, comment: str | None = None) -> DataFrame:
         """Store a query as a view; it is evaluated again on every read."""

@@ -116,3 +116,19 @@ def test_validation_reports_missing_file_and_checks_the_rest(spark, sf001, scrat
     assert rows[("patients", "columns_match_set")].failed == 1 and rows[("patients", "columns_match_set")].success is False
     assert rows[("patients", "key_not_null")].success is True and rows[("patients", "key_not_null")].column_name == "Id"
     assert rows[("claims", "key_not_null")].failed == 0
+
+
+def test_bucketed_tables_join_without_shuffle(spark, sf001):
+    lake = Lakehouse.for_session(spark)
+    enc = spark.read.parquet(f"{sf001}/encounters.parquet").selectExpr("PATIENT AS patient_id", "TOTAL_CLAIM_COST AS cost")
+    pat = spark.read.parquet(f"{sf001}/patients.parquet").selectExpr("Id AS patient_id", "GENDER AS gender")
+    a = lake.overwrite(enc, "gold", "enc_bucketed", bucket_by=(4, ["patient_id"]))
+    b = lake.overwrite(pat, "gold", "pat_bucketed", bucket_by=(4, ["patient_id"]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = a.join(b, "patient_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+        assert joined.count() == enc.join(pat, "patient_id").count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
