@@ -36,8 +36,18 @@ class Lakehouse:
 
     @staticmethod
     def for_session(spark: SparkSession, name: str = "lakehouse") -> "Lakehouse":
-        """The lakehouse under the session's shared folder (``spark.checkpoint.dir``)."""
-        return Lakehouse(spark, f"{shared_dir(spark)}/{name}")
+        """The lakehouse under the session's shared folder (``spark.checkpoint.dir``).
+
+        With a persistent catalog (Hive metastore) the root is stable, so the
+        catalog and the files stay in step across applications. With the
+        in-memory catalog, tables live only as long as the application, so the
+        root is per application: a later application never finds table
+        folders that its own catalog does not know.
+        """
+        root = f"{shared_dir(spark)}/{name}"
+        if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
+            root = f"{root}/{spark.sparkContext.applicationId}"
+        return Lakehouse(spark, root)
 
     # -- layers ------------------------------------------------------------
     def ensure_layer(self, layer: str) -> None:
