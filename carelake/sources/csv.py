@@ -7,6 +7,8 @@ splittably unless ``multi_line`` is set for values that contain line breaks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,26 +69,27 @@ def csv_table_name(file_name: str) -> str | None:
     return file_name[: -len(".csv")].lower()
 
 
-def csv_folder_load(spark: SparkSession, folder: str, lake: Lakehouse, layer: str = "bronze") -> DataFrame:
+def csv_folder_load(spark: SparkSession, folder: str, lake: Lakehouse, layer: str = "bronze", parallel: int = 4) -> DataFrame:
     """Load each top-level ``*.csv`` file of a folder into ``layer.<stem>``, replacing the old table.
 
     The suffix is case-sensitive and other files are skipped. Every table is
     written through the lakehouse's safe overwrite, so a failed load leaves the
-    previous table readable. Returns ``(table_name, rows)`` per loaded table.
+    previous table readable. Up to ``parallel`` files load as concurrent Spark
+    jobs; a failure is raised once the others have finished. Returns
+    ``(table_name, rows)`` per loaded table.
     """
-    loaded = []
-    for name, path in list_files(spark, folder):
-        table = csv_table_name(name)
-        if table is None:
-            continue
-        lake.overwrite(csv_scan(spark, path), layer, table)
-        loaded.append(table)
+    targets = [(table, path) for name, path in list_files(spark, folder) if (table := csv_table_name(name)) is not None]
+    if not targets:
+        return spark.createDataFrame([], "table_name string, rows bigint")
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(targets)))) as pool:
+        futures = [pool.submit(lambda t=t, p=p: lake.overwrite(csv_scan(spark, p), layer, t)) for t, p in targets]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
     parts = [
         lake.read(layer, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
-        for t in loaded
+        for t, _ in targets
     ]
-    if not parts:
-        return spark.createDataFrame([], "table_name string, rows bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
