@@ -157,3 +157,36 @@ def test_live_top_keeps_full_counts(spark, lake, scratch_dir):
     _write(src, "b.csv", "PATIENT,DESCRIPTION\np1,B\np3,B\n")
     rows = live.maintain_top_descriptions(lake, src, streams, "top_meds_test", "total_prescriptions", k=1).collect()
     assert [(r.description, r.total_prescriptions) for r in rows] == [("B", 3)]
+
+
+def test_live_patient_counts_when_children_arrive_first(spark, lake, scratch_dir):
+    streams = os.path.join(scratch_dir, "streams")
+    cond, obs, pats = (os.path.join(scratch_dir, n) for n in ("conditions", "observations", "patients"))
+    _write(cond, "a.csv", "PATIENT,START,DESCRIPTION\np1,2020-01-01,Asthma\np1,2020-01-01,Asthma\np2,2020-02-01,Gout\n,2020-03-01,Gout\n")
+    _write(obs, "a.csv", "PATIENT,DATE,CODE\np2,2020-01-01T00:00:00Z,1-1\n")
+    header = "Id,BIRTHDATE,DEATHDATE,SSN,FIRST,LAST,RACE,ETHNICITY,GENDER,CITY,ZIP,HEALTHCARE_EXPENSES,HEALTHCARE_COVERAGE\n"
+    _write(pats, "a.csv", header + "p1,1990-01-01,,999-1,A,B,x,y,M,c,1,1.0,2.0\n")
+    sources = {"condition_count": cond, "observation_count": obs}
+
+    def run():
+        ingest_bronze(lake, pats, "patients", streams, None, Clock.at(AS_OF))
+        counts = live.maintain_child_counts(lake, sources, streams)
+        summary = live.summary_from_counts(lake.read("bronze", "patients_bronze"), counts, list(sources))
+        return {r.patient_id: (r.condition_count, r.observation_count) for r in summary.collect()}
+
+    assert run() == {"p1": (2, 0)}
+    _write(pats, "b.csv", header + "p2,1991-01-01,,999-2,C,D,x,y,F,c,1,1.0,2.0\np3,1992-01-01,,999-3,E,F,x,y,f,c,1,1.0,2.0\n")
+    _write(obs, "b.csv", "PATIENT,DATE,CODE\np2,2020-01-02T00:00:00Z,1-1\np1,2020-01-02T00:00:00Z,1-2\n")
+    assert run() == {"p1": (2, 1), "p2": (1, 2)}
+
+
+def test_live_kpi_summary_updates_across_runs(spark, lake, scratch_dir):
+    src = os.path.join(scratch_dir, "encounters")
+    streams = os.path.join(scratch_dir, "streams")
+    header = "Id,START,PATIENT,TOTAL_CLAIM_COST\n"
+    _write(src, "a.csv", header + "e1,2020-01-01T00:00:00Z,p1,10\ne2,2020-01-02T00:00:00Z,p1,\ne3,,p2,5\n")
+    out = {r.patient_id: (r.encounter_count, r.avg_cost, r.total_cost) for r in live.maintain_kpi_summary(lake, src, streams).collect()}
+    assert out == {"p1": (2, 10.0, 10.0)}
+    _write(src, "b.csv", header + "e4,2019-01-01T00:00:00Z,p1,-4\ne5,2020-01-01T00:00:00Z,p2,\n")
+    out = {r.patient_id: (r.encounter_count, r.avg_cost, r.total_cost) for r in live.maintain_kpi_summary(lake, src, streams).collect()}
+    assert out == {"p1": (3, 3.0, 6.0), "p2": (1, None, None)}
