@@ -2,26 +2,35 @@
 
 Each summary is a streaming aggregation whose state lives in the checkpoint, so
 a run reads only the files that are new since the last run and never rescans
-the history. After every micro-batch the complete aggregate is published
-through the lakehouse's safe overwrite, so readers always see the figures over
-all files processed so far. A restart resumes from the checkpoint: committed
-batches are not counted again and nothing is lost. Late rows need no
-watermark: state is kept per key for all time, so a late row simply updates
-its key.
+the history. Late rows need no watermark: state is kept per key for all time,
+so a late row simply updates its key.
+
+Publishing works from a change log. The aggregation runs in ``update`` mode,
+so each micro-batch emits only the keys whose figures changed, and those rows
+are written to the batch's own change folder. Once per run the new change
+folders are merged into the published table: the newest change of each key
+replaces its row and every other row is kept. A backfill of many micro-batches
+therefore costs one table rewrite per run, not one per micro-batch. A marker
+file names the last merged batch, so a run that stopped before merging is
+merged by the next one, and merging the same changes again gives the same
+table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from carelake.functions.predicates import all_not_null
 from carelake.operators.relational import best_row_struct
 from carelake.plans.gold import LEDGER_ORDER, PATIENT_COLUMNS
 from carelake.plans.silver import silver_patients
+from carelake.sources import files
 from carelake.sources.catalog import Lakehouse
 from carelake.streaming.ingest import DEFAULT_FILES_PER_BATCH, StreamLayout, pin_schema, read_text_stream, rescue
 
@@ -34,7 +43,7 @@ def typed_stream(spark: SparkSession, source: str, layout: StreamLayout, schema:
     return rescue(read_text_stream(spark, source, pinned, max_files or DEFAULT_FILES_PER_BATCH), pinned)
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], name: str, output_mode: str = "complete") -> None:
+def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], name: str, output_mode: str = "update") -> None:
     """Process everything available, calling ``on_batch`` per micro-batch, then stop."""
     query = (
         stream.writeStream.queryName(name)
@@ -47,11 +56,58 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[
     query.awaitTermination()
 
 
-def _publisher(lake: Lakehouse, table: str, shape: Callable[[DataFrame], DataFrame]):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        lake.overwrite(shape(batch), LIVE_LAYER, table)
-
-    return publish
+class ChangeLog:
+    """Changed rows of a keyed summary, logged per micro-batch and merged into a table once per run."""
+
+    def __init__(self, lake: Lakehouse, table: str, keys: list[str], layout: StreamLayout, ddl: str):
+        self.lake = lake
+        self.table = table
+        self.keys = keys
+        self.ddl = ddl
+        self.changes = f"{layout.root}/state/{layout.table}/changes"
+        self.merged = f"{layout.root}/state/{layout.table}/merged"
+
+    def sink(self, shape: Callable[[DataFrame], DataFrame] = lambda b: b) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function writing the batch's changed rows to its own folder.
+
+        A replayed batch replaces the folder its earlier attempt wrote.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            rows = shape(batch).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            rows.write.mode("overwrite").parquet(f"{self.changes}/batch-{batch_id:012d}")
+
+        return write
+
+    def _merged_through(self) -> int:
+        ids = [int(n.split("-")[1]) for n in files.list_names(self.lake.spark, self.merged) if n.startswith("through-")]
+        return max(ids, default=-1)
+
+    def _pending(self) -> list[int]:
+        done = self._merged_through()
+        names = files.list_names(self.lake.spark, self.changes)
+        return sorted(i for i in (int(n.split("-")[1]) for n in names if n.startswith("batch-")) if i > done)
+
+    def merge(self) -> DataFrame:
+        """Fold the unmerged change folders into the published table and return it."""
+        spark = self.lake.spark
+        pending = self._pending()
+        if pending:
+            changes = spark.read.parquet(*[f"{self.changes}/batch-{i:012d}" for i in pending])
+            # A key has at most one change per micro-batch, so each window holds at most one row per batch.
+            newest = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
+            latest = changes.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn", "_batch")
+            if self.lake.exists(LIVE_LAYER, self.table):
+                current = self.lake.read(LIVE_LAYER, self.table)
+                same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(latest[k]) for k in self.keys])
+                merged = current.join(latest, same_key, "left_anti").unionByName(latest)
+            else:
+                merged = latest
+            self.lake.overwrite(merged, LIVE_LAYER, self.table)
+            files.write_text(spark, f"{self.merged}/through-{pending[-1]:012d}", "")
+        if self.lake.exists(LIVE_LAYER, self.table):
+            return self.lake.read(LIVE_LAYER, self.table)
+        return spark.createDataFrame([], self.ddl)
 
 
 def maintain_kpi_summary(lake: Lakehouse, source: str, stream_root: str, schema: T.StructType | None = None, max_files: int | None = None) -> DataFrame:
@@ -65,8 +121,9 @@ def maintain_kpi_summary(lake: Lakehouse, source: str, stream_root: str, schema:
         F.avg("TOTAL_CLAIM_COST").alias("avg_cost"),
         F.sum("TOTAL_CLAIM_COST").alias("total_cost"),
     )
-    run_until_caught_up(agg, layout.checkpoint, _publisher(lake, "kpi_summary_live", lambda b: b), "kpi_summary_live")
-    return _read_or_empty(lake, "kpi_summary_live", "patient_id string, encounter_count bigint, avg_cost double, total_cost double")
+    log = ChangeLog(lake, "kpi_summary_live", ["patient_id"], layout, "patient_id string, encounter_count bigint, avg_cost double, total_cost double")
+    run_until_caught_up(agg, layout.checkpoint, log.sink(), "kpi_summary_live")
+    return log.merge()
 
 
 def maintain_child_counts(lake: Lakehouse, sources: dict[str, str], stream_root: str, schemas: dict[str, T.StructType] | None = None, max_files: int | None = None) -> DataFrame:
@@ -86,9 +143,10 @@ def maintain_child_counts(lake: Lakehouse, sources: dict[str, str], stream_root:
         unioned = unioned.unionByName(p)
     agg = unioned.groupBy("patient_id").agg(*[F.count_if(F.col("_kind") == i).alias(n) for i, n in enumerate(sources)])
     layout = StreamLayout(stream_root, "patient_child_counts")
-    run_until_caught_up(agg, layout.checkpoint, _publisher(lake, "patient_child_counts", lambda b: b), "patient_child_counts")
     ddl = "patient_id string, " + ", ".join(f"{n} bigint" for n in sources)
-    return _read_or_empty(lake, "patient_child_counts", ddl)
+    log = ChangeLog(lake, "patient_child_counts", ["patient_id"], layout, ddl)
+    run_until_caught_up(agg, layout.checkpoint, log.sink(), "patient_child_counts")
+    return log.merge()
 
 
 def summary_from_counts(patients: DataFrame, counts: DataFrame, count_names: list[str]) -> DataFrame:
@@ -104,22 +162,21 @@ def summary_from_counts(patients: DataFrame, counts: DataFrame, count_names: lis
 def maintain_top_descriptions(
     lake: Lakehouse, source: str, stream_root: str, table: str, count_name: str, k: int = 15, schema: T.StructType | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """The k most frequent DESCRIPTION values, from complete per-description counts kept in state.
+    """The k most frequent DESCRIPTION values, from complete per-description counts.
 
-    The full counts stay in state, so a value that drops out of the top and later
-    climbs back has its whole count.
+    The full counts are kept (in state and in ``<table>_counts``), so a value that
+    drops out of the top and later climbs back has its whole count. NULL is a
+    description of its own.
     """
     spark = lake.spark
     layout = StreamLayout(stream_root, table)
     s = typed_stream(spark, source, layout, schema, max_files)
     counts = s.groupBy(F.col("DESCRIPTION").alias("description")).agg(F.count(F.lit(1)).alias(count_name))
-
-    def top(batch: DataFrame) -> DataFrame:
-        return batch.orderBy(F.col(count_name).desc(), F.col("description").asc_nulls_last()).limit(k)
-
-    run_until_caught_up(counts, layout.checkpoint, _publisher(lake, table, top), table)
-    out = _read_or_empty(lake, table, f"description string, {count_name} bigint")
-    return out.orderBy(F.col(count_name).desc(), F.col("description").asc_nulls_last())
+    log = ChangeLog(lake, f"{table}_counts", ["description"], layout, f"description string, {count_name} bigint")
+    run_until_caught_up(counts, layout.checkpoint, log.sink(), table)
+    order = [F.col(count_name).desc(), F.col("description").asc_nulls_last()]
+    top = log.merge().orderBy(*order).limit(k)
+    return lake.overwrite(top, LIVE_LAYER, table).orderBy(*order)
 
 
 LATEST_LINE_COLUMNS = (
@@ -146,16 +203,7 @@ def maintain_latest_transaction(lake: Lakehouse, source: str, stream_root: str,
     def shape(batch: DataFrame) -> DataFrame:
         return batch.select("claim_id", *[F.col(f"_best._p{j}").alias(out) for j, (_, out) in enumerate(LATEST_LINE_COLUMNS)])
 
-    run_until_caught_up(agg, layout.checkpoint, _publisher(lake, "latest_transaction_live", shape), "latest_transaction_live")
-    return _read_or_empty(
-        lake,
-        "latest_transaction_live",
-        "claim_id string, transaction_date timestamp, amount double, outstanding double, payments double, adjustments double",
-    )
-
-
-def _read_or_empty(lake: Lakehouse, table: str, ddl: str) -> DataFrame:
-    if lake.exists(LIVE_LAYER, table):
-        return lake.read(LIVE_LAYER, table)
-    return lake.spark.createDataFrame([], ddl)
-
+    ddl = "claim_id string, transaction_date timestamp, amount double, outstanding double, payments double, adjustments double"
+    log = ChangeLog(lake, "latest_transaction_live", ["claim_id"], layout, ddl)
+    run_until_caught_up(agg, layout.checkpoint, log.sink(shape), "latest_transaction_live")
+    return log.merge()

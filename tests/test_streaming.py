@@ -190,3 +190,23 @@ def test_live_kpi_summary_updates_across_runs(spark, lake, scratch_dir):
     _write(src, "b.csv", header + "e4,2019-01-01T00:00:00Z,p1,-4\ne5,2020-01-01T00:00:00Z,p2,\n")
     out = {r.patient_id: (r.encounter_count, r.avg_cost, r.total_cost) for r in live.maintain_kpi_summary(lake, src, streams).collect()}
     assert out == {"p1": (3, 3.0, 6.0), "p2": (1, None, None)}
+
+
+def test_live_summary_merges_once_per_run(spark, lake, scratch_dir):
+    src = os.path.join(scratch_dir, "encounters")
+    streams = os.path.join(scratch_dir, "streams")
+    header = "Id,START,PATIENT,TOTAL_CLAIM_COST\n"
+    for i in range(3):
+        _write(src, f"f{i}.csv", header + f"e{i},2020-01-0{i + 1}T00:00:00Z,p{i % 2},{i + 1}\n")
+    out = live.maintain_kpi_summary(lake, src, streams, max_files=1)
+    assert {r.patient_id: (r.encounter_count, r.total_cost) for r in out.collect()} == {"p0": (2, 4.0), "p1": (1, 2.0)}
+    state = os.path.join(streams, "state", "kpi_summary_live")
+
+    def visible(folder):
+        return sorted(n for n in os.listdir(os.path.join(state, folder)) if not n.startswith("."))
+
+    assert visible("changes") == [f"batch-{i:012d}" for i in range(3)]
+    assert visible("merged") == ["through-000000000002"]
+    again = live.maintain_kpi_summary(lake, src, streams, max_files=1)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+    assert visible("merged") == ["through-000000000002"]
