@@ -64,8 +64,3 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     if not fs.rename(s, t):
         raise OSError(f"could not move {source} to {target}")
 
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a file this library wrote earlier in the same operation (a replaced attempt)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, False)

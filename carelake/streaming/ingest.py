@@ -182,7 +182,7 @@ def _rule_sink(spark: SparkSession, spec: BronzeTable, layout: StreamLayout, clo
             if broken:
                 raise RuleViolation(f"{spec.source}: fail rule {', '.join(broken)} violated; batch {batch_id} not applied") from exc
             raise
-        _write_history(spark, layout, f"batch-{batch_id:012d}.json", spec, run.run_id, batch_id, obs.get)
+        _write_history(spark, layout, f"batch-{batch_id:012d}-{run.run_id}.json", spec, run.run_id, batch_id, obs.get)
         run.batches.append(batch_id)
 
     return sink
@@ -298,9 +298,11 @@ def ingest_all(
 
 
 def _write_history(spark: SparkSession, layout: StreamLayout, name: str, spec: BronzeTable, run_id: str, batch_id: int | None, counts: dict) -> None:
-    """Store one batch's rule counts as JSON lines, replacing an earlier attempt of the same batch.
+    """Store one batch's rule counts as JSON lines, one file per attempt.
 
-    A few dozen bytes per rule: written through the file system, not as a Spark job.
+    A few dozen bytes per rule: written through the file system, not as a Spark
+    job. A replayed batch writes its own file with the same counts; readers keep
+    one per batch.
     """
     rows = int(counts.get("_rows", 0))
     lines = []
@@ -316,10 +318,7 @@ def _write_history(spark: SparkSession, layout: StreamLayout, name: str, spec: B
             "passed_rows": rows - failed,
         }
         lines.append(json.dumps(record))
-    path = f"{layout.rule_history}/{name}"
-    if files.exists(spark, path):
-        files.delete_own(spark, path)
-    files.write_text(spark, path, "\n".join(lines) + "\n")
+    files.write_text(spark, f"{layout.rule_history}/{name}", "\n".join(lines) + "\n")
 
 
 def _record_empty_run(spark: SparkSession, spec: BronzeTable, layout: StreamLayout, run: IngestRun) -> None:
@@ -329,13 +328,15 @@ def _record_empty_run(spark: SparkSession, spec: BronzeTable, layout: StreamLayo
 
 
 def rule_history(spark: SparkSession, stream_root: str, entities=None) -> DataFrame:
-    """Every recorded per-batch (and empty-run) rule count of the bronze streams."""
+    """Every recorded per-batch (and empty-run) rule count of the bronze streams, one record per batch."""
     parts = []
     for entity in entities or BRONZE:
         spec = BRONZE[entity]
         path = StreamLayout(stream_root, spec.table).rule_history
         if spec.rules and files.exists(spark, path):
-            parts.append(spark.read.schema(RULE_HISTORY_SCHEMA).json(path))
+            records = spark.read.schema(RULE_HISTORY_SCHEMA).json(path)
+            batches = records.where(F.col("batch_id").isNotNull()).dropDuplicates(["table_name", "batch_id", "rule"])
+            parts.append(batches.unionByName(records.where(F.col("batch_id").isNull())))
     if not parts:
         return spark.createDataFrame([], RULE_HISTORY_SCHEMA)
     out = parts[0]

@@ -128,6 +128,8 @@ def test_restart_after_stop_resumes(spark, lake, scratch_dir):
     ingest_bronze(lake, src, "conditions", streams, None, Clock.at(AS_OF), max_files_per_batch=1)
     got = sorted(r.PATIENT for r in lake.read("bronze", "conditions_bronze").collect())
     assert got == ["p0", "p1", "p2", "p3"]
+    metrics = {r.rule: (r.failed_rows, r.passed_rows) for r in accumulated_rule_metrics(spark, streams, ["conditions"]).collect()}
+    assert metrics["code_not_null"] == (0, 4)
 
 
 def test_live_latest_transaction_takes_late_line_only_if_newer(spark, lake, scratch_dir):
