@@ -8,12 +8,12 @@ so a late row simply updates its key.
 Publishing works from a change log. The aggregation runs in ``update`` mode,
 so each micro-batch emits only the keys whose figures changed, and those rows
 are written to the batch's own change folder. Once per run the new change
-folders are merged into the published table: the newest change of each key
-replaces its row and every other row is kept. A backfill of many micro-batches
-therefore costs one table rewrite per run, not one per micro-batch. A marker
-file names the last merged batch, so a run that stopped before merging is
-merged by the next one, and merging the same changes again gives the same
-table.
+folders are merged into a new snapshot of the summary: the newest change of
+each key replaces its row and every other row is kept. The catalog table then
+points at that snapshot. A backfill of many micro-batches therefore costs one
+snapshot write per run, not one per micro-batch. A run that stopped before
+merging is merged by the next one, and merging the same changes again gives the
+same snapshot.
 """
 
 from __future__ import annotations
@@ -57,7 +57,13 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[
 
 
 class ChangeLog:
-    """Changed rows of a keyed summary, logged per micro-batch and merged into a table once per run."""
+    """Changed rows of a keyed summary, logged per micro-batch and merged into a snapshot once per run.
+
+    Snapshots live in the stream's state folder, one per merge
+    (``snapshots/through-<batch>``), and the catalog table points at the newest
+    one. A merge therefore always starts from this stream's own last snapshot,
+    never from whatever a table of the same name holds.
+    """
 
     def __init__(self, lake: Lakehouse, table: str, keys: list[str], layout: StreamLayout, ddl: str):
         self.lake = lake
@@ -65,7 +71,7 @@ class ChangeLog:
         self.keys = keys
         self.ddl = ddl
         self.changes = f"{layout.root}/state/{layout.table}/changes"
-        self.merged = f"{layout.root}/state/{layout.table}/merged"
+        self.snapshots = f"{layout.root}/state/{layout.table}/snapshots"
 
     def sink(self, shape: Callable[[DataFrame], DataFrame] = lambda b: b) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function writing the batch's changed rows to its own folder.
@@ -79,35 +85,38 @@ class ChangeLog:
 
         return write
 
-    def _merged_through(self) -> int:
-        ids = [int(n.split("-")[1]) for n in files.list_names(self.lake.spark, self.merged) if n.startswith("through-")]
-        return max(ids, default=-1)
+    def _snapshot(self, batch_id: int) -> str:
+        return f"{self.snapshots}/through-{batch_id:012d}"
 
-    def _pending(self) -> list[int]:
-        done = self._merged_through()
-        names = files.list_names(self.lake.spark, self.changes)
-        return sorted(i for i in (int(n.split("-")[1]) for n in names if n.startswith("batch-")) if i > done)
+    def _merged_through(self) -> int:
+        """The newest complete snapshot (one with its success marker), or -1."""
+        spark = self.lake.spark
+        ids = [int(n.split("-")[1]) for n in files.list_names(spark, self.snapshots) if n.startswith("through-")]
+        complete = [i for i in ids if files.exists(spark, f"{self._snapshot(i)}/_SUCCESS")]
+        return max(complete, default=-1)
 
     def merge(self) -> DataFrame:
-        """Fold the unmerged change folders into the published table and return it."""
+        """Fold the change folders newer than the last snapshot into a new snapshot and publish it."""
         spark = self.lake.spark
-        pending = self._pending()
+        done = self._merged_through()
+        names = files.list_names(spark, self.changes)
+        pending = sorted(i for i in (int(n.split("-")[1]) for n in names if n.startswith("batch-")) if i > done)
         if pending:
             changes = spark.read.parquet(*[f"{self.changes}/batch-{i:012d}" for i in pending])
             # A key has at most one change per micro-batch, so each window holds at most one row per batch.
             newest = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
             latest = changes.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn", "_batch")
-            if self.lake.exists(LIVE_LAYER, self.table):
-                current = self.lake.read(LIVE_LAYER, self.table)
-                same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(latest[k]) for k in self.keys])
-                merged = current.join(latest, same_key, "left_anti").unionByName(latest)
+            if done >= 0:
+                base = spark.read.parquet(self._snapshot(done))
+                same_key = reduce(lambda a, b: a & b, [base[k].eqNullSafe(latest[k]) for k in self.keys])
+                merged = base.join(latest, same_key, "left_anti").unionByName(latest)
             else:
                 merged = latest
-            self.lake.overwrite(merged, LIVE_LAYER, self.table)
-            files.write_text(spark, f"{self.merged}/through-{pending[-1]:012d}", "")
-        if self.lake.exists(LIVE_LAYER, self.table):
-            return self.lake.read(LIVE_LAYER, self.table)
-        return spark.createDataFrame([], self.ddl)
+            merged.write.mode("overwrite").parquet(self._snapshot(pending[-1]))
+            done = pending[-1]
+        if done < 0:
+            return spark.createDataFrame([], self.ddl)
+        return self.lake.register_external(LIVE_LAYER, self.table, self._snapshot(done))
 
 
 def maintain_kpi_summary(lake: Lakehouse, source: str, stream_root: str, schema: T.StructType | None = None, max_files: int | None = None) -> DataFrame:

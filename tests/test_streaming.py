@@ -208,7 +208,17 @@ def test_live_summary_merges_once_per_run(spark, lake, scratch_dir):
         return sorted(n for n in os.listdir(os.path.join(state, folder)) if not n.startswith("."))
 
     assert visible("changes") == [f"batch-{i:012d}" for i in range(3)]
-    assert visible("merged") == ["through-000000000002"]
+    assert visible("snapshots") == ["through-000000000002"]
     again = live.maintain_kpi_summary(lake, src, streams, max_files=1)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
-    assert visible("merged") == ["through-000000000002"]
+    assert visible("snapshots") == ["through-000000000002"]
+
+
+def test_live_summary_ignores_a_same_named_table_of_another_stream(spark, lake, scratch_dir):
+    header = "Id,START,PATIENT,TOTAL_CLAIM_COST\n"
+    first, second = os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "b")
+    _write(first, "f.csv", header + "e1,2020-01-01T00:00:00Z,pa,1\n")
+    _write(second, "f.csv", header + "e2,2020-01-01T00:00:00Z,pb,2\n")
+    live.maintain_kpi_summary(lake, first, os.path.join(scratch_dir, "streams-a"))
+    out = live.maintain_kpi_summary(lake, second, os.path.join(scratch_dir, "streams-b"))
+    assert [r.patient_id for r in out.collect()] == ["pb"]
