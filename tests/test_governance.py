@@ -1,4 +1,7 @@
-"""Masks, views, layer publishing, CSV loads and safe table replacement."""
+"""Masks, views, layer publishing, CSV loads and safe table replacement.
+
+Apart from the given tables, rows and file contents here are made up for the tests.
+"""
 
 from __future__ import annotations
 

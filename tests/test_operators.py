@@ -1,4 +1,7 @@
-"""Operators: snake_case names, column tests, duplicate keys, latest row per key, enrichment and column docs."""
+"""Operators: snake_case names, column tests, duplicate keys, latest row per key, enrichment and column docs.
+
+Rows, model replies and model errors here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Properties over generated rows: row counts kept, counts add up, partitioning does not matter."""
+"""Properties over generated rows: row counts kept, counts add up, partitioning does not matter.
+
+All rows are generated (made up) by hypothesis for the tests.
+"""
 
 from __future__ import annotations
 
