@@ -60,7 +60,11 @@ def main(argv: list[str] | None = None) -> int:
         checks.rule_metrics(tables, Clock.at(as_of)).orderBy("table_name", "rule").show(100, truncate=False)
         results = checks.check_source_tables(spark, args.source)
         results.orderBy("table_name", "column_name", "test").show(100, truncate=False)
-        checks.assert_source_tests(results)
+        try:
+            checks.assert_source_tests(results)
+        except checks.SourceTestFailure as failure:
+            print(failure, file=sys.stderr)
+            return 1
     elif args.command == "refresh":
         lake = Lakehouse.for_session(spark)
         sources = {e: f"{args.landing.rstrip('/')}/{e}" for e in BRONZE}
