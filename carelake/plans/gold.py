@@ -81,8 +81,8 @@ def latest_clinical_per_patient(conditions: DataFrame, imaging: DataFrame) -> Da
     img_best = best_row_struct(imaging, [Sort("DATE", descending=True), Sort("SOP_DESCRIPTION")], ["SOP_DESCRIPTION"])
     cond_null = null_struct_like(conditions, cond_best)
     img_null = null_struct_like(imaging, img_best)
-    c_key = col_ci(conditions, "PATIENT")
-    i_key = col_ci(imaging, "PATIENT")
+    c_key = col_ci(conditions, "PATIENT").cast("string")
+    i_key = col_ci(imaging, "PATIENT").cast("string")
     both = conditions.where(c_key.isNotNull()).select(
         c_key.alias("_key"), cond_best.alias("_c"), img_null.alias("_i")
     ).unionByName(
