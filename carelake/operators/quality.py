@@ -165,11 +165,37 @@ class ColumnTest:
     test: str
 
 
+def _tests_in_one_scan(df: DataFrame, key: str, not_null: Sequence[str]) -> DataFrame:
+    """A unique test on ``key`` and not-null tests on ``not_null`` from one scan.
+
+    Rows are grouped by the key (map-side combined, the same shuffle the unique
+    test needs anyway) with each column's NULL count carried along; a second,
+    tiny aggregate adds them up. NULL keys form one group, whose row count is the
+    key's own NULL count.
+    """
+    k = resolve(df, key) or key
+    stored = [resolve(df, c) or c for c in not_null]
+    per_key = df.groupBy(F.col(ident(k)).alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.expr(f"count_if({ident(c)} IS NULL)").alias(f"_c{i}") for i, c in enumerate(stored)]
+    )
+    sums = []
+    for i, (c, original) in enumerate(zip(stored, not_null)):
+        nulls = "sum(CASE WHEN _k IS NULL THEN _n ELSE 0 END)" if c == k else f"sum(_c{i})"
+        sums.append(f"named_struct('column_name', {sql_text(original)}, 'test', 'not_null', 'failures', CAST(coalesce({nulls}, 0) AS BIGINT))")
+    sums.append(
+        f"named_struct('column_name', {sql_text(key)}, 'test', 'unique', 'failures', CAST(count_if(_k IS NOT NULL AND _n > 1) AS BIGINT))"
+    )
+    return per_key.agg(F.expr(f"array({', '.join(sums)})").alias("_x")).selectExpr("explode(_x) AS _t").selectExpr(
+        "_t.column_name AS column_name", "_t.test AS test", "_t.failures AS failures"
+    )
+
+
 def run_column_tests(tables: dict[str, DataFrame], tests: Sequence[ColumnTest]) -> DataFrame:
     """``(table_name, column_name, test, failures, passed)`` per test.
 
-    All not-null tests of a table share one aggregate; each unique test is a
-    grouped count of the one column, with map-side combining.
+    A table with one unique test gets all its tests from one scan (see
+    ``_tests_in_one_scan``); otherwise its not-null tests share one aggregate and
+    each unique test is a grouped count of its column.
     """
     parts: list[DataFrame] = []
     by_table: dict[str, list[ColumnTest]] = {}
@@ -177,9 +203,13 @@ def run_column_tests(tables: dict[str, DataFrame], tests: Sequence[ColumnTest])
         by_table.setdefault(t.table, []).append(t)
     for table, ts in by_table.items():
         df = tables[table]
-        nn = [t for t in ts if t.test == "not_null"]
+        nn = [t.column for t in ts if t.test == "not_null"]
+        uq = [t.column for t in ts if t.test == "unique"]
+        if len(uq) == 1:
+            parts.append(_tests_in_one_scan(df, uq[0], nn).select(F.lit(table).alias("table_name"), "*"))
+            continue
         if nn:
-            counts = null_counts(df, [t.column for t in nn])
+            counts = null_counts(df, nn)
             parts.append(
                 counts.select(
                     F.lit(table).alias("table_name"),
@@ -188,16 +218,15 @@ def run_column_tests(tables: dict[str, DataFrame], tests: Sequence[ColumnTest])
                     F.col("nulls").alias("failures"),
                 )
             )
-        for t in ts:
-            if t.test == "unique":
-                parts.append(
-                    unique_failures(df, t.column).select(
-                        F.lit(table).alias("table_name"),
-                        F.lit(t.column).alias("column_name"),
-                        F.lit("unique").alias("test"),
-                        F.col("failures"),
-                    )
+        for column in uq:
+            parts.append(
+                unique_failures(df, column).select(
+                    F.lit(table).alias("table_name"),
+                    F.lit(column).alias("column_name"),
+                    F.lit("unique").alias("test"),
+                    F.col("failures"),
                 )
+            )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -51,3 +51,8 @@ def test_latest_rows_use_one_aggregate_shuffle_not_a_window(spark, sf001):
     plan = _plan(gold.latest_clinical_per_patient(read_raw(spark, sf001, "conditions"), read_raw(spark, sf001, "imaging_studies")))
     assert "Window" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_source_checks_scan_each_table_once(spark, sf001):
+    plan = _plan(checks.check_source_tables(spark, sf001))
+    assert plan.count("FileScan parquet") == 7
