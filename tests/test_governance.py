@@ -135,3 +135,16 @@ def test_bucketed_tables_join_without_shuffle(spark, sf001):
         assert joined.count() == enc.join(pat, "patient_id").count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_csv_scan_infers_narrowest_types(spark, sf001, scratch_dir):
+    from tests.files import write_single_csv
+
+    path = os.path.join(scratch_dir, "encounters.csv")
+    src = spark.read.parquet(f"{sf001}/encounters.parquet")
+    write_single_csv(spark, src, path)
+    types = dict(csv_scan(spark, path).dtypes)
+    assert types["START"] == "timestamp" and types["STOP"] == "timestamp"
+    assert types["TOTAL_CLAIM_COST"] == "double" and types["REASONCODE"] == "int"
+    assert types["CODE"] == "string" and types["Id"] == "string"
+    assert csv_scan(spark, path).count() == src.count()
