@@ -148,3 +148,9 @@ def test_csv_scan_infers_narrowest_types(spark, sf001, scratch_dir):
     assert types["TOTAL_CLAIM_COST"] == "double" and types["REASONCODE"] == "int"
     assert types["CODE"] == "string" and types["Id"] == "string"
     assert csv_scan(spark, path).count() == src.count()
+
+
+def test_in_memory_catalog_tables_live_under_the_application(spark):
+    lake = Lakehouse.for_session(spark)
+    assert lake.root.endswith(f"/lakehouse/{spark.sparkContext.applicationId}")
+    assert lake.root.startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))
