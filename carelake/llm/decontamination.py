@@ -26,7 +26,7 @@ IN_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
 
 def _shingles(texts: pd.Series, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    return shingle_hashes([text.lower().encode("utf-8") for text in texts], IN_WORD, words)
+    return shingle_hashes((text.lower().encode("utf-8") for text in texts), IN_WORD, words)
 
 
 def _keys(values: np.ndarray, function: int, size_class: int) -> np.ndarray:

@@ -32,12 +32,11 @@ MISSED = 1e-4
 BLOCK = 512
 
 
-def _sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
-    """Distinct shingles of each text. Only A-Z are lower-cased."""
-    for _, hashes, ends in shingle_hashes([text.encode("utf-8").lower() for text in texts], IN_WORD, words):
-        for own in np.split(hashes, ends[:-1]):
-            own = np.unique(own)
-            yield own[:-1] if len(own) and own[-1] == LARGEST else own
+def _sets(texts: pd.Series, words: int) -> Iterator[list[np.ndarray]]:
+    """Distinct shingles of each text, some texts at a time. Only A-Z are lower-cased."""
+    for _, hashes, ends in shingle_hashes((text.encode("utf-8").lower() for text in texts), IN_WORD, words):
+        sets = [np.unique(own) for own in np.split(hashes, ends[:-1])]
+        yield [own[:-1] if len(own) and own[-1] == LARGEST else own for own in sets]
 
 
 def _class_of(shingles: np.ndarray) -> int:
@@ -50,20 +49,22 @@ def _signatures(words: int, pairs: int):
 
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = list(_sets(batch, words))
-            sizes = np.array([len(s) for s in sets])
-            full = np.flatnonzero(sizes)
-            table = np.zeros((len(sets), 2 * pairs), np.uint64)
-            for at in range(0, len(full), 200):  # some texts at a time, to bound memory
-                some = full[at : at + 200]
-                values = np.concatenate([sets[k] for k in some])
-                starts = np.cumsum(sizes[some]) - sizes[some]
-                least = [np.minimum.reduceat((values ^ OFFSETS[j]) * MULTIPLIERS[j], starts) for j in range(4 * pairs)]
-                for j in range(2 * pairs):
-                    table[some, j] = mix(mix(least[2 * j]) + least[2 * j + 1])
-            first, second = signed(table[:, :pairs].copy()), signed(table[:, pairs:].copy())
-            classes = [_class_of(s) if len(s) else 0 for s in sets]
-            yield pd.DataFrame({"n": sizes, "class": classes, "first": list(first), "second": list(second)})
+            sizes, classes, tables = [], [], []
+            for sets in _sets(batch, words):
+                own = np.array([len(s) for s in sets])
+                full = np.flatnonzero(own)
+                table = np.zeros((len(sets), 2 * pairs), np.uint64)
+                if len(full):
+                    values, starts = np.concatenate(sets), np.cumsum(own[full]) - own[full]
+                    least = [np.minimum.reduceat((values ^ OFFSETS[j]) * MULTIPLIERS[j], starts) for j in range(4 * pairs)]
+                    for j in range(2 * pairs):
+                        table[full, j] = mix(mix(least[2 * j]) + least[2 * j + 1])
+                sizes.append(own)
+                tables.append(signed(table))
+                classes += [_class_of(s) if len(s) else 0 for s in sets]
+            found = np.concatenate(tables) if tables else np.zeros((0, 2 * pairs), np.int64)
+            columns = {"n": np.concatenate(sizes) if sizes else [], "class": classes}
+            yield pd.DataFrame(columns | {"first": list(found[:, :pairs]), "second": list(found[:, pairs:])})
 
     return F.pandas_udf(compute, "n long, class long, first array<long>, second array<long>")
 
@@ -74,15 +75,15 @@ def _chosen_sets(words: int, sent):
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            sets = list(_sets(batch, words))
-            classes = np.array([_class_of(s) if len(s) else 0 for s in sets], np.int64)
-            wanted = sent.value.has(classes.view(np.uint64))
             rows = []
-            for own, number, want in zip(sets, classes.tolist(), wanted, strict=True):
-                fresh = want and len(own) and number not in seen
-                rows.append((number, signed(own) if fresh else None))
-                if fresh:
-                    seen.add(number)
+            for sets in _sets(batch, words):
+                classes = np.array([_class_of(s) if len(s) else 0 for s in sets], np.int64)
+                wanted = sent.value.has(classes.view(np.uint64))
+                for own, number, want in zip(sets, classes.tolist(), wanted, strict=True):
+                    fresh = want and len(own) and number not in seen
+                    rows.append((number, signed(own) if fresh else None))
+                    if fresh:
+                        seen.add(number)
             yield pd.DataFrame(rows, columns=["class", "shingles"])
 
     return F.pandas_udf(compute, "class long, shingles array<long>")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text hashed at a time; a longer word is hashed whole.
-SLICE = 1 << 20
+SLICE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 _random = np.random.default_rng(20240229)
 BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -60,22 +60,29 @@ def word_hashes(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(hashes), np.concatenate(firsts)
 
 
-def shingle_hashes(texts: list[bytes], in_word: np.ndarray, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _groups(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Consecutive texts of about SLICE bytes together; a longer text stands alone."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > SLICE:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text) + 1
+    if group:
+        yield group
+
+
+def shingle_hashes(texts: Iterable[bytes], in_word: np.ndarray, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Shingles of texts, some texts at a time: number of the first text, hashes in order, and where each text ends.
 
     A hash belongs to every word; where fewer than ``words`` words follow in the same text it is LARGEST. A text of
     fewer than ``words`` words has one shingle, its whole sequence.
     """
     first = 0
-    while first < len(texts):
-        last, size = first, 0
-        while last < len(texts) and (last == first or size + len(texts[last]) <= SLICE):
-            size += len(texts[last]) + 1
-            last += 1
-        group = texts[first:last]
+    for group in _groups(texts):
         hashes, places = word_hashes(np.frombuffer(b"\n".join(group), np.uint8), in_word)
-        borders = np.cumsum([len(text) + 1 for text in group])
-        ends = np.searchsorted(places, borders)
+        ends = np.searchsorted(places, np.cumsum([len(text) + 1 for text in group]))
         total = np.zeros(len(hashes), np.uint64)
         for k in range(words):
             if len(hashes) > k:
@@ -89,7 +96,7 @@ def shingle_hashes(texts: list[bytes], in_word: np.ndarray, words: int) -> Itera
                 total[start:end] = LARGEST
                 total[start] = mix(np.add.reduce(hashes[start:end] * MULTIPLIERS[10 : 10 + end - start], keepdims=True))[0]
         yield first, total, ends
-        first = last
+        first += len(group)
 
 
 class Bits:

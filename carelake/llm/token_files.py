@@ -32,7 +32,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: A character put between words that are encoded in one call; it is a token of its own.
 BETWEEN = "\x02"
 #: Words remembered by a Python worker; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class WordEncoder(dict):
@@ -55,7 +55,7 @@ class WordEncoder(dict):
     def reset(self) -> None:
         self.clear()
         self.new: list[str] = []
-        self.stems: dict[str, list[int]] = {}
+        self.stems: dict[str, bytes] = {}
         self.ids, self.starts = array("I"), array("q", [0])
 
     def _encode(self, text: str) -> list[int]:
@@ -75,19 +75,17 @@ class WordEncoder(dict):
             parts.append((lower, word[len(stem) :]) if plain else (word, ""))
         unseen = list({x for pair in parts for x in pair if x and x not in self.stems})
         joined = [x for x in unseen if BETWEEN not in x and len(x) < 1000]
-        self.stems |= {x: self._encode(x) for x in unseen if BETWEEN in x or len(x) >= 1000}
+        self.stems |= {x: array("I", self._encode(x)).tobytes() for x in unseen if BETWEEN in x or len(x) >= 1000}
         for at in range(0, len(joined), 500):
-            words, found = joined[at : at + 500], [[]]
-            for i in self._encode(f" {BETWEEN} ".join(words)):
-                if i == self.between[0]:
-                    found.append([])
-                else:
-                    found[-1].append(i)
-            self.stems.update(zip(words, found, strict=True))
+            words = joined[at : at + 500]
+            found = np.array(self._encode(f" {BETWEEN} ".join(words)), np.uint32)
+            cuts = np.flatnonzero(found == self.between[0])
+            ends = [*cuts.tolist(), len(found)]
+            self.stems.update((word, found[start:end].tobytes()) for word, start, end in zip(words, [0, *(cuts + 1)], ends, strict=True))
         for stem, tail in parts:
-            self.ids.extend(self.stems[stem])
+            self.ids.frombytes(self.stems[stem])
             if tail:
-                self.ids.extend(self.stems[tail])
+                self.ids.frombytes(self.stems[tail])
             self.starts.append(len(self.ids))
         self.new = []
 
