@@ -15,6 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.tokenizer_files import read_tokenizer, tokenizer_path
+from carelake.llm.batches import small_batches
+from carelake.llm.tokenizer_files import read_tokenizer, to_letters, tokenizer_path
 from carelake.session import shared_dir
 
 SEGMENT_IDS = 1 << 21
 SEGMENTS = "part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, coded binary"
 #: Control characters that Python's ``split`` takes for white space and the vocabulary does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: A character put between words that are encoded in one call; it is a token of its own.
-BETWEEN = "\x02"
 #: Words remembered by a Python worker; beyond it the memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 
 
 class WordEncoder(dict):
@@ -49,44 +49,46 @@ class WordEncoder(dict):
         self.library = Tokenizer.from_str(vocabulary)
         self.library.no_truncation()
         self.library.no_padding()
-        self.between = self._encode(BETWEEN)
+        self.stems: dict[str, bytes] = {}
         self.reset()
 
     def reset(self) -> None:
         self.clear()
         self.new: list[str] = []
-        self.stems: dict[str, bytes] = {}
+        if len(self.stems) > 2 * REMEMBERED:
+            self.stems.clear()
         self.ids, self.starts = array("I"), array("q", [0])
 
-    def _encode(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
-
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
         self.new.append(word)
         return number
 
+    def _ids_of(self, piece: str) -> bytes:
+        """Ids of a piece without white space. Plain lower-case letters go straight to the vocabulary's model."""
+        if piece.isalpha() and is_normalized("NFC", piece):
+            ids = [token.id for token in self.library.model.tokenize("".join(to_letters(piece)))]
+        else:
+            ids = self.library.encode(piece, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
     def _learn(self) -> None:
         """Encode the new words. Letters with ASCII punctuation after them are two pieces, each encoded once."""
-        parts = []
+        stems, ids, starts = self.stems, self.ids, self.starts
         for word in self.new:
             stem = word.rstrip(string.punctuation)
-            plain = stem.isalpha() and "Σ" not in stem and (lower := stem.lower()).isalpha()
-            parts.append((lower, word[len(stem) :]) if plain else (word, ""))
-        unseen = list({x for pair in parts for x in pair if x and x not in self.stems})
-        joined = [x for x in unseen if BETWEEN not in x and len(x) < 1000]
-        self.stems |= {x: array("I", self._encode(x)).tobytes() for x in unseen if BETWEEN in x or len(x) >= 1000}
-        for at in range(0, len(joined), 500):
-            words = joined[at : at + 500]
-            found = np.array(self._encode(f" {BETWEEN} ".join(words)), np.uint32)
-            cuts = np.flatnonzero(found == self.between[0])
-            ends = [*cuts.tolist(), len(found)]
-            self.stems.update((word, found[start:end].tobytes()) for word, start, end in zip(words, [0, *(cuts + 1)], ends, strict=True))
-        for stem, tail in parts:
-            self.ids.frombytes(self.stems[stem])
-            if tail:
-                self.ids.frombytes(self.stems[tail])
-            self.starts.append(len(self.ids))
+            if stem.isalpha() and "Σ" not in stem and (lower := stem.lower()).isalpha():
+                parts = (lower, word[len(stem) :]) if len(stem) < len(word) else (lower,)
+            else:
+                parts = (word,)
+            for part in parts:
+                found = stems.get(part)
+                if found is None:
+                    found = self._ids_of(part)
+                    if len(part) < 100:
+                        stems[part] = found
+                ids.frombytes(found)
+            starts.append(len(ids))
         self.new = []
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +181,8 @@ def write_token_files(
     tie = F.xxhash64(docs[text_col])
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), tie.alias("tie"), docs[text_col].alias("text"))
     dealt = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    dealt.select("doc_id", "text").mapInArrow(encode, SEGMENTS).write.option("compression", "none").parquet(path)
+    with small_batches(docs.sparkSession):
+        dealt.select("doc_id", "text").mapInArrow(encode, SEGMENTS).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
