@@ -47,10 +47,20 @@ class TokenAutomaton:
         base = [*self.letters, *([x + self.end for x in self.letters] if self.end else [])]
         self._number_labels(base, vocabulary.merges)
         self._add_gadgets(base, vocabulary.merges)
-        self.ids = {label: vocabulary.ids[label] for label in self.state_after}
-        # Every beginning of a label, to stop looking once no label can match any more.
-        self.beginnings = {label[:k] for label in self.ids for k in range(1, len(label))}
+        self.labels = {self.number[label]: label for label in self.state_after}
+        self.ids = {self.number[label]: vocabulary.ids[label] for label in self.state_after}
+        self.states = {self.number[label]: state for label, state in self.state_after.items()}
         self.tables: dict[int, array] = {}
+        #: Letters lead from node to node. A node's arcs stand under "" and, at the end of a word, under " ".
+        self.spelling: dict = {}
+        for number, label in self.labels.items():
+            ends = bool(self.end) and label.endswith(self.end)
+            node = self.spelling
+            for letter in label[: len(label) - len(self.end)] if ends else label:
+                node = node.setdefault(letter, {})
+            node[" " if ends or not self.end else ""] = number
+            if not self.end:
+                node[""] = number
 
     def _number_labels(self, base: list[str], merges: list[tuple[str, str]]) -> None:
         """Number labels so that a label and the later ones that begin with it are consecutive, latest first."""
@@ -115,32 +125,44 @@ class TokenAutomaton:
             self.tables[state] = found
         return found
 
-    def encode(self, word: str) -> list[str]:
-        """Labels of the one accepted path that spells ``word``."""
+    def _arcs(self, text: str, at: int) -> list[tuple[int, int]]:
+        """Arcs whose labels match ``text`` from a place on, as (end, number), shortest first."""
+        found, node, last = [], self.spelling, len(text) - 1
+        for k in range(at, last + 1):
+            node = node.get(text[k])
+            if node is None:
+                break
+            number = node.get("" if k < last else " ")
+            if number is not None:
+                found.append((k + 1, number))
+        return found
+
+    def encode(self, word: str) -> list[int]:
+        """Numbers of the labels on the one accepted path that spells ``word``.
+
+        Long arcs are tried first. A place is reached in one way only, so one that leads nowhere is never tried again.
+        """
         text = "".join([self.letters[b] for b in word.encode("utf-8")])
-        n = len(text)
-        came: list[tuple[int, str] | None] = [None] * (n + 1)
-        number, beginnings, end = self.number, self.beginnings, self.end
-        for i in range(n):
-            if i:
-                if came[i] is None:
-                    continue
-                table = self._table(self.state_after[came[i][1]])
-            else:
-                table = ()
-            for j in range(i + 1, n + 1):
-                piece = text[i:j]
-                if j == n:
-                    piece += end
-                if piece in self.ids and not (table and bisect_right(table, number[piece]) & 1):
-                    came[j] = (i, piece)
-                if piece not in beginnings:
+        at, n, table, dead = 0, len(text), (), set()
+        path: list[tuple] = []
+        arcs = self._arcs(text, 0)
+        while at < n:
+            while arcs:
+                end, number = arcs.pop()
+                if end not in dead and not (table and bisect_right(table, number) & 1):
+                    path.append((number, at, arcs, table))
+                    at = end
+                    if at < n:
+                        state = self.states[number]
+                        table = self.tables.get(state)
+                        if table is None:
+                            table = self._table(state)
+                        arcs = self._arcs(text, at)
                     break
-        labels, j = [], n
-        while j:
-            j, label = came[j]
-            labels.append(label)
-        return labels[::-1]
+            else:
+                dead.add(at)
+                _, at, arcs, table = path.pop()
+        return [step[0] for step in path]
 
 
 class Pieces(dict):
@@ -151,8 +173,9 @@ class Pieces(dict):
         self.automaton = automaton
 
     def __missing__(self, word: str) -> tuple[bytes, str]:
-        labels = self.automaton.encode(word)
-        found = array("I", map(self.automaton.ids.__getitem__, labels)).tobytes(), " ".join(labels)
+        path = self.automaton.encode(word)
+        ids = array("I", map(self.automaton.ids.__getitem__, path)).tobytes()
+        found = ids, " ".join(map(self.automaton.labels.__getitem__, path))
         if len(word) <= 100:
             if len(self) >= REMEMBERED:
                 self.clear()
