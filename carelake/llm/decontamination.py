@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.batches import small_batches
 from carelake.llm.shingles import LARGEST, MULTIPLIERS, OFFSETS, Bits, mix, shingle_hashes, signed, text_or_empty
 from carelake.session import shared_dir
 
@@ -113,7 +114,9 @@ def find_benchmark_items(
 
     place = docs[id_col].alias("doc_id"), F.xxhash64(docs[text_col]).alias("text_hash")
     searched = docs.select(*place, _search(words, classes, sent)(text_or_empty(docs[text_col])).alias("found"))
-    hits = searched.where("found.keys IS NOT NULL").select("doc_id", "text_hash", F.monotonically_increasing_id().alias("row"), "found.*").checkpoint()
+    hits = searched.where("found.keys IS NOT NULL").select("doc_id", "text_hash", F.monotonically_increasing_id().alias("row"), "found.*")
+    with small_batches(spark):
+        hits = hits.checkpoint()
     candidates = hits.select("row", F.explode("keys").alias("key")).join(item_keys, "key").select("row", "item").distinct()
     shared = hits.select("row", F.explode("shingles").alias("shingle")).join(item_shingles, "shingle").groupBy("row", "item").agg(F.count("*").alias("shared"))
     sizes = items.select("item", "item_id", F.size("shingles").alias("item_shingles"))
