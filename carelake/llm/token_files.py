@@ -66,7 +66,7 @@ class WordEncoder(dict):
 
     def _ids_of(self, piece: str) -> bytes:
         """Ids of a piece without white space. Plain lower-case letters go straight to the vocabulary's model."""
-        if piece.isalpha() and is_normalized("NFC", piece):
+        if piece.isalpha() and piece == piece.lower() and is_normalized("NFC", piece):
             ids = [token.id for token in self.library.model.tokenize("".join(to_letters(piece)))]
         else:
             ids = self.library.encode(piece, add_special_tokens=False).ids
