@@ -16,7 +16,7 @@ from bisect import bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.session import shared_dir
@@ -105,18 +105,17 @@ def _slots(rows: DataFrame, shard: str) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs`` with its ``shard`` (0 to ``shards`` - 1) and ``slot`` in it, sizes near equal.
 
-    ``size`` is the text's UTF-8 bytes plus 1, so empty texts weigh something; a NULL text has size 1 and counts as
-    its own group. A group larger than an equal share fills a shard alone, and late shards may then stay empty.
-    Rows with NULL or repeated ids get slots like any other. Other columns are not read. An empty table gives no rows.
+    ``size`` is the text's UTF-8 bytes plus 1, so empty texts weigh something; a NULL text counts as an empty one. A
+    group larger than an equal share fills a shard alone, and late shards may then stay empty. Rows with NULL or repeated ids get slots like any other.
+    Other columns are not read. An empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
-    text = docs[text_col]
-    digest: Column = F.coalesce(F.md5(text.cast("binary")), F.lit(""))
+    text = F.coalesce(docs[text_col], F.lit(""))
     rows = docs.select(
         docs[id_col].alias("doc_id"),
-        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
-        digest.alias("digest"),
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.md5(text.cast("binary")).alias("digest"),
     ).checkpoint()
     cuts = find_cuts(rows.groupBy("digest").agg(F.sum("size").alias("size")).checkpoint(), shards)
     begun = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("digest"))) if cuts else F.lit(0)
