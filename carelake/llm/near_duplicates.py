@@ -211,9 +211,8 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """``docs`` with one row of every group of near duplicates, the one with the smallest id; all columns stay."""
     read = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
     stay = _group(read, words, percent).where(F.col("own") == F.col("smallest")).select(F.col("own.doc_id").alias("_stay_id"), F.col("own.text_hash").alias("_stay_hash")).distinct()
-    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col))
-    same = hashed[id_col].eqNullSafe(stay["_stay_id"]) & (hashed["_text_hash"] == stay["_stay_hash"])
-    return hashed.join(stay, same, "left_semi").dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    same = docs[id_col].eqNullSafe(stay["_stay_id"]) & (F.xxhash64(docs[text_col]) == stay["_stay_hash"])
+    return docs.join(stay, same, "left_semi").dropDuplicates([id_col, text_col])
 
 
 def find_document_copies(spark: SparkSession, source: str) -> DataFrame:
