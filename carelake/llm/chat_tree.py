@@ -12,16 +12,20 @@ harmless by a backslash after their first character; reading takes it out again.
 
 from __future__ import annotations
 
-import os
+import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
+from carelake.llm.token_counts import PIECES
 from carelake.llm.tokenizer_files import read_tokenizer
 from carelake.session import shared_dir
 
@@ -31,6 +35,8 @@ CONTROLS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 #: A first character, backslashes, and the rest of a control string.
 MARKED = "([<\\[])(\\\\*)(?=" + "|".join(sorted({re.escape(c[1:]) for c in CONTROLS})) + ")"
 HIDDEN = MARKED.replace("(\\\\*)", "\\\\(\\\\*)")
+#: Characters of a text encoded at a time.
+PART = 100_000
 
 
 class ChatTree(NamedTuple):
@@ -49,22 +55,20 @@ def unescape(text: Column) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(vocabulary: str):
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    found = Tokenizer.from_str(vocabulary)
-    found.encode_special_tokens = True
-    return found
+def _tokenizer(vocabulary: str) -> Encoding:
+    """Encoder for a vocabulary given as lines of base64 text and rank. It has no special strings."""
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(str.split, vocabulary.splitlines())}
+    return Encoding("chats", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def tokens_of(text: Column, vocabulary) -> Column:
-    """Token ids of a text column; special strings of the vocabulary are ordinary text."""
+    """Token ids of a text column, which may hold any string. Very long texts are encoded in parts."""
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        ids_of = _tokenizer(vocabulary.value).encode_ordinary
         for batch in batches:
-            found = _tokenizer(vocabulary.value).encode_batch_fast(list(batch), add_special_tokens=False)
-            yield pd.Series([e.ids for e in found], dtype=object)
+            parts = ([text[at : at + PART] for at in range(0, len(text), PART)] for text in batch)
+            yield pd.Series([np.array(list(chain.from_iterable(map(ids_of, part))), np.int32) for part in parts], dtype=object)
 
     return F.pandas_udf(encode, "array<int>")(text)
 
@@ -73,8 +77,9 @@ def text_of(tokens: Column, vocabulary) -> Column:
     """Text of token ids."""
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bytes_of = _tokenizer(vocabulary.value).decode_bytes
         for batch in batches:
-            yield pd.Series(_tokenizer(vocabulary.value).decode_batch([list(x) for x in batch], skip_special_tokens=False), dtype=object)
+            yield pd.Series([bytes_of(ids.tolist()).decode("utf-8") for ids in batch], dtype=object)
 
     return F.pandas_udf(decode, "string")(tokens)
 
@@ -85,7 +90,7 @@ def build_chat_tree(turns: DataFrame, tokenizer: str) -> ChatTree:
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are not read. Turns are taken in the order
     of ``turn``, NULL first, then by role and text; repeated rows are repeated turns. A NULL role or text is an empty
     one. Rows without a conversation id belong together nowhere: each is a conversation of one turn.
-    ``tokenizer`` is the path of a byte-level BPE vocabulary.
+    ``tokenizer`` is the path of a byte-level BPE vocabulary in tiktoken's format.
 
     Nodes have ``node``, ``parent``, ``tree``, ``depth``, ``role``, ``start`` (place in the corpus), ``position``, the
     token ids ``head``, ``body`` and ``tail``, and ``learned``: whether ``body`` counts in the loss (assistant turns).

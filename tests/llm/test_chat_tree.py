@@ -25,12 +25,12 @@ CHATS = {
 def tree(spark):
     rows = [(chat, 10 * k, role, text, 1, 2) for chat, turns in CHATS.items() for k, (role, text) in enumerate(turns)]
     turns = spark.createDataFrame(rows[::-1], "conv_id long, turn int, role string, text string, size int, node int")
-    return build_chat_tree(turns, tokenizer_path("byte_bpe_50k.json"))
+    return build_chat_tree(turns, tokenizer_path("byte_bpe_50k.tiktoken"))
 
 
 def test_turns_read_back(tree):
     read = defaultdict(list)
-    for r in read_conversations(tree, tokenizer_path("byte_bpe_50k.json")).orderBy("depth").collect():
+    for r in read_conversations(tree, tokenizer_path("byte_bpe_50k.tiktoken")).orderBy("depth").collect():
         read[r.conv_id].append((r.role, r.text))
         assert r.learned == (r.role == "assistant")
         assert r.formatted.startswith("<|") and r.formatted.count("<|") == 2 and r.formatted.endswith("<|end|>")
@@ -84,7 +84,7 @@ def test_depth_first(tree):
 
 
 def test_odd_rows(spark):
-    kinds, path = "conv_id long, turn int, role string, text string", tokenizer_path("byte_bpe_50k.json")
+    kinds, path = "conv_id long, turn int, role string, text string", tokenizer_path("byte_bpe_50k.tiktoken")
     rows = [(None, 0, "user", "a"), (None, 0, "user", "a"), (1, None, None, None), (1, 2, "user", "b"), (1, 2, "user", "b"), (2, 0, "user", "long " * 20_000)]
     read = read_conversations(build_chat_tree(spark.createDataFrame(rows, kinds), path), path).collect()
     assert sorted((str(r.conv_id), r.depth, r.role, r.text[:9]) for r in read) == [
