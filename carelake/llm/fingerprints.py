@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +56,7 @@ def delete(fingerprint: str, text: str) -> str:
     return to_text(from_text(fingerprint) - vector(paragraphs(text)))
 
 
-@lru_cache(maxsize=4)
 def fingerprint_text(text: str | None) -> str:
-    """The few latest texts are remembered: neighbouring rows often hold the same one."""
     return to_text(vector(paragraphs(text)))
 
 
@@ -76,11 +74,11 @@ def likeness_of(a: str | None, b: str | None) -> float:
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text column. NULL counts as an empty text, whose fingerprint is all zeros."""
 
-    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield batch.map(fingerprint_text, na_action=None)
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:  # one text at a time becomes a Python string
+            yield pa.array([fingerprint_text(value.as_py()) for value in batch], pa.string())
 
-    return F.pandas_udf(compute, "string")(text)
+    return F.arrow_udf(compute, "string")(text)
 
 
 def likeness(a: Column, b: Column) -> Column:
