@@ -9,7 +9,6 @@ estimates how much the documents share, with an error of about 1 / sqrt(LANES).
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -74,9 +73,9 @@ def likeness_of(a: str | None, b: str | None) -> float:
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text column. NULL counts as an empty text, whose fingerprint is all zeros."""
 
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:  # one text at a time becomes a Python string
-            yield pa.array([fingerprint_text(value.as_py()) for value in batch], pa.string())
+    # Spark evaluates several such columns in one Python worker; one text at a time becomes a Python string.
+    def compute(batch: pa.Array) -> pa.Array:
+        return pa.array([fingerprint_text(value.as_py()) for value in batch], pa.string())
 
     return F.arrow_udf(compute, "string")(text)
 
