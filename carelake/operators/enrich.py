@@ -60,11 +60,14 @@ def _reply_batches(model: TextModel) -> Callable[[Iterator[pd.DataFrame]], Itera
     return run
 
 
-def store_replies(df: DataFrame, column: str, prefix: str, model: TextModel, store_path: str) -> DataFrame:
-    """Call the model once per distinct non-NULL value of ``column`` and store ``(_value, _reply)``."""
+def store_replies(df: DataFrame, column: str, prefix: str, model: TextModel, store_path: str, callers: int = 32) -> DataFrame:
+    """Call the model once per distinct non-NULL value of ``column`` and store ``(_value, _reply)``.
+
+    The values are spread over ``callers`` tasks: they are few bytes, but every call takes time.
+    """
     c = col_ci(df, column).cast("string")
     distinct_values = df.where(c.isNotNull()).select(c.alias("_value")).distinct()
-    prompts = distinct_values.select("_value", prompt_column(prefix, F.col("_value")).alias("_prompt"))
+    prompts = distinct_values.select("_value", prompt_column(prefix, F.col("_value")).alias("_prompt")).repartition(callers, "_value")
     replies = prompts.mapInPandas(_reply_batches(model), "_value string, _reply string")
     replies.write.mode("errorifexists").parquet(store_path)
     return df.sparkSession.read.parquet(store_path)
