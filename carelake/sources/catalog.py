@@ -109,11 +109,11 @@ class Lakehouse:
 
         The result is written to a staging table first. If that write fails the
         staging table is dropped and the old table stays as it was. On success the
-        old table is dropped and the staging table renamed in its place, and the
-        old table comment, properties and column comments (of columns that still
-        exist) are put back; ``comment`` and ``properties`` given here take
-        precedence. Readers may see no table for the moment between the drop and
-        the rename.
+        staging table gets the old table's comment, properties and column comments
+        (of columns that still exist; ``comment`` and ``properties`` given here take
+        precedence). Then the old table is renamed aside, the staging table takes
+        its name and the old one is dropped; if the swap fails, the old table gets
+        its name back. Readers may see no table between the two renames.
 
         ``bucket_by=(n, columns)`` writes a bucketed, sorted table: later joins and
         aggregations on those columns between tables bucketed the same way need
@@ -140,17 +140,36 @@ class Lakehouse:
             column_comments = self.column_comments(layer, name)
         comment = comment if comment is not None else old_comment
         props = {**props, **(properties or {})}
-        self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(target)}")
-        self.spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(target)}")
+        fresh = staging.split(".")[-1]
         if comment:
-            self.set_comment(layer, name, comment)
-        self.set_properties(layer, name, props)
+            self.set_comment(layer, fresh, comment)
+        self.set_properties(layer, fresh, props)
         kept = set(df.columns)
         for column, text in column_comments.items():
             if column in kept:
-                self.set_column_comment(layer, name, column, text)
+                self.set_column_comment(layer, fresh, column, text)
+        self._swap(staging, target)
         return self.read(layer, name)
 
+    def _swap(self, staging: str, target: str) -> None:
+        """Give ``target``'s name to ``staging`` and drop the old table, or leave the old one as it was."""
+
+        def rename(old: str, new: str) -> None:
+            self.spark.sql(f"ALTER TABLE {quote_name(old)} RENAME TO {quote_name(new)}")
+
+        aside = staging.replace("__staging_", "__replaced_") if self.spark.catalog.tableExists(target) else None
+        try:
+            if aside:
+                rename(target, aside)
+            rename(staging, target)
+        except Exception:
+            if aside and self.spark.catalog.tableExists(aside):
+                rename(aside, target)
+            self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
+            raise
+        if aside:
+            self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(aside)}")
+
     def publish(
         self,
         df: DataFrame,
