@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SEPARATORS = re.compile(r"[\s\-]+")
-# An upper-case letter that starts a capitalised word, preceded by any character but '_'.
-_WORD_START = re.compile(r"([^_])([A-Z][a-z]+)")
-# A lower-case letter or digit followed by an upper-case letter.
-_CASE_STEP = re.compile(r"([a-z0-9])([A-Z])")
 
 
 def resolve(df: DataFrame, name: str) -> str | None:
@@ -51,10 +47,16 @@ def snake_case(name: str) -> str:
     ``http_code``, ``birthDate`` gives ``birth_date``, ``First Name`` gives
     ``first_name`` and ``PATIENTID`` stays ``patientid``.
     """
-    s = _SEPARATORS.sub("_", name)
-    s = _WORD_START.sub(r"\1_\2", s)
-    s = _CASE_STEP.sub(r"\1_\2", s)
-    return s.lower()
+    text = "_".join(re.split(r"[\s\-]+", name))
+    starts = [0, *(at for at in range(1, len(text)) if _begins_word(text, at)), len(text)]
+    return "_".join(text[start:end] for start, end in zip(starts, starts[1:], strict=False)).lower()
+
+
+def _begins_word(text: str, at: int) -> bool:
+    """Whether a capital begins a word inside ``text``: after a small letter or digit, or before a small letter."""
+    if text[at] not in ascii_uppercase or text[at - 1] == "_":
+        return False
+    return text[at - 1] in ascii_lowercase + digits or text[at + 1 : at + 2] in [*ascii_lowercase]
 
 
 def snake_case_mapping(columns: list[str]) -> dict[str, str | None]:

@@ -99,11 +99,12 @@ def eda_top_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- expected-result SQL (DuckDB dialect) over the raw tables ----------------------------
 
 AGE_CONDITIONS_SQL = """
-SELECT p.Id AS id,
-       CAST(ROUND(datediff('day', p.BIRTHDATE, p.DEATHDATE) / 365.25, 0) AS DECIMAL(13,0)) AS age,
-       CAST(COUNT(c.DESCRIPTION) AS BIGINT) AS num_conditions
-FROM patients p JOIN conditions c ON p.Id = c.PATIENT
-GROUP BY p.Id, p.BIRTHDATE, p.DEATHDATE
+WITH persons AS (SELECT Id, BIRTHDATE, DEATHDATE, COUNT(*) AS copies FROM patients GROUP BY ALL),
+     diagnoses AS (SELECT PATIENT, COUNT(DESCRIPTION) AS named FROM conditions GROUP BY PATIENT)
+SELECT Id AS id,
+       CAST(ROUND((DEATHDATE - BIRTHDATE) / 365.25, 0) AS DECIMAL(13,0)) AS age,
+       CAST(copies * named AS BIGINT) AS num_conditions
+FROM persons JOIN diagnoses ON PATIENT = Id
 """
 
 AGE_CONDITIONS_ADULT_SQL = f"""

@@ -194,18 +194,12 @@ def build_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- expected-result SQL (DuckDB dialect) over the raw tables ----------------------------
 
 PATIENT_SUMMARY_SQL = """
-WITH sp AS (
-  SELECT Id AS patient_id, FIRST AS first_name, LAST AS last_name, GENDER AS gender,
-         BIRTHDATE AS birth_date, RACE AS race, ETHNICITY AS ethnicity
-  FROM patients WHERE Id IS NOT NULL AND GENDER IN ('M', 'F', 'O', 'U'))
-SELECT sp.*,
-       CAST(COALESCE(c.n, 0) AS BIGINT) AS condition_count,
-       CAST(COALESCE(a.n, 0) AS BIGINT) AS allergy_count,
-       CAST(COALESCE(o.n, 0) AS BIGINT) AS observation_count
-FROM sp
-LEFT JOIN (SELECT PATIENT, COUNT(*) AS n FROM conditions GROUP BY PATIENT) c ON c.PATIENT = sp.patient_id
-LEFT JOIN (SELECT PATIENT, COUNT(*) AS n FROM allergies GROUP BY PATIENT) a ON a.PATIENT = sp.patient_id
-LEFT JOIN (SELECT PATIENT, COUNT(*) AS n FROM observations GROUP BY PATIENT) o ON o.PATIENT = sp.patient_id
+SELECT p.Id AS patient_id, p.FIRST AS first_name, p.LAST AS last_name, p.GENDER AS gender,
+       p.BIRTHDATE AS birth_date, p.RACE AS race, p.ETHNICITY AS ethnicity,
+       (SELECT COUNT(*) FROM conditions WHERE PATIENT = p.Id) AS condition_count,
+       (SELECT COUNT(*) FROM allergies WHERE PATIENT = p.Id) AS allergy_count,
+       (SELECT COUNT(*) FROM observations WHERE PATIENT = p.Id) AS observation_count
+FROM patients p WHERE p.Id IS NOT NULL AND p.GENDER IN ('M', 'F', 'O', 'U')
 """
 
 CLINICAL_VIEW_SQL = """
