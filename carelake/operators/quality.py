@@ -263,11 +263,11 @@ def validation_report(
         try:
             df = reader(spark, path)
             cols = df.columns
+            key = key_column(cols)  # an empty file has no columns
         except Exception:
             parts.append(spark.createDataFrame([(table, "error", "Table", False, None)], schema))
             continue
         diff = column_set_difference(cols, expected_columns.get(table, cols))
-        key = key_column(cols)
         k = df[key]
         bad = df.agg(F.count_if(k.isNull() | (k.cast("string") == F.lit(""))).cast("bigint").alias("failed"))
         parts.append(
@@ -294,10 +294,3 @@ def validation_report(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def stored_name(df: DataFrame, name: str) -> str:
-    found = resolve(df, name)
-    if found is None:
-        raise KeyError(name)
-    return found

@@ -1,7 +1,7 @@
 """Headered CSV files: scanning, folder loads and writing.
 
-Reads keep text exactly: leading and trailing spaces stay, a quoted empty field
-is an empty string and only an unquoted empty field is NULL. Files are read
+Reads keep text exactly: leading and trailing spaces stay, a doubled quote inside
+a quoted field is one quote, a quoted empty field is an empty string and only an unquoted empty field is NULL. Files are read
 splittably unless ``multi_line`` is set for values that contain line breaks.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.functions.columns import ident
 from carelake.sources.catalog import Lakehouse
 
 # Marker that never occurs in data, so an empty quoted field is read as ''.
@@ -20,6 +21,7 @@ NULL_MARKER = "\u0000"
 
 READ_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "nullValue": NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -28,11 +30,49 @@ READ_OPTIONS = {
 
 WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+_DAY = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+#: What text of a type looks like. Casts alone would also take "5d" as a number or "10:30" as a time of today.
+TEXT_FORMS = {
+    "int": "[+-]?[0-9]+",
+    "bigint": "[+-]?[0-9]+",
+    "double": "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity",
+    "date": _DAY,
+    "timestamp": _DAY + "([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?",
+}
+
+
+def typed_text(column: str, data_type: str) -> str:
+    """SQL for the value of a text column (a quoted name) in a type; NULL if the text does not fit. Outer blanks are ignored."""
+    value = f"try_cast({column} AS {data_type})"
+    form = TEXT_FORMS.get(data_type)
+    return f"CASE WHEN {column} RLIKE '^ *({form}) *$' THEN {value} END" if form else value
+
+
+def infer_types(text: DataFrame) -> dict[str, str]:
+    """The first type of TEXT_FORMS that fits every non-empty value of each text column, else string.
+
+    One aggregate over all rows. Each value gives the set of types it does not fit, as bits.
+    """
+    if not text.columns:
+        return {}
+    bits = {name: 1 << k for k, name in enumerate(TEXT_FORMS)}
+    numbers, days = bits["int"] | bits["bigint"] | bits["double"], bits["date"] | bits["timestamp"]
+    unfit = {"int": days, "bigint": days | bits["int"], "double": days | bits["int"] | bits["bigint"], "date": numbers, "timestamp": numbers | bits["date"]}
+    found = []
+    for k, name in enumerate(text.columns):
+        column = ident(name)
+        cases = " ".join(f"WHEN {typed_text(column, kind)} IS NOT NULL THEN {unfit[kind]}" for kind in TEXT_FORMS)
+        found.append(f"bit_or(CASE WHEN trim({column}) = '' OR {column} IS NULL THEN NULL {cases} ELSE {numbers | days} END) AS _{k}")
+    row = text.selectExpr(*found).first()
+    fits = [[kind for kind, bit in bits.items() if unfits is not None and not unfits & bit] for unfits in row]
+    return {name: (kinds or ["string"])[0] for name, kinds in zip(text.columns, fits, strict=True)}
+
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read headered CSV; without a schema, column types are inferred from the text.
@@ -42,11 +82,11 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     more; give a pinned ``schema`` to avoid it.
     """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
-    if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    return reader.csv(path)
+    if schema is not None:
+        return reader.schema(schema).option("enforceSchema", "false").csv(path)
+    text = reader.csv(path)
+    kinds = infer_types(text)
+    return text.selectExpr(*[f"{typed_text(ident(c), kind)} AS {ident(c)}" if kind != "string" else ident(c) for c, kind in kinds.items()])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -69,20 +109,21 @@ def csv_table_name(file_name: str) -> str | None:
     return file_name[: -len(".csv")].lower()
 
 
-def csv_folder_load(spark: SparkSession, folder: str, lake: Lakehouse, layer: str = "bronze", parallel: int = 4) -> DataFrame:
+def csv_folder_load(spark: SparkSession, folder: str, lake: Lakehouse, layer: str = "bronze", parallel: int = 4, multi_line: bool = False) -> DataFrame:
     """Load each top-level ``*.csv`` file of a folder into ``layer.<stem>``, replacing the old table.
 
     The suffix is case-sensitive and other files are skipped. Every table is
     written through the lakehouse's safe overwrite, so a failed load leaves the
     previous table readable. Up to ``parallel`` files load as concurrent Spark
-    jobs; a failure is raised once the others have finished. Returns
+    jobs; a failure is raised once the others have finished. Set ``multi_line`` for
+    files whose quoted values hold line breaks. Returns
     ``(table_name, rows)`` per loaded table.
     """
     targets = [(table, path) for name, path in list_files(spark, folder) if (table := csv_table_name(name)) is not None]
     if not targets:
         return spark.createDataFrame([], "table_name string, rows bigint")
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(targets)))) as pool:
-        futures = [pool.submit(lambda t=t, p=p: lake.overwrite(csv_scan(spark, p), layer, t)) for t, p in targets]
+        futures = [pool.submit(lambda t=t, p=p: lake.overwrite(csv_scan(spark, p, multi_line=multi_line), layer, t)) for t, p in targets]
     errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
         raise errors[0]

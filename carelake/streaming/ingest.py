@@ -8,11 +8,10 @@ How a table is ingested
 * **Header check.** Files are read with the pinned names and
   ``enforceSchema=false``: a file whose header differs in names or order stops
   the run with an error naming the file; values are never shifted.
-* **Rescue.** Fields are read as text and converted with ``try_cast``. A field
+* **Rescue.** Fields are read as text and converted if they look like their type. A field
   that does not convert becomes NULL and its raw text goes to
   ``_rescued_data`` (a JSON object by column name, NULL on clean rows). A line
-  with a wrong number of fields is kept there whole (``_record``), and its first
-  extra fields are also listed by position (``_c<n>``).
+  with a wrong number of fields is kept there whole (``_record``).
 * **Rules.** Each micro-batch is checked in ``foreachBatch``: warn-rule
   violations are counted with ``observe`` while the rows are written; a fail
   rule raises inside the write, so the batch's files are never committed.
@@ -37,12 +36,10 @@ from carelake.operators.quality import RuleViolation, enforce_fail_rules, ident,
 from carelake.plans.bronze import BRONZE, BronzeTable
 from carelake.sources import files
 from carelake.sources.catalog import Lakehouse
-from carelake.sources.csv import READ_OPTIONS, csv_scan
+from carelake.sources.csv import READ_OPTIONS, csv_scan, typed_text
 
 RESCUED = "_rescued_data"
 CORRUPT = "_corrupt_record"
-# Extra fields of a malformed line listed by position; the whole line is always kept as well.
-EXTRA_FIELDS = 16
 # Files per micro-batch by default, so a large backlog is taken in bounded batches.
 DEFAULT_FILES_PER_BATCH = 1000
 
@@ -121,15 +118,10 @@ def rescue(df: DataFrame, schema: T.StructType) -> DataFrame:
         if isinstance(f.dataType, T.StringType):
             typed.append(f"{raw} AS {raw}")
             continue
-        value = f"try_cast({raw} AS {f.dataType.simpleString()})"
+        value = typed_text(raw, f.dataType.simpleString())
         typed.append(f"{value} AS {raw}")
         entries.append(f"{sql_text(f.name)}, CASE WHEN {raw} IS NOT NULL AND {value} IS NULL THEN {raw} END")
-    n = len(schema.fields)
-    wide = ", ".join(f"_c{i} STRING" for i in range(n + EXTRA_FIELDS))
-    parsed = f"from_csv({CORRUPT}, {sql_text(wide)}, map('nullValue', {sql_text(READ_OPTIONS['nullValue'])}))"
-    for i in range(n, n + EXTRA_FIELDS):
-        entries.append(f"'_c{i}', CASE WHEN {CORRUPT} IS NOT NULL THEN {parsed}._c{i} END")
-    # A line with too many or too few fields is also kept whole, so nothing is lost however wide it is.
+    # A line with too many or too few fields is kept whole: its extra fields have no names.
     entries.append(f"'_record', {CORRUPT}")
     found = f"map_filter(map({', '.join(entries)}), (k, v) -> v IS NOT NULL)"
     rescued = f"CASE WHEN size({found}) > 0 THEN to_json({found}) END AS {RESCUED}"

@@ -142,6 +142,7 @@ def maintain_child_counts(lake: Lakehouse, sources: dict[str, str], stream_root:
     """
     spark = lake.spark
     schemas = schemas or {}
+    sources = dict(sorted(sources.items()))  # the stored state depends on the order
     parts = []
     for i, (name, folder) in enumerate(sources.items()):
         layout = StreamLayout(stream_root, f"child_{name}")

@@ -62,7 +62,6 @@ def test_rescue_keeps_bad_fields_and_extra_fields(spark, lake, scratch_dir):
     assert rows["p2"].REACTION1 == 42 and rows["p2"]._rescued_data is None and rows["p2"].DESCRIPTION == ""
     assert rows["p3"].SEVERITY1 == "MILD"
     assert json.loads(rows["p3"]._rescued_data) == {
-        "_c12": "surplus",
         "_record": "2020-01-03,,p3,e3,502,SNOMED,Milk,allergy,food,7,Rash,MILD,surplus",
     }
     fields = {(r.id, r.column_name, r.raw_text) for r in rescued_fields(lake.read("bronze", "allergies_bronze"), "PATIENT").collect()}
