@@ -35,7 +35,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACES = regex.compile(r"[^\S\x1c-\x1f]+")
 #: Words remembered by a Python worker; beyond it the memory starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 class TokenAutomaton:
@@ -61,6 +61,7 @@ class TokenAutomaton:
             node[" " if ends or not self.end else ""] = number
             if not self.end:
                 node[""] = number
+        del self.number, self.families, self.state_after  # only compiling needs them
 
     def _number_labels(self, base: list[str], merges: list[tuple[str, str]]) -> None:
         """Number labels so that a label and the later ones that begin with it are consecutive, latest first."""
