@@ -8,19 +8,23 @@ Enrichment calls the model once per distinct non-NULL value: the values are
 deduplicated by a shuffle (map-side combined, so a very frequent value costs
 one partial row per task), the model runs in ``mapInPandas`` over Arrow
 batches, and the replies are written to storage before they are joined back.
-Re-running or retrying the join therefore never calls the model again; only a
-retried reply task repeats its own calls. The reply table has one row per
-distinct value, so the join back is a broadcast whenever that table is small.
+Re-running or retrying the join therefore never calls the model again. A task
+that calls the model saves the replies as they arrive, and a retry reads them
+first; only replies that were lost before they were saved are asked for again.
+The reply table has one row per distinct value, so the join back is a broadcast
+whenever that table is small.
 """
 
 from __future__ import annotations
 
 import concurrent.futures
+import json
 import time
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +46,8 @@ COLUMN_PROMPT = (
 )
 FALLBACK_COMMENT = "Healthcare attribute {column} (Auto-fallback due to: {error})"
 CALL_TIMEOUT_SECONDS = 10.0
+# Prompts handed to the model at a time; their replies are saved together.
+PROMPTS_PER_CALL = 50
 
 
 def prompt_column(prefix: str, value: Column) -> Column:
@@ -49,13 +55,44 @@ def prompt_column(prefix: str, value: Column) -> Column:
     return F.concat(F.lit(prefix), value)
 
 
-def _reply_batches(model: TextModel) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+class SavedReplies:
+    """Replies to one part of the values, kept in shared storage so that a retried task finds them.
+
+    ``folder`` lies on a file system that both Spark and pyarrow can open.
+    """
+
+    def __init__(self, folder: str, part: int):
+        self.store, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        self.folder = f"{root}/part-{part}"
+        self.store.create_dir(self.folder)
+        self.known: dict = {}
+        for file in self.store.get_file_info(fs.FileSelector(self.folder)):
+            if file.path.endswith(".json"):
+                with self.store.open_input_stream(file.path) as stream:
+                    self.known |= json.loads(stream.read())
+
+    def add(self, replies: dict) -> None:
+        """Save replies under a new name, which they get only once they are complete."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        with self.store.open_output_stream(path) as stream:
+            stream.write(json.dumps(replies).encode("utf-8"))
+        self.store.move(path, f"{path}.json")
+        self.known |= replies
+
+
+def reply_batches(model: TextModel, saved_folder: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        saved = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            replies = pd.Series(model(pdf["_prompt"].reset_index(drop=True))).reset_index(drop=True)
-            yield pd.DataFrame({"_value": pdf["_value"].reset_index(drop=True), "_reply": replies.astype("string")})
+            saved = saved or SavedReplies(saved_folder, pdf["_part"].iloc[0])
+            new = pdf[~pdf["_value"].isin(list(saved.known))]
+            for start in range(0, len(new), PROMPTS_PER_CALL):
+                asked = new.iloc[start : start + PROMPTS_PER_CALL]
+                replies = model(asked["_prompt"].reset_index(drop=True))
+                saved.add({v: None if pd.isna(r) else str(r) for v, r in zip(asked["_value"], replies, strict=True)})
+            yield pd.DataFrame({"_value": pdf["_value"], "_reply": [saved.known[v] for v in pdf["_value"]]})
 
     return run
 
@@ -67,8 +104,12 @@ def store_replies(df: DataFrame, column: str, prefix: str, model: TextModel, sto
     """
     c = col_ci(df, column).cast("string")
     distinct_values = df.where(c.isNotNull()).select(c.alias("_value")).distinct()
-    prompts = distinct_values.select("_value", prompt_column(prefix, F.col("_value")).alias("_prompt")).repartition(callers, "_value")
-    replies = prompts.mapInPandas(_reply_batches(model), "_value string, _reply string")
+    prompts = (
+        distinct_values.repartition(callers, "_value")
+        .withColumn("_prompt", prompt_column(prefix, F.col("_value")))
+        .withColumn("_part", F.spark_partition_id())
+    )
+    replies = prompts.mapInPandas(reply_batches(model, f"{store_path}_calls"), "_value string, _reply string")
     replies.write.mode("errorifexists").parquet(store_path)
     return df.sparkSession.read.parquet(store_path)
 
@@ -112,41 +153,37 @@ def column_inventory(lake: Lakehouse, layer: str = "silver", tables: list[str] |
     return lake.spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
 
 
-def _describe_batches(model: TextModel, timeout: float, pause: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
+def _describe_batches(model: TextModel, timeout: float, pause: float, saved_folder: str):
+    def describe(table: str, column: str) -> tuple[str, bool]:
+        """The model's sentence or the fallback text, and whether it is the latter."""
+        prompt = COLUMN_PROMPT.format(column=column, table=table)
+        caller = concurrent.futures.ThreadPoolExecutor(max_workers=1)
         try:
-            for pdf in batches:
-                comments, fallback = [], []
-                for table, column in zip(pdf["table_name"], pdf["column_name"]):
-                    prompt = COLUMN_PROMPT.format(column=column, table=table)
-                    try:
-                        future = pool.submit(lambda p=prompt: pd.Series(model(pd.Series([p]))).iloc[0])
-                        reply = future.result(timeout=timeout)
-                        if reply is None:
-                            raise ValueError("model gave no reply")
-                        comments.append(str(reply))
-                        fallback.append(False)
-                    except concurrent.futures.TimeoutError:
-                        pool.shutdown(wait=False, cancel_futures=True)
-                        pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
-                        comments.append(FALLBACK_COMMENT.format(column=column, error=f"timed out after {timeout:g} s"[:50]))
-                        fallback.append(True)
-                    except Exception as exc:
-                        comments.append(FALLBACK_COMMENT.format(column=column, error=str(exc)[:50]))
-                        fallback.append(True)
-                    if pause:
-                        time.sleep(pause)
-                yield pd.DataFrame(
-                    {
-                        "table_name": pdf["table_name"],
-                        "column_name": pdf["column_name"],
-                        "comment": comments,
-                        "is_fallback": fallback,
-                    }
-                )
+            reply = caller.submit(lambda: pd.Series(model(pd.Series([prompt]))).iloc[0]).result(timeout=timeout)
+            if reply is None:
+                raise ValueError("model gave no reply")
+            return str(reply), False
+        except concurrent.futures.TimeoutError:
+            return FALLBACK_COMMENT.format(column=column, error=f"timed out after {timeout:g} s"[:50]), True
+        except Exception as exc:
+            return FALLBACK_COMMENT.format(column=column, error=str(exc)[:50]), True
         finally:
-            pool.shutdown(wait=False)
+            caller.shutdown(wait=False, cancel_futures=True)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        saved = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            saved = saved or SavedReplies(saved_folder, pdf["_part"].iloc[0])
+            rows = []
+            for table, column in zip(pdf["table_name"], pdf["column_name"], strict=True):
+                key = f"{table}\n{column}"
+                if key not in saved.known:
+                    saved.add({key: describe(table, column)})
+                    time.sleep(pause)
+                rows.append((table, column, *saved.known[key]))
+            yield pd.DataFrame(rows, columns=["table_name", "column_name", "comment", "is_fallback"])
 
     return run
 
@@ -166,8 +203,9 @@ def column_descriptions(
     each pausing ``pause`` seconds after a call, which bounds the request rate.
     """
     spread = inventory.select("table_name", "column_name").repartition(callers, "table_name", "column_name")
+    spread = spread.withColumn("_part", F.spark_partition_id())
     described = spread.mapInPandas(
-        _describe_batches(model, timeout, pause),
+        _describe_batches(model, timeout, pause, f"{store_path}_calls"),
         "table_name string, column_name string, comment string, is_fallback boolean",
     )
     described.write.mode("errorifexists").parquet(store_path)

@@ -10,9 +10,17 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from carelake.functions.columns import snake_case, snake_case_columns, snake_case_mapping
-from carelake.operators.enrich import apply_column_comments, column_descriptions, column_inventory, text_enrich
+from carelake.operators.enrich import (
+    PROMPTS_PER_CALL,
+    apply_column_comments,
+    column_descriptions,
+    column_inventory,
+    reply_batches,
+    text_enrich,
+)
 from carelake.operators.quality import duplicate_keys, repeated_values
 from carelake.operators.relational import Sort, latest_per_key, latest_per_key_window
 from carelake.sources.catalog import Lakehouse
@@ -94,6 +102,31 @@ def test_text_enrich_calls_once_per_distinct_value(spark, scratch_dir):
     assert sorted(prompts) == ["say: A", "say: a", "say: b "]
 
 
+def test_a_retry_reads_saved_replies_and_asks_for_the_rest(scratch_dir):
+    asked = []
+
+    def model(prompts: pd.Series) -> pd.Series:
+        if len(asked) == PROMPTS_PER_CALL:
+            asked.append("lost")
+            raise RuntimeError("made-up loss of the executor")
+        asked.extend(prompts)
+        return prompts.str.upper()
+
+    values = [f"v{k}" for k in range(PROMPTS_PER_CALL + 5)]
+    rows = pd.DataFrame({"_value": values, "_prompt": values, "_part": 3})
+    call = reply_batches(model, os.path.join(scratch_dir, "calls"))
+    with pytest.raises(RuntimeError):
+        list(call(iter([rows])))
+    assert list(pd.concat(call(iter([rows])))["_reply"]) == [v.upper() for v in values]
+    assert sorted(asked) == sorted([*values, "lost"])
+
+
+def test_model_calls_are_spread_over_tasks(spark, scratch_dir):
+    df = spark.range(200).selectExpr("CAST(id AS string) AS DESCRIPTION")
+    tasks = text_enrich(df, "DESCRIPTION", "", lambda p: pd.Series([str(TaskContext.get().partitionId())] * len(p)), "task", f"{scratch_dir}/replies")
+    assert tasks.select("task").distinct().count() > 8
+
+
 def test_column_docs_fallback_quotes_and_skipped_columns(spark, scratch_dir):
     lake = Lakehouse(spark, os.path.join(scratch_dir, "lake"))
     lake.overwrite(spark.createDataFrame([(1, "x", "r")], "patient_id int, first_name string, _rescued_data string"), "silver", "doc_test")
