@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -33,11 +34,17 @@ from carelake.plans.governance import (
     store_group_members,
 )
 from carelake.plans.silver import SILVER_TABLES, silver_claims, silver_encounters, silver_patients
+from carelake.sources import files
 from carelake.sources.catalog import Lakehouse
 from carelake.sources.csv import csv_folder_load, csv_scan, list_files
-from carelake.streaming.ingest import ingest_all
+from carelake.streaming.ingest import StreamLayout, ingest_all
 
-REPORT_SCHEMA = "layer string, table_name string, rows bigint"
+# What a refresh rebuilds, in order. The last table's property tells which bronze rows all of them hold.
+REFRESHED = (
+    *(("silver", SILVER_TABLES[entity][0]) for entity in ("patients", "claims", "encounters")),
+    *(("gold", name) for name in ("patient_summary", "clinical_view", "financial_view", "kpi_summary")),
+)
+REBUILT_FROM = "rebuilt_from"
 
 # Model-enriched gold tables: source table, output column and prompt prefix.
 MODEL_TABLES = {
@@ -74,8 +81,20 @@ def _publish_side_by_side(lake: Lakehouse, items: list[tuple[str, str, DataFrame
         raise errors[0]
 
 
-def refresh_layers(lake: Lakehouse, clock: Clock) -> list[tuple[str, str]]:
-    """Rebuild silver and gold from all bronze rows so far; returns the tables written.
+def bronze_state(lake: Lakehouse, stream_root: str) -> str:
+    """A digest that changes whenever a bronze table gets another batch."""
+    folders = [StreamLayout(stream_root, spec.table).data for spec in BRONZE.values()]
+    newest = [f"{folder}/{max(files.list_names(lake.spark, folder), default='')}" for folder in folders]
+    return hashlib.sha256("\n".join(newest).encode("utf-8")).hexdigest()
+
+
+def is_up_to_date(lake: Lakehouse, state: str) -> bool:
+    """Whether the last complete rebuild already covered this bronze state and its tables are still there."""
+    return all(lake.exists(*table) for table in REFRESHED) and lake.properties(*REFRESHED[-1]).get(REBUILT_FROM) == state
+
+
+def refresh_layers(lake: Lakehouse, clock: Clock) -> None:
+    """Rebuild silver and gold from all bronze rows so far.
 
     Gold reads the conditions, allergies, observations, imaging and ledger
     bronze tables directly, without a silver form. The three silver tables are
@@ -97,7 +116,6 @@ def refresh_layers(lake: Lakehouse, clock: Clock) -> list[tuple[str, str]]:
         "kpi_summary": kpi_summary(se),
     }
     _publish_side_by_side(lake, [("gold", name, df, GOLD_TABLES[name], None) for name, df in gold.items()])
-    return [(layer, name) for layer, name, *_ in silver_items] + [("gold", name) for name in gold]
 
 
 def incremental_refresh(
@@ -110,15 +128,19 @@ def incremental_refresh(
 ) -> DataFrame:
     """One refresh: ingest new files into the eight bronze tables, then rebuild silver and gold.
 
+    A run that finds nothing new leaves every table as it is. A rebuild that was cut short is made up for by the next run.
     ``sources`` maps each bronze entity to its folder of arriving CSV files; each
     has its own checkpoint under ``stream_root``, so a stopped run restarts
     without duplicates. The eight streams run side by side. Returns ``(layer, table_name, rows)`` for all 15 tables.
     """
     clock = clock or Clock.at()
     ingest_all(lake, {e: sources[e] for e in BRONZE}, stream_root, schemas, clock, max_files_per_batch)
-    written = refresh_layers(lake, clock)
+    state = bronze_state(lake, stream_root)
+    if not is_up_to_date(lake, state):
+        refresh_layers(lake, clock)
+        lake.set_properties(*REFRESHED[-1], {REBUILT_FROM: state})
     parts = [_count_rows(lake.read("bronze", spec.table), layer="bronze", table_name=spec.table) for spec in BRONZE.values()]
-    parts += [_count_rows(lake.read(layer, name), layer=layer, table_name=name) for layer, name in written]
+    parts += [_count_rows(lake.read(layer, name), layer=layer, table_name=name) for layer, name in REFRESHED]
     return _union(parts)
 
 

@@ -41,6 +41,7 @@ from carelake.sources.csv import READ_OPTIONS, csv_scan, typed_text
 RESCUED = "_rescued_data"
 CORRUPT = "_corrupt_record"
 # Files per micro-batch by default, so a large backlog is taken in bounded batches.
+# A fail-rule violation holds back the whole micro-batch it occurs in.
 DEFAULT_FILES_PER_BATCH = 1000
 
 RULE_HISTORY_SCHEMA = (
@@ -135,12 +136,15 @@ def bronze_schema(schema: T.StructType) -> T.StructType:
 def register_bronze_table(lake: Lakehouse, spec: BronzeTable, layout: StreamLayout, schema: T.StructType) -> None:
     """Point catalog table ``bronze.<table>`` at the batch folders, with comment and ``quality = bronze``.
 
-    The entry is recreated on every run (dropping an external table keeps its
-    files), so it always names this stream's folder and pinned schema.
+    An entry that already names this stream's folder and columns is left as it is.
+    Another one is replaced; dropping an external table keeps its files.
     """
     spark = lake.spark
     lake.ensure_layer("bronze")
     name = f"bronze.{spec.table}"
+    if lake.exists("bronze", spec.table) and lake.properties("bronze", spec.table).get("stream_folder") == layout.data:
+        if lake.read("bronze", spec.table).schema.simpleString() == bronze_schema(schema).simpleString():
+            return
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(
         name,
@@ -150,7 +154,7 @@ def register_bronze_table(lake: Lakehouse, spec: BronzeTable, layout: StreamLayo
         description=spec.comment,
         recursiveFileLookup="true",
     )
-    lake.set_properties("bronze", spec.table, {"quality": "bronze"})
+    lake.set_properties("bronze", spec.table, {"quality": "bronze", "stream_folder": layout.data})
 
 
 @dataclass

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -49,8 +50,14 @@ def test_incremental_refresh_counts_and_rerun(spark, scratch_dir):
         }
     )
     assert first == expected
-    again = {(r.layer, r.table_name): r.rows for r in incremental_refresh(lake, sources, streams, Clock.at(AS_OF), schemas).collect()}
+    stamps = lake.read("gold", "clinical_view").select("ingested_at").distinct().collect()
+    later = Clock.at(AS_OF + dt.timedelta(days=1))
+    again = {(r.layer, r.table_name): r.rows for r in incremental_refresh(lake, sources, streams, later, schemas).collect()}
     assert again == expected
+    assert lake.read("gold", "clinical_view").select("ingested_at").distinct().collect() == stamps
+    spark.sql("DROP TABLE gold.patient_summary")
+    incremental_refresh(lake, sources, streams, later, schemas)
+    assert lake.read("gold", "clinical_view").select("ingested_at").distinct().collect() != stamps
     summary = {r.patient_id: (r.condition_count, r.allergy_count, r.observation_count) for r in lake.read("gold", "patient_summary").collect()}
     assert summary == {"p1": (3, 0, 2), "p2": (2, 1, 0), "p4": (0, 0, 0)}
 
