@@ -10,7 +10,7 @@ joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import col_ci
@@ -164,29 +164,42 @@ def imaging_by_modality(imaging: DataFrame) -> DataFrame:
     )
 
 
+def totals_per_claim(ledger: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    """Per ``CLAIMID``, as ``_claim``: its ``ledger_lines`` and the sum of each amount.
+
+    Lines that share an Id are resent copies of one line and count once. Lines
+    without an Id are lines of their own; they are added up per claim in the
+    first aggregate, so they never gather in one group.
+    """
+    rows = ledger.select(
+        col_ci(ledger, "Id").alias("_line"), col_ci(ledger, "CLAIMID").alias("_of"), *[a.alias(name) for name, a in amounts.items()]
+    )
+    unnamed = F.col("_line").isNull()
+    lines = rows.groupBy("_line", F.when(unnamed, F.col("_of")).alias("_unnamed_of")).agg(
+        F.min("_of").alias("_claim"),
+        F.when(unnamed, F.count(F.lit(1))).otherwise(F.lit(1)).alias("_lines"),
+        *[F.when(unnamed, F.sum(name)).otherwise(F.min(name)).alias(name) for name in amounts],
+    )
+    return lines.groupBy("_claim").agg(F.sum("_lines").alias("ledger_lines"), *[F.sum(name).alias(name) for name in amounts])
+
+
+def charge_amount(ledger: DataFrame) -> Column:
+    """AMOUNT of a charge, NULL on other lines."""
+    return F.when(col_ci(ledger, "TYPE") == F.lit("CHARGE"), col_ci(ledger, "AMOUNT"))
+
+
 def claim_ledger_totals(claims_clean: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per cleaned claim: its ledger lines and their charge, payment, adjustment and transfer totals.
 
-    Ledger lines that share an Id are resent copies of one line and count once;
-    they are collapsed with a map-side combined aggregate before the per-claim
-    totals. Claims without lines get 0 lines and NULL totals.
+    Resent copies of a line count once. Claims without lines get 0 lines and NULL totals.
     """
-    line_id = col_ci(ledger, "Id")
-    charge = F.when(col_ci(ledger, "TYPE") == F.lit("CHARGE"), col_ci(ledger, "AMOUNT"))
-    lines = ledger.groupBy(line_id.alias("_line")).agg(
-        F.first(col_ci(ledger, "CLAIMID"), ignorenulls=True).alias("_claim"),
-        F.first(charge, ignorenulls=True).alias("_charge"),
-        F.first(col_ci(ledger, "PAYMENTS"), ignorenulls=True).alias("_payments"),
-        F.first(col_ci(ledger, "ADJUSTMENTS"), ignorenulls=True).alias("_adjustments"),
-        F.first(col_ci(ledger, "TRANSFERS"), ignorenulls=True).alias("_transfers"),
-    )
-    totals = lines.groupBy("_claim").agg(
-        F.count(F.lit(1)).alias("ledger_lines"),
-        F.sum("_charge").alias("charge_total"),
-        F.sum("_payments").alias("payment_total"),
-        F.sum("_adjustments").alias("adjustment_total"),
-        F.sum("_transfers").alias("transfer_total"),
-    )
+    amounts = {
+        "charge_total": charge_amount(ledger),
+        "payment_total": col_ci(ledger, "PAYMENTS"),
+        "adjustment_total": col_ci(ledger, "ADJUSTMENTS"),
+        "transfer_total": col_ci(ledger, "TRANSFERS"),
+    }
+    totals = totals_per_claim(ledger, amounts)
     claims = claims_clean.select("claim_id", "patient_id")
     joined = claims.join(totals, claims["claim_id"] == totals["_claim"], "left")
     return joined.select(
@@ -200,13 +213,74 @@ def claim_ledger_totals(claims_clean: DataFrame, ledger: DataFrame) -> DataFrame
     )
 
 
+def claim_ledger_reconciliation(claims: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each claim's open balance against its ledger, with ledger lines whose claim is missing.
+
+    The ledger's balance is charges less payments and adjustments; transfers only
+    move it between payers. Amounts are added as exact cents, NULL as 0. ``status``
+    is ``balanced``, ``differs``, ``no_ledger`` or ``no_claim``.
+    """
+
+    def cents(amount: Column) -> Column:
+        return F.coalesce(amount.try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
+
+    amounts = {
+        "charges": cents(charge_amount(ledger)),
+        "payments": cents(col_ci(ledger, "PAYMENTS")),
+        "adjustments": cents(col_ci(ledger, "ADJUSTMENTS")),
+    }
+    totals = totals_per_claim(ledger, amounts).where(F.col("_claim").isNotNull())
+    open_parts = [cents(col_ci(claims, name)) for name in ("OUTSTANDING1", "OUTSTANDING2", "OUTSTANDINGP")]
+    balances = claims.select(col_ci(claims, "Id").alias("_id"), sum(open_parts[1:], open_parts[0]).alias("claim_balance"))
+    both = balances.join(totals, F.col("_id") == F.col("_claim"), "full").withColumn(
+        "ledger_balance", F.col("charges") - F.col("payments") - F.col("adjustments")
+    )
+    both = both.withColumn("difference", F.col("ledger_balance") - F.col("claim_balance"))
+    status = (
+        F.when(F.col("ledger_balance").isNull(), "no_ledger")
+        .when(F.col("claim_balance").isNull(), "no_claim")
+        .when(F.col("difference") == 0, "balanced")
+        .otherwise("differs")
+    )
+    numbers = ("charges", "payments", "adjustments", "ledger_balance", "claim_balance", "difference")
+    return both.select(
+        F.coalesce("_id", "_claim").alias("claim_id"), *[F.col(n).cast("double").alias(n) for n in numbers], status.alias("status")
+    )
+
+
+#: A finite decimal number between blanks.
+NUMBER_TEXT = r"^\s*([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+
+
+def number_in_text(text: Column) -> Column:
+    """The finite number that a text states; NULL for other text, such as ``5d``, ``NaN`` or ``1,000``."""
+    value = F.regexp_extract(text, NUMBER_TEXT, 1).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def observation_value_quartiles(observations: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per observation code and unit: how many values are numbers, and their quartiles from a sketch.
+
+    A quartile is one of the values; its rank is off by at most about ``1 / accuracy`` of their number.
+    """
+    values = observations.select(
+        col_ci(observations, "CODE").alias("code"),
+        col_ci(observations, "UNITS").alias("unit"),
+        number_in_text(col_ci(observations, "VALUE")).alias("_value"),
+    )
+    found = values.groupBy("code", "unit").agg(
+        F.count("_value").alias("n"), F.percentile_approx("_value", [0.25, 0.5, 0.75], accuracy).alias("_q")
+    )
+    return found.select("code", "unit", "n", *[F.col("_q")[k].alias(name) for k, name in enumerate(("p25", "p50", "p75"))])
+
+
 def observation_value_stats(observations: DataFrame) -> DataFrame:
-    """Per observation code and unit: rows, values that read as numbers, and their mean, minimum and maximum.
+    """Per observation code and unit: rows, values that read as finite numbers, and their mean, minimum and maximum.
 
     VALUE is text; surrounding spaces are allowed in a number. Codes and units
     group exactly as stored, NULL included.
     """
-    value = col_ci(observations, "VALUE").try_cast("double")
+    value = number_in_text(col_ci(observations, "VALUE"))
     return observations.groupBy(
         col_ci(observations, "CODE").alias("code"), col_ci(observations, "UNITS").alias("units")
     ).agg(
@@ -404,6 +478,14 @@ def report_claim_ledger_totals(spark: SparkSession, source_dir: str) -> DataFram
     return claim_ledger_totals(silver_claims(_raw(spark, source_dir, "claims")), _raw(spark, source_dir, "claims_transactions"))
 
 
+def report_claim_ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return claim_ledger_reconciliation(_raw(spark, source_dir, "claims"), _raw(spark, source_dir, "claims_transactions"))
+
+
+def report_observation_value_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return observation_value_quartiles(_raw(spark, source_dir, "observations"))
+
+
 def report_observation_value_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return observation_value_stats(_raw(spark, source_dir, "observations"))
 
@@ -530,7 +612,10 @@ CLAIM_LEDGER_TOTALS_SQL = f"""
 WITH lines AS (
   SELECT Id, any_value(CLAIMID) AS claim, any_value(CASE WHEN TYPE = 'CHARGE' THEN AMOUNT END) AS charge,
          any_value(PAYMENTS) AS payments, any_value(ADJUSTMENTS) AS adjustments, any_value(TRANSFERS) AS transfers
-  FROM claims_transactions GROUP BY Id),
+  FROM claims_transactions WHERE Id IS NOT NULL GROUP BY Id
+  UNION ALL
+  SELECT Id, CLAIMID, CASE WHEN TYPE = 'CHARGE' THEN AMOUNT END, PAYMENTS, ADJUSTMENTS, TRANSFERS
+  FROM claims_transactions WHERE Id IS NULL),
 totals AS (
   SELECT claim, COUNT(*) AS n, SUM(charge) AS charge_total, SUM(payments) AS payment_total,
          SUM(adjustments) AS adjustment_total, SUM(transfers) AS transfer_total
@@ -540,12 +625,45 @@ SELECT c.claim_id, c.patient_id, CAST(COALESCE(t.n, 0) AS BIGINT) AS ledger_line
 FROM {_SILVER_CLAIMS} c LEFT JOIN totals t ON t.claim = c.claim_id
 """
 
-OBSERVATION_VALUE_STATS_SQL = """
-SELECT CODE AS code, UNITS AS units, CAST(COUNT(*) AS BIGINT) AS observation_rows,
-       CAST(COUNT(TRY_CAST(trim(VALUE) AS DOUBLE)) AS BIGINT) AS numeric_rows,
-       AVG(TRY_CAST(trim(VALUE) AS DOUBLE)) AS avg_value,
-       MIN(TRY_CAST(trim(VALUE) AS DOUBLE)) AS min_value, MAX(TRY_CAST(trim(VALUE) AS DOUBLE)) AS max_value
-FROM observations GROUP BY 1, 2
+CLAIM_LEDGER_RECONCILIATION_SQL = """
+WITH lines AS (
+  SELECT DISTINCT ON (coalesce(Id, 'row ' || rowid)) CLAIMID AS claim,
+         CASE WHEN TYPE = 'CHARGE' THEN CAST(AMOUNT AS DECIMAL(18, 2)) END AS charge,
+         CAST(PAYMENTS AS DECIMAL(18, 2)) AS payment, CAST(ADJUSTMENTS AS DECIMAL(18, 2)) AS adjustment
+  FROM (SELECT *, row_number() OVER () AS rowid FROM claims_transactions)),
+ledger AS (
+  SELECT claim, coalesce(SUM(charge), 0) AS charges, coalesce(SUM(payment), 0) AS payments,
+         coalesce(SUM(adjustment), 0) AS adjustments, charges - payments - adjustments AS balance
+  FROM lines WHERE claim IS NOT NULL GROUP BY claim),
+open AS (
+  SELECT Id, CAST(coalesce(OUTSTANDING1, 0) AS DECIMAL(18, 2)) + CAST(coalesce(OUTSTANDING2, 0) AS DECIMAL(18, 2))
+         + CAST(coalesce(OUTSTANDINGP, 0) AS DECIMAL(18, 2)) AS balance
+  FROM claims)
+SELECT coalesce(o.Id, l.claim) AS claim_id, CAST(l.charges AS DOUBLE) AS charges, CAST(l.payments AS DOUBLE) AS payments,
+       CAST(l.adjustments AS DOUBLE) AS adjustments, CAST(l.balance AS DOUBLE) AS ledger_balance,
+       CAST(o.balance AS DOUBLE) AS claim_balance, CAST(l.balance - o.balance AS DOUBLE) AS difference,
+       CASE WHEN l.claim IS NULL THEN 'no_ledger' WHEN o.balance IS NULL THEN 'no_claim'
+            WHEN l.balance = o.balance THEN 'balanced' ELSE 'differs' END AS status
+FROM open o FULL JOIN ledger l ON o.Id = l.claim
+"""
+
+_NUMBERS = """(
+  SELECT CODE AS code, UNITS AS unit,
+         CASE WHEN regexp_full_match(trim(VALUE), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(VALUE) AS DOUBLE) END AS number
+  FROM observations)"""
+
+OBSERVATION_VALUE_STATS_SQL = f"""
+SELECT code, unit AS units, CAST(COUNT(*) AS BIGINT) AS observation_rows, CAST(COUNT(number) AS BIGINT) AS numeric_rows,
+       AVG(number) AS avg_value, MIN(number) AS min_value, MAX(number) AS max_value
+FROM {_NUMBERS} GROUP BY 1, 2
+"""
+
+# Exact quartiles; the sketch gives the same ones for groups that it need not compress.
+OBSERVATION_VALUE_QUARTILES_SQL = f"""
+SELECT code, unit, CAST(COUNT(number) AS BIGINT) AS n, quantile_disc(number, 0.25) AS p25,
+       quantile_disc(number, 0.5) AS p50, quantile_disc(number, 0.75) AS p75
+FROM {_NUMBERS} GROUP BY 1, 2
 """
 
 PAYER_COVERAGE_BY_YEAR_SQL = f"""

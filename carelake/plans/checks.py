@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import snake_case_mapping
+from carelake.functions.columns import col_ci, snake_case_mapping
 from carelake.functions.scalar import Clock
 from carelake.operators.quality import ColumnTest, duplicate_keys, null_counts, rule_counts, run_column_tests
 from carelake.plans.bronze import BRONZE
@@ -88,6 +88,49 @@ def assert_source_tests(results: DataFrame) -> None:
         raise SourceTestFailure("source tests failed: " + ", ".join(failed))
 
 
+# Columns that hold Ids of another table: child table, column, parent table.
+REFERENCES = (
+    *((child, "PATIENT", "patients") for child in ("encounters", "conditions", "allergies", "observations", "imaging_studies", "medications")),
+    *((child, "PATIENTID", "patients") for child in ("claims", "claims_transactions")),
+    ("claims", "APPOINTMENTID", "encounters"),
+    *((child, "ENCOUNTER", "encounters") for child in ("conditions", "allergies", "observations", "imaging_studies", "medications")),
+    ("claims_transactions", "CLAIMID", "claims"),
+)
+
+
+def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per reference between tables: rows without one, and rows and distinct values that no parent row has as Id.
+
+    Each child table is read once for all its references. Equal values are
+    counted together before they meet the parents' Ids, so a frequent one costs
+    one row.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    labels = ["table_name", "column_name", "parent_table"]
+    used, ids = [], []
+    for child in dict.fromkeys(table for table, _, _ in REFERENCES):
+        entries = [
+            F.struct(F.lit(child), F.lit(column), F.lit(parent), col_ci(tables[child], column).cast("string"))
+            for table, column, parent in REFERENCES
+            if table == child
+        ]
+        used.append(tables[child].select(F.inline(F.array(*entries)).alias(*labels, "_value")))
+    for parent in dict.fromkeys(parent for _, _, parent in REFERENCES):
+        ids.append(tables[parent].select(F.lit(parent).alias("parent_table"), col_ci(tables[parent], "Id").alias("_value")))
+    values = _union(used).groupBy(*labels, "_value").agg(F.count(F.lit(1)).alias("_rows"))
+    known = _union(ids).distinct().withColumn("_known", F.lit(True))
+    missing, orphan = F.col("_value").isNull(), F.col("_value").isNotNull() & F.col("_known").isNull()
+    counts = values.join(known, ["parent_table", "_value"], "left").groupBy(*labels).agg(
+        F.sum(F.when(missing, F.col("_rows"))).alias("null_rows"),
+        F.sum(F.when(orphan, F.col("_rows"))).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_values"),
+    )
+    every = spark.createDataFrame(REFERENCES, labels)
+    return every.join(counts, labels, "left").select(
+        *labels, *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("null_rows", "orphan_rows", "orphan_values")]
+    )
+
+
 def all_duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([duplicate_keys(tables[t], "Id", t) for t in KEYED_TABLES if t in tables])
 
@@ -129,7 +172,15 @@ def check_fail_rule_violations(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def check_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return source_checks(_tables(spark, source_dir, {t.table for t in SOURCE_TESTS}))
+    """Results of the column tests on the raw tables; an error naming every failed test is logged."""
+    results = source_checks(_tables(spark, source_dir, {t.table for t in SOURCE_TESTS}))
+    results = spark.createDataFrame(results.collect(), results.schema)  # a row per test; the tests run once
+    report_source_tests(results)
+    return results
+
+
+def check_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orphan_references(_tables(spark, source_dir, {table for reference in REFERENCES for table in reference[::2]}))
 
 
 def check_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,6 +218,14 @@ SOURCE_CHECKS_SQL = (
     + "\n)"
 )
 
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS table_name, '{column}' AS column_name, '{parent}' AS parent_table, "
+    f"COUNT(*) FILTER (WHERE {column} IS NULL) AS null_rows, COUNT(*) FILTER (WHERE {column} IS NOT NULL AND NOT held) AS orphan_rows, "
+    f"COUNT(DISTINCT {column}) FILTER (WHERE NOT held) AS orphan_values "
+    f"FROM (SELECT {column}, {column} IN (SELECT Id FROM {parent} WHERE Id IS NOT NULL) AS held FROM {child})"
+    for child, column, parent in REFERENCES
+)
+
 FAIL_RULE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, '{rule}' AS rule, "
     f"CAST(COUNT(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS violations FROM {name}"

@@ -38,7 +38,7 @@ def _canon(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"  # equal to itself, unlike the number, and not to NULL
         return float(f"{v:.9g}")
     if isinstance(v, Decimal):
         return float(f"{float(v):.9g}")

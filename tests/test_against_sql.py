@@ -31,6 +31,9 @@ CASES = [
     ("imaging", analytics.report_imaging_by_modality, analytics.IMAGING_BY_MODALITY_SQL, False, ()),
     ("ledger_totals", analytics.report_claim_ledger_totals, analytics.CLAIM_LEDGER_TOTALS_SQL, False, ()),
     ("value_stats", analytics.report_observation_value_stats, analytics.OBSERVATION_VALUE_STATS_SQL, False, ()),
+    ("value_quartiles", analytics.report_observation_value_quartiles, analytics.OBSERVATION_VALUE_QUARTILES_SQL, False, ()),
+    ("reconciliation", analytics.report_claim_ledger_reconciliation, analytics.CLAIM_LEDGER_RECONCILIATION_SQL, False, ()),
+    ("orphans", checks.check_orphan_references, checks.ORPHAN_REFERENCES_SQL, False, ()),
     ("coverage_by_year", analytics.report_payer_coverage_by_year, analytics.PAYER_COVERAGE_BY_YEAR_SQL, False, ()),
     ("timeline_gaps", analytics.report_patient_timeline_gaps, analytics.PATIENT_TIMELINE_GAPS_SQL, False, ()),
     ("readmissions", analytics.report_inpatient_readmissions, analytics.INPATIENT_READMISSIONS_SQL, False, ()),
