@@ -13,7 +13,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +39,25 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=1, dict_data=shared if dictionary else None, **plain)
 
 
-def _pieces(text: str | None) -> list[bytes]:
-    data = (text or "").encode("utf-8")
-    return [data[at : at + PIECE] for at in range(0, len(data), PIECE)]
+def _pieces(text: bytes | memoryview) -> list[bytes | memoryview]:
+    return [text[at : at + PIECE] for at in range(0, len(text), PIECE)]
 
 
-def _measure(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarray:
+class ArrowTexts:
+    """The UTF-8 bytes of an Arrow column's texts, one at a time and not copied; NULL is empty."""
+
+    def __init__(self, column: pa.Array):
+        self.column = column
+
+    def __len__(self) -> int:
+        return len(self.column)
+
+    def __iter__(self) -> Iterator[memoryview]:
+        for text in self.column:
+            yield memoryview(text.as_buffer() if text.is_valid else b"")
+
+
+def _measure(texts: list[bytes] | ArrowTexts, good: bytes, bad: bytes) -> np.ndarray:
     """Per text: 1, the normalised difference of the compressed sizes, and the log of their mean per byte of text."""
     found = np.zeros((len(texts), 3))
     with_good, with_bad = _compressor(good).compress, _compressor(bad).compress
@@ -57,7 +70,7 @@ def _measure(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarray:
     return found
 
 
-def _dictionary(texts: list[str | None]) -> bytes:
+def _dictionary(texts: list[bytes]) -> bytes:
     pieces = [piece for text in texts for piece in _pieces(text) if len(piece) > 16]
     try:
         return zstandard.train_dictionary(min(DICTIONARY, sum(map(len, pieces)) // 10), pieces).as_bytes()
@@ -89,7 +102,7 @@ def train_quality_model(labelled: DataFrame, sample: int = 12_000, text_col: str
     total = max(1, usable.count())
     share = F.pmod(F.xxhash64(text_col, F.lit("sample")), F.lit(1_000_000)) < int(2e6 * min(1, sample / total))
     chosen = usable.where(share).orderBy(F.xxhash64(text_col), "quality").limit(sample).collect()
-    texts, labels = [row[0] for row in chosen], np.array([row[1] for row in chosen], dtype=float)
+    texts, labels = [(row[0] or "").encode("utf-8") for row in chosen], np.array([row[1] for row in chosen], dtype=float)
     if len(set(labels)) < 2:
         return QualityModel(b"", b"", (0.0, 0.0, 0.0))
     fold = np.arange(len(texts)) % 3 == 0
@@ -107,13 +120,13 @@ def quality_score(model: QualityModel, text: Column, spark: SparkSession) -> Col
     """Probability that a text is good, from its whole length. NULL and empty texts get the score of no evidence."""
     sent = spark.sparkContext.broadcast(tuple(model))
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         good, bad, weights = sent.value
         for batch in batches:
-            values = _measure(list(batch), good, bad) @ np.array(weights)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(values, -30, 30))))
+            values = _measure(ArrowTexts(batch), good, bad) @ np.array(weights)
+            yield pa.array(1 / (1 + np.exp(-np.clip(values, -30, 30))))
 
-    return F.pandas_udf(score, "double")(text)
+    return F.arrow_udf(score, "double")(text)
 
 
 def score_documents(
