@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.llm.batches import small_batches
 from carelake.llm.decontamination import drop_contaminated
 from carelake.llm.near_duplicates import keep_one_of_each
 from carelake.llm.quality import keep_good
@@ -17,9 +18,16 @@ from carelake.llm.tokenizer_files import tokenizer_path
 from carelake.session import shared_dir
 
 
+def in_small_batches(spark: SparkSession, result: DataFrame) -> DataFrame:
+    """Compute a stage now, a thousand texts at a time, so that very long ones do not meet in one batch."""
+    shared_dir(spark)
+    with small_batches(spark):
+        return result.checkpoint()
+
+
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return keep_good(docs, spark.read.parquet(f"{source}/labels.parquet"))
+    return in_small_batches(spark, keep_good(docs, spark.read.parquet(f"{source}/labels.parquet")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -34,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Token ids of every document, with a digest of the text decoded from them."""
-    return encode_documents(docs, tokenizer_path("word_bpe_49k.json"), ("ids", "decoded_sha256"))
+    return in_small_batches(spark, encode_documents(docs, tokenizer_path("word_bpe_49k.json"), ("ids", "decoded_sha256")))
 
 
 STAGES = [
