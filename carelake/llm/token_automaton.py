@@ -20,7 +20,6 @@ from array import array
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -219,12 +218,6 @@ class Chunks(dict):
         return b"".join([ids for ids, _ in found]), " ".join([labels for _, labels in found])
 
 
-@lru_cache(maxsize=2)
-def chunks(vocabulary: str) -> Chunks:
-    """One automaton per Python worker, so that later tasks find its words."""
-    return Chunks(vocabulary)
-
-
 #: What ``encode_documents`` can return of each text, from its token ids and its decoded text.
 OUTPUTS = {
     "ids": ("binary", lambda ids, decoded: ids),
@@ -247,7 +240,8 @@ def encode_documents(
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, makers = chunks(vocabulary.value), [OUTPUTS[name][1] for name in outputs]
+        # Compiled for each task in a second or two, so that idle Python workers hold no automaton.
+        known, makers = Chunks(vocabulary.value), [OUTPUTS[name][1] for name in outputs]
         for batch in batches:
             rows = []
             for text in batch:
