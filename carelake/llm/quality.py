@@ -91,21 +91,27 @@ def _calibrate(x: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
     return float(weights[0] - slopes @ centre), float(slopes[0]), float(slopes[1])
 
 
-def train_quality_model(labelled: DataFrame, sample: int = 12_000, text_col: str = "text") -> QualityModel:
-    """Learn from labelled texts: ``quality`` is 1 (good) or 0 (bad); rows with another label are left out.
+def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 12_000, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
+    """Learn from the texts that ``labels`` calls good (``quality`` 1) or bad (0) by their ``doc_id``.
 
-    At most ``sample`` rows are used, chosen by a hash of the text; they are the only ones the driver sees. Every
-    third one calibrates and the others make the dictionaries. Without labels of both kinds every text scores 0.5.
+    Copies of a text with the same label count once, so that a common text weighs no more than a rare one. At most
+    ``sample`` texts are used, chosen by their hash; they are the only ones the driver sees. Every third one calibrates
+    and the others make the dictionaries. Without labels of both kinds every text scores 0.5.
     """
-    usable = labelled.where(F.col("quality").isin(0, 1)).select(text_col, F.col("quality").cast("int"))
-    # Rows are thinned by hash before the exact cut, so only about the wanted number is sorted.
-    total = max(1, usable.count())
-    share = F.pmod(F.xxhash64(text_col, F.lit("sample")), F.lit(1_000_000)) < int(2e6 * min(1, sample / total))
-    chosen = usable.where(share).orderBy(F.xxhash64(text_col), "quality").limit(sample).collect()
-    texts, labels = [(row[0] or "").encode("utf-8") for row in chosen], np.array([row[1] for row in chosen], dtype=float)
+    known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_labelled"), F.col("quality").cast("int"))
+    text = F.coalesce(docs[text_col], F.lit(""))
+    # Hashed before the join, so that counting moves no texts and thinning comes first.
+    hashed = docs.select(docs[id_col].alias("_id"), text.alias("text"), F.xxhash64(text).alias("hash"), F.xxhash64(text, F.lit("sample")).alias("draw"))
+    usable = hashed.join(known, F.col("_id") == F.col("_labelled"))
+    total = max(1, usable.select("hash", "quality").distinct().count())
+    # Texts are thinned by hash before the exact cut, so only about the wanted number is compared and sorted.
+    share = F.pmod("draw", F.lit(1_000_000)) < int(2e6 * min(1, sample / total))
+    chosen = usable.where(share).select("text", "quality", "hash").distinct().orderBy("hash", "text", "quality").limit(sample).collect()
+    texts, labels = [row[0].encode("utf-8") for row in chosen], np.array([row[1] for row in chosen], dtype=float)
     if len(set(labels)) < 2:
         return QualityModel(b"", b"", (0.0, 0.0, 0.0))
-    fold = np.arange(len(texts)) % 3 == 0
+    # A text with both labels is there twice, in neighbouring rows, which stay on the same side.
+    fold = np.cumsum([text != before for text, before in zip(texts, [None, *texts], strict=False)]) % 3 == 1
     if len(set(labels[fold])) < 2 or len(set(labels[~fold])) < 2:
         fold = np.ones(len(texts), bool)
         learn = fold
@@ -141,16 +147,14 @@ def score_documents(
     read = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     known = labels.select("doc_id", "quality").where(~held_out)
-    model = train_quality_model(read.join(known, "doc_id").select("text", "quality"))
+    model = train_quality_model(read, known)
     scored = read.select("doc_id", held_out.alias("held_out"), quality_score(model, F.col("text"), docs.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the texts that score below ``threshold``; all columns stay. Learned from the labelled rows."""
-    known = labels.select(F.col("doc_id").alias("_labelled"), "quality")
-    labelled = docs.select(docs[id_col].alias("_id"), docs[text_col].alias("text")).join(known, F.col("_id") == F.col("_labelled"))
-    model = train_quality_model(labelled.select("text", "quality"))
+    model = train_quality_model(docs, labels, id_col=id_col, text_col=text_col)
     return docs.where(quality_score(model, docs[text_col], docs.sparkSession) >= threshold)
 
 

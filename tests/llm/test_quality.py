@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.llm.quality import keep_good, score_documents
+from carelake.llm.quality import keep_good, score_documents, train_quality_model
 from tests.llm.rows import no_documents, odd_documents, read_pandas
 
 
@@ -36,3 +36,13 @@ def test_labels_beyond_the_text_do_not_matter(spark, sf0001):
     copies = docs.withColumns({"doc_id": F.col("doc_id") + 10**9, "lang": F.lit("xx"), "source": F.lit("y")})
     scores = {r.doc_id: r.score for r in score_documents(docs.unionByName(copies), labels).collect()}
     assert all(scores[i + 10**9] == scores[i] for i in scores if i < 10**9)
+
+
+@pytest.mark.parametrize("sample", [100, 12_000])
+def test_copies_of_a_labelled_text_count_once(spark, sf001, sample):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    labels, docs = labels.where("quality IN (0, 1)").select("doc_id", "quality"), docs.select("doc_id", "text")
+    poor = docs.join(labels.where("quality = 0"), "doc_id").orderBy("text").limit(1).drop("doc_id")
+    copies = spark.range(10**9, 10**9 + labels.count() // 2).withColumnRenamed("id", "doc_id").crossJoin(poor)
+    more = docs.unionByName(copies.drop("quality")), labels.unionByName(copies.drop("text"))
+    assert train_quality_model(*more, sample) == train_quality_model(docs, labels, sample)
