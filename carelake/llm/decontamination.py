@@ -75,11 +75,11 @@ def _search(words: int, classes: list[int], sent):
                         windows = np.minimum(least, np.append(least[1:], LARGEST))
                         own = _keys(windows, j, size)
                         for k in np.flatnonzero(keys.has(own) & (windows != LARGEST)):
-                            # A window may reach into the next text: the least value tells which text it is from.
+                            # A window may reach into the next texts: all that hold the least value may hold the item.
                             begin = int(k) << size
-                            place = begin + int(np.argmin(padded[begin : begin + (2 << size)]))
-                            text = int(np.searchsorted(ends, place, side="right"))
-                            hits.setdefault(text, set()).add(int(signed(own[k : k + 1])[0]))
+                            places = begin + np.flatnonzero(padded[begin : begin + (2 << size)] == windows[k])
+                            for text in set(np.searchsorted(ends, places, side="right").tolist()):
+                                hits.setdefault(text, set()).add(int(signed(own[k : k + 1])[0]))
                 for text, agreed in hits.items():
                     held = np.unique(hashes[ends[text - 1] if text else 0 : ends[text]])
                     found[first + text] = sorted(agreed), signed(held[shingles.has(held)]).tolist()

@@ -40,6 +40,16 @@ def test_short_item_inside_a_long_text(spark):
     assert sorted((r.doc_id, r.shared) for r in found) == [(0, 26), (0, 26), (1, 26), (1, 26), (2, 24), (2, 24)]
 
 
+def test_neighbouring_texts_that_hold_the_same_item(spark):
+    """Made-up pairs of texts that are nothing but an item, placed so that most search windows span both."""
+    items = [" ".join(f"item{k}x{n}" for n in range(37)) for k in range(60)]
+    fillers = [" ".join(f"filler{k}x{n}" for n in range(182 if k else 192)) for k in range(60)]
+    texts = [text for filler, item in zip(fillers, items, strict=True) for text in (filler, item, item)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = find_benchmark_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k // 3) for k in range(len(texts)) if k % 3]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     items = spark.createDataFrame([(1, "one two"), (None, "w5 w6 w7 w8 w9 w10 w11"), (3, None), (4, "")], "item_id long, text string")
