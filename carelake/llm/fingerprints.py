@@ -1,9 +1,10 @@
 """Fingerprints of documents as multisets of paragraphs: a homomorphic hash.
 
 Every paragraph is hashed to a vector of ``LANES`` values, each +1 or -1, and a document's fingerprint is the sum of
-its paragraphs' vectors modulo 2^16. The order of paragraphs therefore does not matter, and adding or subtracting a
-paragraph's vector inserts or deletes it without reading the rest of the document. The cosine of two fingerprints
-estimates how much the documents share, with an error of about 1 / sqrt(LANES).
+its paragraphs' vectors modulo 2^32. No text that Spark can hold has enough paragraphs to exceed that. The order of
+paragraphs does not matter, and adding or subtracting a paragraph's vector inserts or deletes it without reading the
+rest of the document. The cosine of two fingerprints estimates how much the documents share, with an error of about
+1 / sqrt(LANES).
 """
 
 from __future__ import annotations
@@ -29,20 +30,20 @@ def paragraphs(text: str | None) -> list[str]:
 
 
 def vector(parts: list[str]) -> np.ndarray:
-    """Sum of the hashed vectors of some paragraphs, modulo 2^16."""
+    """Sum of the hashed vectors of some paragraphs, modulo 2^32."""
     if not parts:
-        return np.zeros(LANES, np.uint16)
+        return np.zeros(LANES, np.uint32)
     digests = b"".join([blake2b(part.encode("utf-8"), digest_size=LANES // 8).digest() for part in parts])
     ones = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(len(parts), -1), axis=1).sum(0, dtype=np.int64)
-    return (2 * ones - len(parts)).astype(np.uint16)
+    return (2 * ones - len(parts)).astype(np.uint32)
 
 
 def to_text(values: np.ndarray) -> str:
-    return base64.b64encode(values.astype("<u2").tobytes()).decode("ascii")
+    return base64.b64encode(values.astype("<u4").tobytes()).decode("ascii")
 
 
 def from_text(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint), "<u2")
+    return np.frombuffer(base64.b64decode(fingerprint), "<u4")
 
 
 def insert(fingerprint: str, text: str) -> str:
@@ -65,7 +66,7 @@ def likeness_of(a: str | None, b: str | None) -> float:
         return 0.0
     if a == b:
         return 1.0
-    x, y = (from_text(f).view(np.int16).astype(float) for f in (a, b))
+    x, y = (from_text(f).view(np.int32).astype(float) for f in (a, b))
     size = float(np.sqrt((x @ x) * (y @ y)))
     return min(1.0, max(0.0, float(x @ y) / size)) if size else 0.0
 

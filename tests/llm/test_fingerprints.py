@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from carelake.llm.fingerprints import delete, fingerprint_documents, fingerprint_text, insert, likeness
+from carelake.llm.fingerprints import delete, fingerprint_documents, fingerprint_text, insert, likeness, likeness_of
 from tests.llm.rows import no_documents, odd_documents
 
 
@@ -20,6 +20,11 @@ def test_insertion_and_deletion_equal_a_new_fingerprint():
     assert delete(whole, "first\nsecond\nthird\n") == fingerprint_text(None) == fingerprint_text("")
 
 
+def test_very_many_equal_lines():
+    assert fingerprint_text("\n" * 65_536) != fingerprint_text("")
+    assert likeness_of(fingerprint_text("\n" * 32_760), fingerprint_text("\n" * 32_780)) > 0.99
+
+
 def test_likeness_follows_the_shared_part(spark):
     lines = [f"line {k} of a made-up text\n" for k in range(300)]
     rows = [("".join(lines), "".join(lines[cut:] + [f"other {k} line\n" for k in range(cut)]), 1 - cut / 300) for cut in (0, 30, 100, 300)]
