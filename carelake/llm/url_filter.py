@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from carelake.session import shared_dir
 
 HREF = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
-#: Share of a host's rank that its links pass on, and when the iteration ends.
-DAMPING, ROUNDS, CHANGE = 0.85, 20, 1e-4
+#: Share of a host's rank that its links pass on, and the part of its rank by which a settled host may still change.
+DAMPING, CHANGE = 0.85, 1e-4
 
 
 class Rule(NamedTuple):
@@ -85,8 +85,9 @@ def propagate(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Personalised PageRank of trust along the edges and of distrust against them.
 
     ``seeds`` holds ``host``, ``trusted`` and ``blocked``, each column summing to 1 (or all 0). ``edges`` is what
-    ``host_edges`` returns. Rank that reaches a host without links returns to the seeds. Returned are ``host``,
-    ``trust`` and ``distrust``.
+    ``host_edges`` returns. Rank that reaches a host without links returns to the seeds. The iteration ends when every
+    single host has settled, so rank also arrives at hosts many links away from any seed. Damping makes that certain,
+    after about 60 rounds more than the longest way from a seed. Returned are ``host``, ``trust`` and ``distrust``.
     """
     incoming = edges.groupBy("target").agg(F.sum("share").alias("total"))
     against = edges.join(incoming, "target").select(
@@ -96,28 +97,23 @@ def propagate(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     flows = along.unionByName(against).checkpoint()
     linked = flows.select(F.col("taker").alias("host")).distinct()
     seeds = seeds.join(linked, "host", "full").na.fill(0.0).checkpoint()
-    ranks = seeds.select("host", "trusted", "blocked", F.col("trusted").alias("trust"), F.col("blocked").alias("distrust"))
+    ranks = seeds.select("host", "trusted", "blocked", F.col("trusted").alias("trust"), F.col("blocked").alias("distrust"), F.lit(True).alias("moving"))
     if flows.isEmpty():
         return ranks.select("host", "trust", "distrust")
-    for _ in range(ROUNDS):
+    moving = True
+    while moving:
         given = flows.join(ranks.select(F.col("host").alias("giver"), "trust", "distrust"), "giver").groupBy(F.col("taker").alias("host"))
         given = given.agg(
             (F.sum(F.col("trust") * F.col("trust_share")) * DAMPING).alias("trust_in"),
             (F.sum(F.col("distrust") * F.col("distrust_share")) * DAMPING).alias("distrust_in"),
         )
         moved = ranks.join(given, "host", "left").na.fill(0.0).checkpoint()
-        trust_in, distrust_in = moved.agg(F.sum("trust_in"), F.sum("distrust_in")).first()
-        ranks = moved.select(
-            "host",
-            "trusted",
-            "blocked",
-            (F.col("trust_in") + F.col("trusted") * (1 - trust_in)).alias("trust"),
-            (F.col("distrust_in") + F.col("blocked") * (1 - distrust_in)).alias("distrust"),
-            (F.abs(F.col("trust_in") + F.col("trusted") * (1 - trust_in) - F.col("trust"))
-            + F.abs(F.col("distrust_in") + F.col("blocked") * (1 - distrust_in) - F.col("distrust"))).alias("change"),
-        )
-        if ranks.agg(F.sum("change")).first()[0] < CHANGE:
-            break
+        # One pass also tells if the round before still moved any host.
+        trust_in, distrust_in, moving = moved.agg(F.sum("trust_in"), F.sum("distrust_in"), F.max("moving")).first()
+        trust = F.col("trust_in") + F.col("trusted") * (1 - trust_in)
+        distrust = F.col("distrust_in") + F.col("blocked") * (1 - distrust_in)
+        moves = (F.abs(trust - F.col("trust")) > CHANGE * trust) | (F.abs(distrust - F.col("distrust")) > CHANGE * distrust)
+        ranks = moved.select("host", "trusted", "blocked", trust.alias("trust"), distrust.alias("distrust"), moves.alias("moving"))
     return ranks.select("host", "trust", "distrust")
 
 

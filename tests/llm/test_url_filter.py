@@ -56,8 +56,7 @@ def test_links_decide_where_no_rule_fits(spark):
 
 @pytest.mark.parametrize("seed", [0, 1])
 def test_ranks_as_by_a_dense_matrix(spark, monkeypatch, seed):
-    monkeypatch.setattr(url_filter, "CHANGE", 1e-9)
-    monkeypatch.setattr(url_filter, "ROUNDS", 6)
+    monkeypatch.setattr(url_filter, "CHANGE", 1e-6)
     rng, n = np.random.default_rng(seed), 12
     links = np.where(rng.random((n, n)) < 0.2, rng.integers(1, 4, (n, n)), 0) * (1 - np.eye(n))
     share = links / np.maximum(links.sum(1, keepdims=True), 1)
@@ -65,7 +64,7 @@ def test_ranks_as_by_a_dense_matrix(spark, monkeypatch, seed):
     seeds[0, :3], seeds[1, 3:5] = 1 / 3, 1 / 2
     back = share.T / np.maximum(share.sum(0), 1e-300)[:, None]
     expected = seeds.copy()
-    for _ in range(6):
+    for _ in range(300):
         for k, matrix in enumerate((share, back)):
             moved = url_filter.DAMPING * expected[k] @ matrix
             expected[k] = moved + seeds[k] * (1 - moved.sum())
@@ -75,3 +74,12 @@ def test_ranks_as_by_a_dense_matrix(spark, monkeypatch, seed):
     assert len(ranks) == n
     for r in ranks:
         assert np.allclose((r.trust, r.distrust), expected[:, int(r.host)])
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    """Made-up hosts in a row: each links to the next, and the last one is blocked."""
+    edges = spark.createDataFrame([(f"h{k + 1}", f"h{k}", 1.0) for k in range(22)], "source string, target string, share double")
+    seeds = spark.createDataFrame([("h0", 0.0, 1.0), ("good", 1.0, 0.0)], "host string, trusted double, blocked double")
+    ranks = {r.host: r for r in propagate(seeds, edges).collect()}
+    assert len(ranks) == 24
+    assert all(ranks[f"h{k}"].distrust > ranks[f"h{k}"].trust for k in range(23))
