@@ -33,6 +33,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_record(spark: SparkSession, path: str) -> str:
+    """The first record of a CSV file without its line end, which may be compressed; "" if it is empty."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
+    stream = fs.open(p)
+    try:
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        reader = jvm.java.io.BufferedReader(text)
+        record = reader.readLine() or ""
+        while record.count('"') % 2 and (line := reader.readLine()) is not None:
+            record += "\n" + line
+        return record.removeprefix("\ufeff")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: a temporary file renamed into place."""
     fs, p = _fs(spark, path)
@@ -63,4 +80,3 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(s, t):
         raise OSError(f"could not move {source} to {target}")
-

@@ -5,13 +5,17 @@ How a table is ingested
 * **Pinned schema.** The first run infers column types from the files present
   (or takes a given schema) and stores it as JSON beside the checkpoint. Later
   runs reuse it and never infer again.
-* **Header check.** Files are read with the pinned names and
-  ``enforceSchema=false``: a file whose header differs in names or order stops
-  the run with an error naming the file; values are never shifted.
+* **Header check.** The stream takes note of files, and each micro-batch reads
+  its files by their own headers. A file whose header differs in names or order
+  stops the run with an error naming the file; values are never shifted.
+* **New columns** also stop the run, with an error naming them, before any row of
+  the batch is written. :func:`accept_new_columns` stores the wider schema. The
+  next run then takes up the same batch, and files without the columns still fit.
 * **Rescue.** Fields are read as text and converted if they look like their type. A field
   that does not convert becomes NULL and its raw text goes to
   ``_rescued_data`` (a JSON object by column name, NULL on clean rows). A line
-  with a wrong number of fields is kept there whole (``_record``).
+  with a wrong number of fields is kept there whole (``_record``), with each
+  surplus field under ``_c<n>``, n being its position in the line from 0.
 * **Rules.** Each micro-batch is checked in ``foreachBatch``: warn-rule
   violations are counted with ``observe`` while the rows are written; a fail
   rule raises inside the write, so the batch's files are never committed.
@@ -37,9 +41,15 @@ from carelake.plans.bronze import BRONZE, BronzeTable
 from carelake.sources import files
 from carelake.sources.catalog import Lakehouse
 from carelake.sources.csv import READ_OPTIONS, csv_scan, typed_text
+from carelake.streaming.headers import CORRUPT, ChangedHeader, NewColumns, accept_header, all_columns, read_text_files, read_versions
 
 RESCUED = "_rescued_data"
-CORRUPT = "_corrupt_record"
+#: Columns of the source that lists arriving files. Contents are only read if asked for.
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+#: A field of a CSV record with the comma before it; the record itself needs one in front.
+FIELD = r',(?:"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+#: The text of such a field.
+FIELD_TEXT = """CASE WHEN field LIKE ',"%"' THEN replace(substr(field, 3, char_length(field) - 3), '""', '"') ELSE substr(field, 2) END"""
 # Files per micro-batch by default, so a large backlog is taken in bounded batches.
 # A fail-rule violation holds back the whole micro-batch it occurs in.
 DEFAULT_FILES_PER_BATCH = 1000
@@ -73,12 +83,18 @@ class StreamLayout:
         return f"{self.root}/rule_history/{self.table}"
 
 
-def pin_schema(spark: SparkSession, source: str, schema_file: str, schema: T.StructType | None = None) -> T.StructType:
+def bronze_table(entity: str | BronzeTable) -> BronzeTable:
+    return entity if isinstance(entity, BronzeTable) else BRONZE[entity]
+
+
+def pin_schema(
+    spark: SparkSession, source: str, schema_file: str, schema: T.StructType | None = None, multi_line: bool = False
+) -> T.StructType:
     """The stored schema; on the first run, store ``schema`` or the one inferred from the files present."""
     if files.exists(spark, schema_file):
         return T.StructType.fromJson(json.loads(files.read_text(spark, schema_file)))
     if schema is None:
-        schema = csv_scan(spark, source).schema
+        schema = csv_scan(spark, source, multi_line=multi_line).schema
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
     files.write_text(spark, schema_file, schema.json())
     return schema
@@ -122,9 +138,13 @@ def rescue(df: DataFrame, schema: T.StructType) -> DataFrame:
         value = typed_text(raw, f.dataType.simpleString())
         typed.append(f"{value} AS {raw}")
         entries.append(f"{sql_text(f.name)}, CASE WHEN {raw} IS NOT NULL AND {value} IS NULL THEN {raw} END")
-    # A line with too many or too few fields is kept whole: its extra fields have no names.
+    # A line with too many or too few fields is kept whole; its surplus fields are named by their places.
     entries.append(f"'_record', {CORRUPT}")
     found = f"map_filter(map({', '.join(entries)}), (k, v) -> v IS NOT NULL)"
+    n = len(schema.fields)
+    surplus = f"slice(regexp_extract_all(concat(',', {CORRUPT}), {sql_text(FIELD)}, 0), {n + 1}, char_length({CORRUPT}) + 1)"
+    named = f"map_from_entries(transform({surplus}, (field, i) -> struct(concat('_c', i + {n}), {FIELD_TEXT})))"
+    found = f"CASE WHEN {CORRUPT} IS NULL THEN {found} ELSE map_concat({found}, {named}) END"
     rescued = f"CASE WHEN size({found}) > 0 THEN to_json({found}) END AS {RESCUED}"
     return df.selectExpr(*typed, rescued)
 
@@ -164,10 +184,34 @@ class IngestRun:
     table: str
     run_id: str
     batches: list[int] = field(default_factory=list)
+    refused: NewColumns | ChangedHeader | None = None
+
+
+def _watch_files(spark: SparkSession, source: str, max_files: int) -> DataFrame:
+    """A stream of the paths of arriving files. Their contents are not read here."""
+    reader = spark.readStream.format("binaryFile").schema(FILE_COLUMNS).option("maxFilesPerTrigger", str(max_files))
+    return reader.load(source).select("path")
 
 
-def _rule_sink(spark: SparkSession, spec: BronzeTable, layout: StreamLayout, clock: Clock, run: IngestRun):
-    def sink(batch: DataFrame, batch_id: int) -> None:
+def _read_arrived(spark: SparkSession, paths: list[str], versions: list[T.StructType], multi_line: bool) -> DataFrame:
+    """Typed rows of files of any schema version, with the columns of all versions."""
+    columns = all_columns(versions)
+    rows = spark.createDataFrame([], bronze_schema(columns))
+    for version, text in read_text_files(spark, paths, versions, multi_line):
+        found = rescue(text, version)
+        lacking = {f.name: F.lit(None).cast(f.dataType) for f in columns if f.name not in found.columns}
+        rows = rows.union(found.withColumns(lacking).select(rows.columns))
+    return rows
+
+
+def _rule_sink(spark: SparkSession, spec: BronzeTable, layout: StreamLayout, clock: Clock, run: IngestRun, versions: list[T.StructType], multi_line: bool):
+    def sink(arrived: DataFrame, batch_id: int) -> None:
+        paths = sorted({row.path for row in arrived.collect()})
+        try:
+            batch = _read_arrived(spark, paths, versions, multi_line)
+        except (NewColumns, ChangedHeader) as exc:
+            run.refused = exc
+            raise
         obs = Observation(f"{spec.table}-{run.run_id}-{batch_id}")
         counted = batch.observe(obs, *rule_aggregates(batch, spec.rules, clock))
         checked = enforce_fail_rules(counted, spec.rules, clock, spec.source)
@@ -198,24 +242,26 @@ class RunningIngest:
 def start_ingest(
     lake: Lakehouse,
     source: str,
-    entity: str,
+    entity: str | BronzeTable,
     stream_root: str,
     schema: T.StructType | None = None,
     clock: Clock | None = None,
     max_files_per_batch: int | None = None,
+    multi_line: bool = False,
 ) -> RunningIngest:
     """Start ingesting the new CSV files of ``source`` into ``bronze.<entity>_bronze``; see :func:`ingest_bronze`."""
     spark = lake.spark
-    spec = BRONZE[entity]
+    spec = bronze_table(entity)
     clock = clock or Clock.at()
     layout = StreamLayout(stream_root, spec.table)
-    pinned = pin_schema(spark, source, layout.schema_file, schema)
-    register_bronze_table(lake, spec, layout, pinned)
-    run = IngestRun(entity, uuid.uuid4().hex)
-    stream = rescue(read_text_stream(spark, source, pinned, max_files_per_batch or DEFAULT_FILES_PER_BATCH), pinned)
+    pin_schema(spark, source, layout.schema_file, schema, multi_line)
+    versions = read_versions(spark, layout.schema_file)
+    register_bronze_table(lake, spec, layout, all_columns(versions))
+    run = IngestRun(spec.source, uuid.uuid4().hex)
     query = (
-        stream.writeStream.queryName(f"bronze_{entity}_{run.run_id[:8]}")
-        .foreachBatch(_rule_sink(spark, spec, layout, clock, run))
+        _watch_files(spark, source, max_files_per_batch or DEFAULT_FILES_PER_BATCH)
+        .writeStream.queryName(f"bronze_{spec.source}_{run.run_id[:8]}")
+        .foreachBatch(_rule_sink(spark, spec, layout, clock, run, versions, multi_line))
         .option("checkpointLocation", layout.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -234,6 +280,8 @@ def finish_ingest(running: RunningIngest, stop_after_batches: int | None = None)
                 query.awaitTermination(0.2)
             query.stop()
     except Exception as exc:
+        if run.refused:
+            raise run.refused from exc
         cause = str(exc)
         broken = [r.name for r in spec.fail_rules if f"fail rule {r.name} violated" in cause]
         if broken:
@@ -248,24 +296,43 @@ def finish_ingest(running: RunningIngest, stop_after_batches: int | None = None)
 def ingest_bronze(
     lake: Lakehouse,
     source: str,
-    entity: str,
+    entity: str | BronzeTable,
     stream_root: str,
     schema: T.StructType | None = None,
     clock: Clock | None = None,
     max_files_per_batch: int | None = None,
     stop_after_batches: int | None = None,
+    multi_line: bool = False,
 ) -> IngestRun:
     """Ingest the new CSV files of ``source`` into ``bronze.<entity>_bronze``.
 
     Runs with ``availableNow``: every file present and not yet ingested is
     processed, in batches of at most ``max_files_per_batch`` files, and the run
     ends. ``stop_after_batches`` stops the run early (the rest is picked up by
-    the next run). Raises :class:`RuleViolation` when a fail rule is violated.
+    the next run). ``entity`` names one of the health-record tables or describes another one.
+
+    ``multi_line`` reads values that hold line breaks. Such files are not split, so each should fit a task.
+
+    Raises :class:`RuleViolation` when a fail rule is violated, :class:`NewColumns` when a file has columns that the
+    table lacks and :class:`ChangedHeader` when its known columns differ. None of these adds a row of the batch.
     """
-    running = start_ingest(lake, source, entity, stream_root, schema, clock, max_files_per_batch)
+    running = start_ingest(lake, source, entity, stream_root, schema, clock, max_files_per_batch, multi_line)
     return finish_ingest(running, stop_after_batches)
 
 
+def accept_new_columns(lake: Lakehouse, path: str, entity: str | BronzeTable, stream_root: str, types: T.StructType | None = None) -> T.StructType:
+    """Accept the columns of the CSV file at ``path``, which stopped an ingest, for the table and its next runs.
+
+    New columns come after the old ones and are NULL in all rows stored so far. Their types come from ``types`` or, where
+    it has none, from the file's text. Returns the table's columns.
+    """
+    spec = bronze_table(entity)
+    layout = StreamLayout(stream_root, spec.table)
+    columns = accept_header(lake.spark, path, layout.schema_file, types)
+    register_bronze_table(lake, spec, layout, columns)
+    return columns
+
+
 def ingest_all(
     lake: Lakehouse,
     sources: dict[str, str],

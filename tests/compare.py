@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-HEALTH_VIEWS = (
+TABLES = (
     "patients",
     "encounters",
     "claims",
@@ -20,13 +20,14 @@ HEALTH_VIEWS = (
     "imaging_studies",
     "medications",
     "group_members",
+    "documents",
 )
 
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in HEALTH_VIEWS:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

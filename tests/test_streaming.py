@@ -10,9 +10,12 @@ from pyspark.sql import types as T
 
 from carelake.functions.scalar import Clock
 from carelake.operators.quality import RuleViolation
+from carelake.plans.bronze import BronzeTable
 from carelake.sources.catalog import Lakehouse
+from carelake.sources.csv import csv_folder_load, write_csv
 from carelake.streaming import live
-from carelake.streaming.ingest import accumulated_rule_metrics, ingest_bronze, rescued_fields
+from carelake.streaming.headers import ChangedHeader, NewColumns
+from carelake.streaming.ingest import accept_new_columns, accumulated_rule_metrics, ingest_bronze, rescued_fields
 from tests.golden import AS_OF
 
 ALLERGY_HEADER = "START,STOP,PATIENT,ENCOUNTER,CODE,SYSTEM,DESCRIPTION,TYPE,CATEGORY,REACTION1,DESCRIPTION1,SEVERITY1"
@@ -53,7 +56,7 @@ def test_rescue_keeps_bad_fields_and_extra_fields(spark, lake, scratch_dir):
         ALLERGY_HEADER
         + "\n2020-01-01,,p1,e1,500,SNOMED,Peanut ,allergy,food,zz,Hives,MILD"
         + "\n2020-01-02,,p2,e2,501,SNOMED,\"\",allergy,food, 42 ,Rash,MODERATE"
-        + "\n2020-01-03,,p3,e3,502,SNOMED,Milk,allergy,food,7,Rash,MILD,surplus\n",
+        + "\n2020-01-03,,p3,e3,502,SNOMED,\"Milk, whole\",allergy,food,7,Rash,MILD,surplus,,\"a \"\"b\"\", c\"\n",
     )
     ingest_bronze(lake, src, "allergies", os.path.join(scratch_dir, "streams"), ALLERGY_SCHEMA, Clock.at(AS_OF))
     rows = {r.PATIENT: r for r in lake.read("bronze", "allergies_bronze").collect()}
@@ -62,7 +65,10 @@ def test_rescue_keeps_bad_fields_and_extra_fields(spark, lake, scratch_dir):
     assert rows["p2"].REACTION1 == 42 and rows["p2"]._rescued_data is None and rows["p2"].DESCRIPTION == ""
     assert rows["p3"].SEVERITY1 == "MILD"
     assert json.loads(rows["p3"]._rescued_data) == {
-        "_record": "2020-01-03,,p3,e3,502,SNOMED,Milk,allergy,food,7,Rash,MILD,surplus",
+        "_record": '2020-01-03,,p3,e3,502,SNOMED,"Milk, whole",allergy,food,7,Rash,MILD,surplus,,"a ""b"", c"',
+        "_c12": "surplus",
+        "_c13": "",
+        "_c14": 'a "b", c',
     }
     fields = {(r.id, r.column_name, r.raw_text) for r in rescued_fields(lake.read("bronze", "allergies_bronze"), "PATIENT").collect()}
     assert ("p1", "REACTION1", "zz") in fields
@@ -86,20 +92,68 @@ def test_changed_header_is_an_error_not_shifted_values(spark, lake, scratch_dir)
     streams = os.path.join(scratch_dir, "streams")
     ingest_bronze(lake, src, "conditions", streams, None, Clock.at(AS_OF))
     _write(src, "b.csv", "START,STOP,ENCOUNTER,PATIENT,CODE,DESCRIPTION\n2020-01-01,,e2,p2,100,Asthma\n")
-    with pytest.raises(Exception, match="b.csv"):
+    with pytest.raises(ChangedHeader, match="b.csv"):
         ingest_bronze(lake, src, "conditions", streams, None, Clock.at(AS_OF))
     assert [r.PATIENT for r in lake.read("bronze", "conditions_bronze").collect()] == ["p1"]
 
 
-def test_wider_header_is_an_error(spark, lake, scratch_dir):
-    src = os.path.join(scratch_dir, "conditions")
-    _write(src, "a.csv", "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION\n2020-01-01,,p1,e1,100,Asthma\n")
-    streams = os.path.join(scratch_dir, "streams")
-    ingest_bronze(lake, src, "conditions", streams, None, Clock.at(AS_OF))
-    _write(src, "c.csv", "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION,NOTE\n2020-01-01,,p2,e2,100,Asthma,x\n")
-    with pytest.raises(Exception, match="c.csv"):
-        ingest_bronze(lake, src, "conditions", streams, None, Clock.at(AS_OF))
-    assert lake.read("bronze", "conditions_bronze").count() == 1
+def test_new_columns_stop_the_run_until_accepted(spark, lake, scratch_dir):
+    src, streams = os.path.join(scratch_dir, "conditions"), os.path.join(scratch_dir, "streams")
+    old, wide = "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION", "START,STOP,PATIENT,SEVERITY,ENCOUNTER,CODE,DESCRIPTION,NOTE"
+    bronze = lake, src, "conditions", streams, None, Clock.at(AS_OF)
+
+    def rows():
+        table = lake.read("bronze", "conditions_bronze")
+        return table.columns[6:], sorted((r.PATIENT, r.CODE, *r[6:]) for r in table.collect())
+
+    _write(src, "a.csv", old + "\n2020-01-01,,p1,e1,100,Asthma\n")
+    ingest_bronze(*bronze)
+    _write(src, "b.csv", old + "\n2020-01-02,,p2,e2,101,Gout\n")
+    _write(src, "c.csv", wide + "\n2020-01-01,,p3,3,e3,102,Asthma,x\n,,p4,severe,e4,103,Gout,\n")
+    for _ in range(2):
+        with pytest.raises(NewColumns, match="c.csv has new columns SEVERITY, NOTE") as stopped:
+            ingest_bronze(*bronze)
+        assert rows() == (["_rescued_data"], [("p1", 100, None)])
+    types = T.StructType([T.StructField("SEVERITY", T.IntegerType())])
+    accepted = accept_new_columns(lake, stopped.value.path, "conditions", streams, types)
+    assert accepted.names == [*old.split(","), "SEVERITY", "NOTE"]
+    assert rows() == (["SEVERITY", "NOTE", "_rescued_data"], [("p1", 100, None, None, None)])
+    _write(src, "d.csv", old + "\n,,p5,e5,104,Asthma\n")
+    ingest_bronze(*bronze)
+    ingest_bronze(*bronze)
+    assert rows()[1] == [
+        ("p1", 100, None, None, None),
+        ("p2", 101, None, None, None),
+        ("p3", 102, 3, "x", None),
+        ("p4", 103, None, None, '{"SEVERITY":"severe"}'),
+        ("p5", 104, None, None, None),
+    ]
+    assert accept_new_columns(lake, os.path.join(src, "c.csv"), "conditions", streams) == accepted
+    _write(src, "e.csv", "START,PATIENT,CODE,SEVERITY,NOTE\n,p6,105,1,y\n")
+    with pytest.raises(ChangedHeader, match="e.csv"):
+        ingest_bronze(*bronze)
+
+
+def test_values_with_line_breaks(spark, lake, scratch_dir):
+    """A stream and a folder load read the same values, in files that arrive before and after a restart."""
+    odd = ["a\nb", "a\r\nb\r", '"', 'x,"y"\n,', "\\", "\\\"", "", None, " b\t", "é\u2028😀", "\n", "#", "long \n" * 30_000]
+    rows = [(k, text, text and text[::-1]) for k, text in enumerate(odd)]
+    table = spark.createDataFrame(rows, "id long, text string, back string")
+    notes = BronzeTable("notes", "notes_bronze", "Free text", ())
+    src, streams = os.path.join(scratch_dir, "notes"), os.path.join(scratch_dir, "streams")
+    for part in range(2):
+        write_csv(table.where(f"id % 2 = {part}").repartition(3), os.path.join(scratch_dir, f"out-{part}"))
+    os.makedirs(src)
+    for part in range(2):
+        for k, name in enumerate(n for n in sorted(os.listdir(os.path.join(scratch_dir, f"out-{part}"))) if n.endswith(".csv")):
+            os.rename(os.path.join(scratch_dir, f"out-{part}", name), os.path.join(src, f"notes_{part}{k}.csv"))
+        ingest_bronze(lake, src, notes, streams, table.schema, max_files_per_batch=1, stop_after_batches=1, multi_line=True)
+    ingest_bronze(lake, src, notes, streams, table.schema, multi_line=True)
+    found = lake.read("bronze", "notes_bronze")
+    assert sorted(map(tuple, found.collect())) == [(*row, None) for row in rows]
+    loaded = [r.table_name for r in csv_folder_load(spark, src, lake, "silver", multi_line=True).collect()]
+    again = [tuple(r) for name in loaded for r in lake.read("silver", name).collect()]
+    assert sorted((int(k), *values) for k, *values in again) == rows
 
 
 def test_rerun_and_new_file_add_no_duplicates(spark, lake, scratch_dir):
