@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import analytics, checks, eda, gold, silver
+from carelake.plans import analytics, care, checks, eda, gold, silver
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -37,6 +37,9 @@ CASES = [
     ("coverage_by_year", analytics.report_payer_coverage_by_year, analytics.PAYER_COVERAGE_BY_YEAR_SQL, False, ()),
     ("timeline_gaps", analytics.report_patient_timeline_gaps, analytics.PATIENT_TIMELINE_GAPS_SQL, False, ()),
     ("readmissions", analytics.report_inpatient_readmissions, analytics.INPATIENT_READMISSIONS_SQL, False, ()),
+    ("peak_medications", care.report_peak_medications, care.PEAK_MEDICATIONS_SQL, False, ()),
+    ("payer_history", care.report_payer_history, care.PAYER_HISTORY_SQL, False, ()),
+    ("condition_pairs", care.report_condition_pairs, care.CONDITION_PAIRS_SQL, False, ()),
     ("source_checks", checks.check_source_tables, checks.SOURCE_CHECKS_SQL, False, ()),
     ("fail_rules", checks.check_fail_rule_violations, checks.FAIL_RULE_VIOLATIONS_SQL, False, ()),
     ("rule_metrics", checks.check_bronze_rule_metrics, checks.BRONZE_RULE_METRICS_SQL, False, ()),
