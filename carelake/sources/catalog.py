@@ -170,6 +170,21 @@ class Lakehouse:
         if aside:
             self.spark.sql(f"DROP TABLE IF EXISTS {quote_name(aside)}")
 
+    def recover(self, layer: str, name: str) -> list[str]:
+        """Put right what a replacement left that was killed midway; returns the other copies of the table it left.
+
+        A table that lost its name gets it back. Tables under other names stay: they may hold rows that were replaced.
+        """
+        if not self.spark.catalog.databaseExists(layer):
+            return []
+        listed = self.spark.sql(f"SHOW TABLES IN {quote_name(layer)} LIKE {sql_string(name + '__*')}").collect()
+        found = sorted(t.tableName for t in listed if t.tableName.startswith((f"{name}__staging_", f"{name}__replaced_")))
+        aside = [copy for copy in found if "__replaced_" in copy]
+        if aside and not self.exists(layer, name):
+            self.spark.sql(f"ALTER TABLE {quote_name(self.qualified(layer, aside[-1]))} RENAME TO {quote_name(self.qualified(layer, name))}")
+            found.remove(aside[-1])
+        return found
+
     def publish(
         self,
         df: DataFrame,
