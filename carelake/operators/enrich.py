@@ -18,6 +18,7 @@ whenever that table is small.
 from __future__ import annotations
 
 import concurrent.futures
+import hashlib
 import json
 import time
 import uuid
@@ -63,7 +64,7 @@ class SavedReplies:
 
     def __init__(self, folder: str, part: int):
         self.store, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        self.folder = f"{root}/part-{part}"
+        self.part, self.folder = part, f"{root}/part-{part}"
         self.store.create_dir(self.folder)
         self.known: dict = {}
         for file in self.store.get_file_info(fs.FileSelector(self.folder)):
@@ -71,6 +72,15 @@ class SavedReplies:
                 with self.store.open_input_stream(file.path) as stream:
                     self.known |= json.loads(stream.read())
 
+    def claim(self, key: str) -> bool:
+        """Mark a key before its one call is made; False if any attempt of the task has marked it already."""
+        path = f"{self.folder}/{hashlib.sha256(key.encode('utf-8')).hexdigest()}.asked"
+        if self.store.get_file_info(path).type != fs.FileType.NotFound:
+            return False
+        with self.store.open_output_stream(path) as stream:
+            stream.write(b"")
+        return True
+
     def add(self, replies: dict) -> None:
         """Save replies under a new name, which they get only once they are complete."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
@@ -179,9 +189,11 @@ def _describe_batches(model: TextModel, timeout: float, pause: float, saved_fold
             rows = []
             for table, column in zip(pdf["table_name"], pdf["column_name"], strict=True):
                 key = f"{table}\n{column}"
-                if key not in saved.known:
+                if key not in saved.known and saved.claim(key):
                     saved.add({key: describe(table, column)})
                     time.sleep(pause)
+                elif key not in saved.known:
+                    saved.add({key: (FALLBACK_COMMENT.format(column=column, error="the reply was lost"), True)})
                 rows.append((table, column, *saved.known[key]))
             yield pd.DataFrame(rows, columns=["table_name", "column_name", "comment", "is_fallback"])
 
@@ -199,7 +211,8 @@ def column_descriptions(
     """One generated sentence per inventory row, stored before it is returned.
 
     A call that fails or runs past ``timeout`` seconds gives the fallback text
-    and ``is_fallback = true``. At most ``callers`` tasks call the model at once,
+    and ``is_fallback = true``. So does a call whose task was lost before it could save the reply: no column is asked
+    about twice. At most ``callers`` tasks call the model at once,
     each pausing ``pause`` seconds after a call, which bounds the request rate.
     """
     spread = inventory.select("table_name", "column_name").repartition(callers, "table_name", "column_name")

@@ -243,7 +243,7 @@ FAIL_RULE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 )
 
 # Predicates of the 33 bronze rules in SQL; NULL results count as violations.
-_RULE_SQL = {
+RULE_SQL = {
     "allergies": [("id_not_null", "fail", "CODE IS NOT NULL"), ("patient_not_null", "warn", "PATIENT IS NOT NULL"), ("start_not_null", "warn", "START IS NOT NULL")],
     "claims_transactions": [("id_not_null", "fail", "Id IS NOT NULL"), ("claim_id_not_null", "fail", "CLAIMID IS NOT NULL")],
     "claims": [
@@ -281,7 +281,7 @@ BRONZE_RULE_METRICS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{action}' AS action, "
     f"CAST(COUNT(*) FILTER (WHERE NOT COALESCE({pred}, FALSE)) AS BIGINT) AS failed_rows, "
     f"CAST(COUNT(*) FILTER (WHERE COALESCE({pred}, FALSE)) AS BIGINT) AS passed_rows FROM {table}"
-    for table, rules in _RULE_SQL.items()
+    for table, rules in RULE_SQL.items()
     for rule, action, pred in rules
 )
 
@@ -299,15 +299,3 @@ COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"FROM (UNPIVOT (SELECT COUNT(*) - COUNT(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE nulls)"
     for t in COLUMN_NULL_PROFILE_TABLES
 )
-
-# The snake_case rule restated with DuckDB regular expressions over the catalog's column list.
-SNAKE_CASE_COLUMNS_SQL = (
-    "WITH c AS (SELECT table_name, column_name, lower(regexp_replace(regexp_replace(regexp_replace("
-    "column_name, '[\\s\\-]+', '_', 'g'), '([^_])([A-Z][a-z]+)', '\\1_\\2', 'g'), '([a-z0-9])([A-Z])', '\\1_\\2', 'g')) AS target "
-    "FROM information_schema.columns WHERE table_name IN ("
-    + ", ".join(f"'{t}'" for t in HEALTH_TABLES)
-    + ")), d AS (SELECT table_name, MAX(n) > 1 AS clash FROM "
-    "(SELECT table_name, target, COUNT(*) AS n FROM c GROUP BY 1, 2) GROUP BY 1) "
-    "SELECT c.table_name, c.column_name AS source_name, CASE WHEN d.clash THEN NULL ELSE c.target END AS target_name "
-    "FROM c JOIN d USING (table_name)"
-)

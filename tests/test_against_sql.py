@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import analytics, care, checks, eda, gold, silver
+from carelake.plans import analytics, care, checks, eda, gold, quarantine, silver
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -45,7 +45,7 @@ CASES = [
     ("rule_metrics", checks.check_bronze_rule_metrics, checks.BRONZE_RULE_METRICS_SQL, False, ()),
     ("duplicate_keys", checks.check_duplicate_keys, checks.DUPLICATE_KEYS_SQL, False, ()),
     ("null_profile", checks.check_column_null_profile, checks.COLUMN_NULL_PROFILE_SQL, False, ()),
-    ("snake_case", checks.check_snake_case_columns, checks.SNAKE_CASE_COLUMNS_SQL, False, ()),
+    ("quarantine", quarantine.quarantine_raw_tables, quarantine.QUARANTINE_SQL, False, ()),
 ]
 
 
