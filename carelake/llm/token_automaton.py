@@ -15,26 +15,36 @@ sorted table of ranges. Decoding writes the labels of the arcs.
 from __future__ import annotations
 
 import hashlib
-import unicodedata
+import json
 from array import array
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from carelake.llm.tokenizer_files import Vocabulary, byte_letters, parse_vocabulary, read_tokenizer, tokenizer_path
 
-#: How the vocabulary cuts normalised text into words that are encoded on their own.
+#: How the vocabulary cuts lower-case text into words that are encoded on their own.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Characters beyond these are cut and normalised by the vocabulary's own rules: which of them are letters depends on
+#: the version of Unicode.
+FAMILIAR = "\u024f"
 #: Control characters that Python's ``split`` takes for white space and the vocabulary does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACES = regex.compile(r"[^\S\x1c-\x1f]+")
-#: Words remembered by a Python worker; beyond it the memory starts afresh.
-REMEMBERED = 100_000
+#: Words remembered by a task; beyond it only those of the texts at hand stay.
+REMEMBERED = 300_000
+#: Characters of text encoded at a time.
+AT_A_TIME = 1_000_000
+#: Longer words, in bytes, are encoded one by one and not remembered.
+SHORT = 64
 
 
 class TokenAutomaton:
@@ -61,6 +71,7 @@ class TokenAutomaton:
             if not self.end:
                 node[""] = number
         del self.number, self.families, self.state_after  # only compiling needs them
+        self._write_tables()
 
     def _number_labels(self, base: list[str], merges: list[tuple[str, str]]) -> None:
         """Number labels so that a label and the later ones that begin with it are consecutive, latest first."""
@@ -164,58 +175,143 @@ class TokenAutomaton:
                 _, at, arcs, table = path.pop()
         return [step[0] for step in path]
 
+    def _write_tables(self) -> None:
+        """The same automaton as flat arrays, which many words can follow at once."""
+        nodes, children = [self.spelling], [[]]
+        for at, node in enumerate(nodes):
+            for letter, child in node.items():
+                if letter not in ("", " "):
+                    children[at].append((self.letters.index(letter), len(nodes)))
+                    nodes.append(child)
+                    children.append([])
+        #: Nodes with children have a row of their own, and all others share the first one, which is empty.
+        inner = [at for at, found in enumerate(children) if found]
+        self.row = np.zeros(len(nodes), np.int32)
+        self.row[inner] = np.arange(1, len(inner) + 1)
+        self.next = np.zeros((len(inner) + 1, 256), np.int32)
+        for at in inner:
+            letters, found = zip(*children[at], strict=True)
+            self.next[self.row[at], letters] = found
+        #: Numbers of the arcs that end in each node, inside a word and at its end.
+        self.arcs = np.array([[node.get(place, -1) for node in nodes] for place in ("", " ")], np.int32)
+        versions = sorted(set(self.states.values()))
+        place = {version: k for k, version in enumerate(versions)}
+        self.state_of = np.array([place[self.states[number]] if number in self.states else 0 for number in range(max(self.states) + 1)], np.int64)
+        tables = [np.array(self._table(version), np.int64) for version in versions]
+        self.starts = np.cumsum([0, *map(len, tables)])
+        self.borders = np.concatenate([(k << 32) + table for k, table in enumerate(tables)])
+
+    def _follow(self, letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each place in each word, the last arc of the one accepted path to it, and where that arc starts.
+
+        ``letters`` holds a word's bytes in each row. A path is never taken back: all arcs from a place are followed
+        letter by letter, and an accepted path to a place is the only one.
+        """
+        arcs = np.full((len(letters), letters.shape[1] + 1), -1, np.int32)
+        starts = np.zeros(arcs.shape, np.uint8)
+        for start in range(letters.shape[1]):
+            rows = np.flatnonzero((lengths > start) & ((arcs[:, start] >= 0) | (start == 0)))
+            states, nodes, at = self.state_of[arcs[rows, start]] if start else None, np.zeros(len(rows), np.int32), start
+            while len(rows):
+                nodes = self.next[self.row[nodes], letters[rows, at]]
+                at += 1
+                left = lengths[rows] - at
+                numbers = self.arcs[(left == 0).astype(np.int8), nodes]
+                hits = np.flatnonzero((numbers >= 0) & (nodes > 0))
+                if start:
+                    state = states[hits]
+                    below = np.searchsorted(self.borders, (state << 32) + numbers[hits], side="right") - self.starts[state]
+                    hits = hits[below & 1 == 0]
+                arcs[rows[hits], at], starts[rows[hits], at] = numbers[hits], start
+                on = np.flatnonzero((nodes > 0) & (left > 0))
+                rows, nodes = rows[on], nodes[on]
+                states = states[on] if start else None
+        return arcs, starts
+
+    def _result(self, path: list[int]) -> tuple[bytes, str]:
+        return array("I", map(self.ids.__getitem__, path)).tobytes(), " ".join(map(self.labels.__getitem__, path))
+
+    def spell(self, words: Iterable[str]) -> dict[str, tuple[bytes, str]]:
+        """Token ids and labels of each word. Short words are encoded together."""
+        short, found = [], {}
+        for word in words:
+            data = word.encode("utf-8")
+            if len(data) <= SHORT:
+                short.append((len(data), data, word))
+            else:
+                found[word] = self._result(self.encode(word))
+        if short:
+            lengths = np.array([n for n, _, _ in short])
+            width = int(lengths.max())
+            letters = np.frombuffer(b"".join([data.ljust(width, b"\0") for _, data, _ in short]), np.uint8).reshape(-1, width)
+            arcs, starts = self._follow(letters, lengths)
+            for (n, _, word), own, start in zip(short, arcs.tolist(), starts.tolist(), strict=True):
+                path = []
+                while n:
+                    path.append(own[n])
+                    n = start[n]
+                found[word] = self._result(path[::-1])
+        return found
 
-class Pieces(dict):
-    """Encoded words: token ids as little-endian 32-bit integers, and the labels with blanks between."""
-
-    def __init__(self, automaton: TokenAutomaton):
-        super().__init__()
-        self.automaton = automaton
 
-    def __missing__(self, word: str) -> tuple[bytes, str]:
-        path = self.automaton.encode(word)
-        ids = array("I", map(self.automaton.ids.__getitem__, path)).tobytes()
-        found = ids, " ".join(map(self.automaton.labels.__getitem__, path))
-        if len(word) <= 100:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = found
-        return found
+def _joined(known: dict[str, tuple[bytes, str]], words: list[str]) -> tuple[bytes, str]:
+    found = list(map(known.__getitem__, words))
+    return b"".join([ids for ids, _ in found]), " ".join([labels for _, labels in found])
 
 
-class Chunks(dict):
-    """Encoded stretches of text between white space, as they stand in the text."""
+class TextEncoder:
+    """Encodes texts. Equal stretches between white space are encoded once for as long as they are remembered."""
 
-    def __init__(self, vocabulary: str):
-        super().__init__()
+    def __init__(self, vocabulary: str, automaton: TokenAutomaton | None = None):
         parsed = parse_vocabulary(vocabulary)
-        self.pieces = Pieces(TokenAutomaton(parsed))
+        self.automaton = automaton or TokenAutomaton(parsed)
         self.special = parsed.special
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, sorted(parsed.special, key=len, reverse=True))) + ")")
+        rules = json.loads(vocabulary)
+        rules["model"] = {"type": "BPE", "vocab": {}, "merges": []}
+        rules["added_tokens"] = []
+        rules["pre_tokenizer"]["pretokenizers"] = [rule for rule in rules["pre_tokenizer"]["pretokenizers"] if rule["type"] != "ByteLevel"]
+        self.rules = Tokenizer.from_str(json.dumps(rules))
+        #: Per stretch or word its token ids, as little-endian 32-bit integers, and its labels with blanks between.
+        self.known = {text: (array("I", [number]).tobytes(), text) for text, number in self.special.items()}
+
+    def _words(self, part: str) -> list[str]:
+        """Normalised words of a stretch of text without white space."""
+        if max(part) <= FAMILIAR:
+            return WORDS.findall(part.lower())
+        return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))]
+
+    def _cut(self, stretch: str) -> list[str]:
+        """Words and special strings of a stretch."""
+        parts = self.cuts.split(stretch) if self.special and "<" in stretch else (stretch,)
+        return list(chain.from_iterable((p,) if p in self.special else self._words(p) for p in parts if p))
+
+    def _encode(self, texts: list[list[str]]) -> list[tuple[bytes, str]]:
+        stretches = set(chain.from_iterable(texts))
+        if len(self.known) > REMEMBERED:
+            self.known = {text: self.known[text] for text in (stretches | self.special.keys()) & self.known.keys()}
+        known = self.known
+        cut = {stretch: self._cut(stretch) for stretch in stretches - known.keys()}
+        new = set(chain.from_iterable(cut.values())) - known.keys()
+        known |= self.automaton.spell(new)
+        for stretch, words in cut.items():
+            if len(words) != 1 or words[0] != stretch:
+                known[stretch] = _joined(known, words)
+        found = [_joined(known, words) for words in texts]
+        for text in [text for text in new | cut.keys() if len(text) > SHORT]:
+            del known[text]
+        return found
 
-    def __missing__(self, chunk: str) -> tuple[bytes, str]:
-        found = []
-        for part in self.cuts.split(chunk) if self.special and "<" in chunk else (chunk,):
-            if part in self.special:
-                found.append((array("I", [self.special[part]]).tobytes(), part))
-            elif part:
-                # Lower case letter by letter: no special form for a sigma at the end of a word.
-                text = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found += map(self.pieces.__getitem__, WORDS.findall(text))
-        encoded = b"".join([ids for ids, _ in found]), " ".join([labels for _, labels in found])
-        if len(chunk) <= 100:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[chunk] = encoded
-        return encoded
-
-    def encode(self, text: str) -> tuple[bytes, str]:
-        if any(s in text for s in SEPARATORS):
-            words = [word for word in SPACES.split(text) if word]
-        else:
-            words = text.split()
-        found = list(map(self.__getitem__, words))
-        return b"".join([ids for ids, _ in found]), " ".join([labels for _, labels in found])
+    def encode_all(self, texts: Iterable[str]) -> Iterator[tuple[bytes, str]]:
+        """Token ids and decoded text of each text."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append([w for w in SPACES.split(text) if w] if any(s in text for s in SEPARATORS) else text.split())
+            size += len(text)
+            if size >= AT_A_TIME:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        yield from self._encode(waiting)
 
 
 #: What ``encode_documents`` can return of each text, from its token ids and its decoded text.
@@ -237,15 +333,15 @@ def encode_documents(
     ``_sha256`` are their digests in lowercase hex. A NULL text is encoded like an empty one, to no tokens. NULL and
     repeated ids are kept; other columns are not read.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    vocabulary = read_tokenizer(tokenizer)
+    compiled = docs.sparkSession.sparkContext.broadcast((vocabulary, TokenAutomaton(parse_vocabulary(vocabulary))))
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        # Compiled for each task in a second or two, so that idle Python workers hold no automaton.
-        known, makers = Chunks(vocabulary.value), [OUTPUTS[name][1] for name in outputs]
+        # Each task has its own encoder, so that idle Python workers remember no words.
+        encoder, makers = TextEncoder(*compiled.value), [OUTPUTS[name][1] for name in outputs]
         for batch in batches:
             rows = []
-            for text in batch:
-                found = known.encode(text or "")
+            for found in encoder.encode_all(text or "" for text in batch):
                 rows.append((len(found[0]) // 4, *(make(*found) for make in makers)))
             yield pd.DataFrame(rows, columns=["n_tokens", *outputs])
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from carelake.llm import range_coding, token_files
 from carelake.llm.range_coding import Segment, encode_segment
-from carelake.llm.token_automaton import Chunks, encode_documents
+from carelake.llm.token_automaton import TextEncoder, encode_documents
 from carelake.llm.token_counts import TokenCounter, count_tokens
 from carelake.llm.token_files import WordEncoder, read_token_files, write_token_files
 from carelake.llm.tokenizer_files import read_tokenizer, tokenizer_path
@@ -77,16 +77,19 @@ def test_files_hold_the_ids_in_order(spark, corpus, corpus_rows, scratch_dir, mo
 
 def test_word_tokens_of_any_text():
     vocabulary = read_tokenizer(tokenizer_path(WORD_BPE))
-    tokenizer, automaton, encoder = library(WORD_BPE), Chunks(vocabulary), WordEncoder(vocabulary)
+    tokenizer, automaton, encoder = library(WORD_BPE), TextEncoder(vocabulary), WordEncoder(vocabulary)
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(ODD_PIECES | st.characters(exclude_categories=["Cs"]), max_size=12).map("".join))
     def check(text):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert automaton.encode(text) == (packed(ids), tokenizer.decode(ids, skip_special_tokens=False))
+        assert list(automaton.encode_all([text])) == [(packed(ids), tokenizer.decode(ids, skip_special_tokens=False))]
         assert encoder.encode([text], 1)[0].tolist() == [*ids, 1]
 
     check()
+    # Letters that came late to Unicode or not yet, and every familiar character between letters.
+    for text in ("a\u0558b", "a\u1c89", "a\U0003d000", *(f"a{chr(c)}b" for c in range(0x250))):
+        check.hypothesis.inner_test(text)
 
 
 def test_byte_token_counts_of_any_text():
