@@ -35,8 +35,10 @@ CONTROLS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 #: A first character, backslashes, and the rest of a control string.
 MARKED = "([<\\[])(\\\\*)(?=" + "|".join(sorted({re.escape(c[1:]) for c in CONTROLS})) + ")"
 HIDDEN = MARKED.replace("(\\\\*)", "\\\\(\\\\*)")
-#: Characters of a text encoded at a time.
+#: Characters of a text from which on it is encoded in parts.
 PART = 100_000
+#: A lone blank between words: the vocabulary always begins a new piece there.
+BORDER = re.compile(r"(?<=\S) (?=\S)")
 
 
 class ChatTree(NamedTuple):
@@ -61,14 +63,22 @@ def _tokenizer(vocabulary: str) -> Encoding:
     return Encoding("chats", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def parts_of(text: str) -> Iterator[str]:
+    """A long text in parts that are encoded to the same ids as the whole."""
+    start = 0
+    while border := BORDER.search(text, start + PART):
+        yield text[start : border.start()]
+        start = border.start()
+    yield text[start:]
+
+
 def tokens_of(text: Column, vocabulary) -> Column:
     """Token ids of a text column, which may hold any string. Very long texts are encoded in parts."""
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids_of = _tokenizer(vocabulary.value).encode_ordinary
         for batch in batches:
-            parts = ([text[at : at + PART] for at in range(0, len(text), PART)] for text in batch)
-            yield pd.Series([np.array(list(chain.from_iterable(map(ids_of, part))), np.int32) for part in parts], dtype=object)
+            yield pd.Series([np.array(list(chain.from_iterable(map(ids_of, parts_of(text)))), np.int32) for text in batch], dtype=object)
 
     return F.pandas_udf(encode, "array<int>")(text)
 

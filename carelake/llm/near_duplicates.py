@@ -29,6 +29,8 @@ from carelake.session import shared_dir
 IN_WORD = np.array([b not in b" \t\n\r\x0b\x0c" for b in range(256)])
 #: Share of links at the very threshold that no table may find.
 MISSED = 1e-4
+#: Tasks that the classes met by one frequent class are dealt over.
+SALTS = 16
 #: Classes in one block of a pivot's group.
 BLOCK = 512
 
@@ -136,7 +138,8 @@ def _pivots(classes: DataFrame) -> DataFrame:
     lows = tables.join(buckets.select("key", "low"), "key").select("class", "low").distinct().checkpoint()
     # The lowest class met by a bucket's lowest one serves several buckets, so groups are compared once.
     lowest = lows.groupBy("class").agg(F.min("low").alias("pivot")).withColumnRenamed("class", "low")
-    return lows.join(lowest, "low").select("class", "pivot").distinct()
+    lowest = lowest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return lows.withColumn("salt", F.pmod("class", F.lit(SALTS)).cast("int")).join(lowest, ["low", "salt"]).select("class", "pivot").distinct()
 
 
 def _link_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:

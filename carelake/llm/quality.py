@@ -91,21 +91,25 @@ def _calibrate(x: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
     return float(weights[0] - slopes @ centre), float(slopes[0]), float(slopes[1])
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 12_000, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, sample: int = 12_000, sample_bytes: int = 200 << 20, id_col: str = "doc_id", text_col: str = "text"
+) -> QualityModel:
     """Learn from the texts that ``labels`` calls good (``quality`` 1) or bad (0) by their ``doc_id``.
 
     Copies of a text with the same label count once, so that a common text weighs no more than a rare one. At most
-    ``sample`` texts are used, chosen by their hash; they are the only ones the driver sees. Every third one calibrates
-    and the others make the dictionaries. Without labels of both kinds every text scores 0.5.
+    ``sample`` texts are used, chosen by their hash; they are the only ones the driver sees. Where they would have more
+    than about ``sample_bytes`` in all, fewer are chosen, and none of over a hundredth of that. Every third one
+    calibrates and the others make the dictionaries. Without labels of both kinds every text scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_labelled"), F.col("quality").cast("int"))
     text = F.coalesce(docs[text_col], F.lit(""))
     # Hashed before the join, so that counting moves no texts and thinning comes first.
     hashed = docs.select(docs[id_col].alias("_id"), text.alias("text"), F.xxhash64(text).alias("hash"), F.xxhash64(text, F.lit("sample")).alias("draw"))
-    usable = hashed.join(known, F.col("_id") == F.col("_labelled"))
-    total = max(1, usable.select("hash", "quality").distinct().count())
+    size = F.octet_length("text")
+    usable = hashed.withColumn("size", size).where(F.col("size") <= sample_bytes // 100).join(known, F.col("_id") == F.col("_labelled"))
+    total, total_bytes = usable.select("hash", "quality", "size").distinct().agg(F.count("*"), F.sum("size")).first()
     # Texts are thinned by hash before the exact cut, so only about the wanted number is compared and sorted.
-    share = F.pmod("draw", F.lit(1_000_000)) < int(2e6 * min(1, sample / total))
+    share = F.pmod("draw", F.lit(1_000_000)) < int(min(1e6, 2e6 * sample / max(total, 1), 1e6 * sample_bytes / max(total_bytes or 0, 1)))
     chosen = usable.where(share).select("text", "quality", "hash").distinct().orderBy("hash", "text", "quality").limit(sample).collect()
     texts, labels = [row[0].encode("utf-8") for row in chosen], np.array([row[1] for row in chosen], dtype=float)
     if len(set(labels)) < 2:

@@ -33,6 +33,8 @@ SEGMENTS = "part int, segment int, n_ids long, doc_ids array<long>, lengths arra
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Words remembered by a Python worker; beyond it the memory starts afresh.
 REMEMBERED = 700_000
+#: Their characters, beyond which it also starts afresh: text without blanks has few words, but long ones.
+REMEMBERED_CHARS = 10_000_000
 
 
 class WordEncoder(dict):
@@ -55,6 +57,7 @@ class WordEncoder(dict):
     def reset(self) -> None:
         self.clear()
         self.new: list[str] = []
+        self.chars = 0
         if len(self.stems) > 2 * REMEMBERED:
             self.stems.clear()
         self.ids, self.starts = array("I"), array("q", [0])
@@ -62,6 +65,7 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
         self.new.append(word)
+        self.chars += len(word)
         return number
 
     def _ids_of(self, piece: str) -> bytes:
@@ -93,7 +97,7 @@ class WordEncoder(dict):
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, ``end_id`` after each text, and the number of ids of each text."""
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED or self.chars > REMEMBERED_CHARS:
             self.reset()
         numbers, words = array("q"), []
         closing = len(numbers)

@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import pytest
 
+from carelake.llm import chat_tree
 from carelake.llm.chat_tree import attention_intervals, build_chat_tree, read_conversations
-from carelake.llm.tokenizer_files import tokenizer_path
+from carelake.llm.tokenizer_files import read_tokenizer, tokenizer_path
 
 #: Chat turns made up for these tests; some hold strings that look like marks or like escaped marks.
 CHATS = {
@@ -91,3 +92,12 @@ def test_odd_rows(spark):
         ("1", 1, "", ""), ("1", 2, "user", "b"), ("1", 3, "user", "b"), ("2", 1, "user", "long long"), ("None", 1, "user", "a"), ("None", 1, "user", "a")
     ]
     assert read_conversations(build_chat_tree(spark.createDataFrame([], kinds), path), path).count() == 0
+
+
+def test_long_texts_have_the_ids_of_the_whole(monkeypatch):
+    encode = chat_tree._tokenizer(read_tokenizer(tokenizer_path("byte_bpe_50k.tiktoken"))).encode_ordinary
+    text = "Some words,  two blanks \n\n and a lot of numbers 12 345  then 東京 é 'll stop. " * 9
+    monkeypatch.setattr(chat_tree, "PART", 7)
+    parts = list(chat_tree.parts_of(text))
+    assert len(parts) > 50 and "".join(parts) == text
+    assert [i for part in parts for i in encode(part)] == encode(text)
