@@ -23,10 +23,9 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carelake.llm.tokenizer_files import Vocabulary, byte_letters, parse_vocabulary, read_tokenizer, tokenizer_path
@@ -40,9 +39,9 @@ FAMILIAR = "\u024f"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACES = regex.compile(r"[^\S\x1c-\x1f]+")
 #: Words remembered by a task; beyond it only those of the texts at hand stay.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Characters of text encoded at a time.
-AT_A_TIME = 1_000_000
+AT_A_TIME = 500_000
 #: Longer words, in bytes, are encoded one by one and not remembered.
 SHORT = 64
 
@@ -57,7 +56,8 @@ class TokenAutomaton:
         self._number_labels(base, vocabulary.merges)
         self._add_gadgets(base, vocabulary.merges)
         self.labels = {self.number[label]: label for label in self.state_after}
-        self.ids = {self.number[label]: vocabulary.ids[label] for label in self.state_after}
+        self.id_of = np.zeros(len(self.number), "<u4")
+        self.id_of[list(self.labels)] = [vocabulary.ids[label] for label in self.labels.values()]
         self.states = {self.number[label]: state for label, state in self.state_after.items()}
         self.tables: dict[int, array] = {}
         #: Letters lead from node to node. A node's arcs stand under "" and, at the end of a word, under " ".
@@ -228,8 +228,16 @@ class TokenAutomaton:
                 states = states[on] if start else None
         return arcs, starts
 
-    def _result(self, path: list[int]) -> tuple[bytes, str]:
-        return array("I", map(self.ids.__getitem__, path)).tobytes(), " ".join(map(self.labels.__getitem__, path))
+    @staticmethod
+    def _paths(arcs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arcs on each word's path, one word after the other, and where each word's arcs end."""
+        rows, at, found = np.arange(len(lengths)), lengths, []
+        while len(rows):
+            found.append((rows, arcs[rows, at]))
+            at = starts[rows, at]
+            rows, at = rows[at > 0], at[at > 0]
+        words, numbers = (np.concatenate(parts) for parts in zip(*reversed(found), strict=True))
+        return numbers[np.argsort(words, kind="stable")], np.cumsum(np.bincount(words))
 
     def spell(self, words: Iterable[str]) -> dict[str, tuple[bytes, str]]:
         """Token ids and labels of each word. Short words are encoded together."""
@@ -239,18 +247,17 @@ class TokenAutomaton:
             if len(data) <= SHORT:
                 short.append((len(data), data, word))
             else:
-                found[word] = self._result(self.encode(word))
+                path = self.encode(word)
+                found[word] = self.id_of[path].tobytes(), " ".join([self.labels[n] for n in path])
         if short:
             lengths = np.array([n for n, _, _ in short])
             width = int(lengths.max())
             letters = np.frombuffer(b"".join([data.ljust(width, b"\0") for _, data, _ in short]), np.uint8).reshape(-1, width)
-            arcs, starts = self._follow(letters, lengths)
-            for (n, _, word), own, start in zip(short, arcs.tolist(), starts.tolist(), strict=True):
-                path = []
-                while n:
-                    path.append(own[n])
-                    n = start[n]
-                found[word] = self._result(path[::-1])
+            numbers, ends = self._paths(*self._follow(letters, lengths), lengths)
+            ids, labels, begin = self.id_of[numbers].tobytes(), [self.labels[n] for n in numbers.tolist()], 0
+            for (_, _, word), end in zip(short, ends.tolist(), strict=True):
+                found[word] = ids[4 * begin : 4 * end], " ".join(labels[begin:end])
+                begin = end
         return found
 
 
@@ -302,16 +309,17 @@ class TextEncoder:
             del known[text]
         return found
 
-    def encode_all(self, texts: Iterable[str]) -> Iterator[tuple[bytes, str]]:
-        """Token ids and decoded text of each text."""
+    def encode_all(self, texts: Iterable[str]) -> Iterator[list[tuple[bytes, str]]]:
+        """Token ids and decoded text of each text, for some texts at a time."""
         waiting, size = [], 0
         for text in texts:
             waiting.append([w for w in SPACES.split(text) if w] if any(s in text for s in SEPARATORS) else text.split())
             size += len(text)
             if size >= AT_A_TIME:
-                yield from self._encode(waiting)
+                yield self._encode(waiting)
                 waiting, size = [], 0
-        yield from self._encode(waiting)
+        if waiting:
+            yield self._encode(waiting)
 
 
 #: What ``encode_documents`` can return of each text, from its token ids and its decoded text.
@@ -336,18 +344,20 @@ def encode_documents(
     vocabulary = read_tokenizer(tokenizer)
     compiled = docs.sparkSession.sparkContext.broadcast((vocabulary, TokenAutomaton(parse_vocabulary(vocabulary))))
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each task has its own encoder, so that idle Python workers remember no words.
         encoder, makers = TextEncoder(*compiled.value), [OUTPUTS[name][1] for name in outputs]
         for batch in batches:
-            rows = []
-            for found in encoder.encode_all(text or "" for text in batch):
-                rows.append((len(found[0]) // 4, *(make(*found) for make in makers)))
-            yield pd.DataFrame(rows, columns=["n_tokens", *outputs])
-
-    kinds = ", ".join(["n_tokens long", *(f"{name} {OUTPUTS[name][0]}" for name in outputs)])
-    encoded = F.pandas_udf(encode, kinds)(docs[text_col]).alias("encoded")
-    return docs.select(docs[id_col].alias("doc_id"), encoded).select("doc_id", "encoded.*")
+            at = 0
+            for found in encoder.encode_all(text.as_py() or "" for text in batch["text"]):
+                rows = [(len(ids) // 4, *(make(ids, decoded) for make in makers)) for ids, decoded in found]
+                columns = [pa.array(column) for column in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(rows)), *columns], ["doc_id", "n_tokens", *outputs])
+                at += len(rows)
+
+    read = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
+    kinds = [f"doc_id {read.schema['doc_id'].dataType.simpleString()}", "n_tokens long", *(f"{name} {OUTPUTS[name][0]}" for name in outputs)]
+    return read.mapInArrow(encode, ", ".join(kinds))
 
 
 def encode_document_table(spark: SparkSession, source: str) -> DataFrame:

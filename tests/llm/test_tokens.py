@@ -83,7 +83,7 @@ def test_word_tokens_of_any_text():
     @given(st.lists(ODD_PIECES | st.characters(exclude_categories=["Cs"]), max_size=12).map("".join))
     def check(text):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert list(automaton.encode_all([text])) == [(packed(ids), tokenizer.decode(ids, skip_special_tokens=False))]
+        assert list(automaton.encode_all([text])) == [[(packed(ids), tokenizer.decode(ids, skip_special_tokens=False))]]
         assert encoder.encode([text], 1)[0].tolist() == [*ids, 1]
 
     check()
