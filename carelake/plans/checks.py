@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import col_ci, snake_case_mapping
@@ -68,22 +69,23 @@ def source_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return run_column_tests(tables, SOURCE_TESTS).select("table_name", "column_name", "test", "failures", "passed")
 
 
-def failed_tests(results: DataFrame) -> list[str]:
-    """``table.column.test=failures`` for each failed test (at most one row per test reaches the driver)."""
-    return [f"{r.table_name}.{r.column_name}.{r.test}={r.failures}" for r in results.where(~F.col("passed")).collect()]
+def failed_tests(results: Iterable[Row]) -> list[str]:
+    """``table.column.test=failures`` for each failed test."""
+    return [f"{r.table_name}.{r.column_name}.{r.test}={r.failures}" for r in results if not r.passed]
 
 
-def report_source_tests(results: DataFrame) -> list[str]:
-    """Log an error naming every failed test; returns them."""
-    failed = failed_tests(results)
-    if failed:
+def run_source_tests(tables: dict[str, DataFrame]) -> DataFrame:
+    """:func:`source_checks`, evaluated once: at most one row per test reaches the driver. Failed tests are logged as an error."""
+    results = source_checks(tables)
+    rows = results.collect()
+    if failed := failed_tests(rows):
         LOG.error("source tests failed: %s", ", ".join(failed))
-    return failed
+    return results.sparkSession.createDataFrame(rows, results.schema)
 
 
 def assert_source_tests(results: DataFrame) -> None:
     """Fail the run when any column test failed."""
-    failed = failed_tests(results)
+    failed = failed_tests(results.collect())
     if failed:
         raise SourceTestFailure("source tests failed: " + ", ".join(failed))
 
@@ -173,10 +175,7 @@ def check_fail_rule_violations(spark: SparkSession, source_dir: str) -> DataFram
 
 def check_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Results of the column tests on the raw tables; an error naming every failed test is logged."""
-    results = source_checks(_tables(spark, source_dir, {t.table for t in SOURCE_TESTS}))
-    results = spark.createDataFrame(results.collect(), results.schema)  # a row per test; the tests run once
-    report_source_tests(results)
-    return results
+    return run_source_tests(_tables(spark, source_dir, {t.table for t in SOURCE_TESTS}))
 
 
 def check_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:

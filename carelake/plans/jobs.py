@@ -25,7 +25,7 @@ from carelake.operators.enrich import (
 )
 from carelake.operators.quality import validation_report
 from carelake.plans.bronze import BRONZE
-from carelake.plans.checks import SOURCE_TESTS, report_source_tests, source_checks
+from carelake.plans.checks import SOURCE_TESTS, run_source_tests
 from carelake.plans.gold import GOLD_TABLES, clinical_view, financial_view, kpi_summary, patient_summary
 from carelake.plans.governance import (
     PASSTHROUGH,
@@ -166,8 +166,7 @@ def sql_models_run(lake: Lakehouse, raw: dict[str, DataFrame], model: TextModel,
     for name in MODEL_TABLES:
         build_model_table(lake, raw[name], name, model)
         parts.append(_count_rows(lake.read("gold", name), name=name, kind="table"))
-    results = source_checks({t.table: raw[t.table] for t in SOURCE_TESTS})
-    report_source_tests(results)
+    results = run_source_tests({t.table: raw[t.table] for t in SOURCE_TESTS})
     tests = results.select(
         F.concat_ws(".", "table_name", "column_name", "test").alias("name"),
         F.lit("test").alias("kind"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import analytics, checks, eda, gold, silver
+from carelake.plans import analytics, care, checks, eda, gold, silver
 from carelake.sources.raw import read_raw
 
 BATCH_QUERIES = [
@@ -14,7 +14,10 @@ BATCH_QUERIES = [
     ("age_conditions", eda.eda_age_conditions),
     ("top_medications", eda.eda_top_medications),
     ("rule_metrics", checks.check_bronze_rule_metrics),
-    ("source_checks", checks.check_source_tables),
+    ("source_checks", lambda s, d: checks.source_checks({t.table: read_raw(s, d, t.table) for t in checks.SOURCE_TESTS})),
+    ("peak_medications", care.report_peak_medications),
+    ("payer_history", care.report_payer_history),
+    ("condition_pairs", care.report_condition_pairs),
     ("duplicate_keys", checks.check_duplicate_keys),
     ("top_by_gender", analytics.report_top_conditions_by_gender),
     ("onset_age", analytics.report_condition_age_at_onset),
@@ -54,5 +57,5 @@ def test_latest_rows_use_one_aggregate_shuffle_not_a_window(spark, sf001):
 
 
 def test_source_checks_scan_each_table_once(spark, sf001):
-    plan = _plan(checks.check_source_tables(spark, sf001))
+    plan = _plan(checks.source_checks({t.table: read_raw(spark, sf001, t.table) for t in checks.SOURCE_TESTS}))
     assert plan.count("FileScan parquet") == 7
