@@ -1,4 +1,4 @@
-"""Reports on how patients' care runs together and over time: medications taken at once, payers, joint conditions.
+"""Reports on how patients' care runs together and over time: medications, payers, joint conditions, survival.
 
 A monitored patient can hold a large share of all rows. So orders over time are worked out in pieces
 (:mod:`carelake.operators.sequences`), and a patient's pairs of conditions in blocks.
@@ -6,14 +6,19 @@ A monitored patient can hold a large share of all rows. So orders over time are
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import col_ci
+from carelake.functions.scalar import utc_date
 from carelake.operators.sequences import time_piece, with_earlier_max, with_earlier_sum
 from carelake.plans.silver import silver_encounters
 from carelake.sources.raw import read_raw
 
+#: The last day of the records. What is still going on then counts up to this day.
+END_OF_STUDY = date(2025, 6, 30)
 #: Conditions of one patient that are paired with each other in one row.
 CODES_PER_BLOCK = 64
 
@@ -86,6 +91,48 @@ def condition_pairs(conditions: DataFrame) -> DataFrame:
     return both.select("code_a", "code_b", "patients_a", "patients_b", "patients_both", lift.alias("lift"))
 
 
+def medication_adherence(medications: DataFrame, end: date = END_OF_STUDY) -> DataFrame:
+    """Per patient and medication, the share of days between first and last supply that prescriptions cover.
+
+    A prescription covers the UTC days from START up to, but not including, STOP, and none from ``end`` on. Days that
+    several prescriptions cover count once. ``longest_gap`` is the longest run of days without supply in between.
+    """
+    start, stop, last = F.unix_date(utc_date(col_ci(medications, "START"))), F.unix_date(utc_date(col_ci(medications, "STOP"))), F.unix_date(F.lit(end))
+    days = medications.select(
+        col_ci(medications, "PATIENT").alias("patient_id"), col_ci(medications, "CODE").alias("code"), start.alias("start"), F.least(F.coalesce(stop, last), last).alias("stop")
+    )
+    days = days.where("patient_id IS NOT NULL AND code IS NOT NULL AND stop > start").groupBy("patient_id", "code", "start").agg(F.max("stop").alias("stop"))
+    days = with_earlier_max(days, ["patient_id", "code"], F.floor(F.col("start") / 30), ["start"], "stop", "covered")
+    added = F.greatest(F.col("stop") - F.greatest("start", "covered"), F.lit(0))
+    found = days.groupBy("patient_id", "code").agg(
+        F.date_from_unix_date(F.min("start")).alias("first_day"),
+        F.date_from_unix_date(F.max("stop") - 1).alias("last_day"),
+        F.sum(added).cast("int").alias("covered_days"),
+        F.max(F.greatest(F.col("start") - F.col("covered"), F.lit(0))).alias("longest_gap"),
+    )
+    return found.withColumn("adherence", F.col("covered_days") / (F.datediff("last_day", "first_day") + 1))
+
+
+def survival_after_diagnosis(conditions: DataFrame, patients: DataFrame, end: date = END_OF_STUDY) -> DataFrame:
+    """Per condition, the share of patients alive so many days after their first diagnosis (Kaplan-Meier estimate).
+
+    Patients are followed to their death or to ``end``. Until then the living count as at risk, so they do not distort the
+    share. Patients that ``patients`` lacks, deaths before the diagnosis and later diagnoses are left out. There is
+    one row per condition and number of ``days`` after which somebody died.
+    """
+    first = conditions.groupBy(col_ci(conditions, "CODE").alias("code"), col_ci(conditions, "PATIENT").alias("patient")).agg(F.min(col_ci(conditions, "START")).alias("diagnosis"))
+    lives = patients.groupBy(col_ci(patients, "Id").alias("patient")).agg(F.min(col_ci(patients, "DEATHDATE")).alias("death"))
+    followed = first.join(lives, "patient").where((F.col("diagnosis") <= F.lit(end)) & (F.col("death").isNull() | (F.col("death") >= F.col("diagnosis"))))
+    died = F.coalesce(F.col("death") <= F.lit(end), F.lit(False))
+    days = F.datediff(F.when(died, F.col("death")).otherwise(F.lit(end)), "diagnosis").alias("days")
+    # From here on a condition has at most one row for each day of the study.
+    ends = followed.groupBy("code", days).agg(F.count("*").alias("patients"), F.count_if(died).alias("deaths"))
+    by_code = Window.partitionBy("code")
+    ends = ends.withColumn("at_risk", F.sum("patients").over(by_code.orderBy(F.desc("days")))).where("deaths > 0")
+    survival = F.product(1 - F.col("deaths") / F.col("at_risk")).over(by_code.orderBy("days"))
+    return ends.select("code", "days", "at_risk", "deaths", survival.alias("survival"))
+
+
 def report_peak_medications(spark: SparkSession, source_dir: str) -> DataFrame:
     return peak_concurrent_medications(read_raw(spark, source_dir, "medications"))
 
@@ -98,6 +145,14 @@ def report_condition_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return condition_pairs(read_raw(spark, source_dir, "conditions"))
 
 
+def report_medication_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return medication_adherence(read_raw(spark, source_dir, "medications"))
+
+
+def report_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return survival_after_diagnosis(read_raw(spark, source_dir, "conditions"), read_raw(spark, source_dir, "patients"))
+
+
 # -- expected-result SQL (DuckDB dialect) -----------------------------------------------------
 
 PEAK_MEDICATIONS_SQL = """
@@ -140,3 +195,36 @@ SELECT code_a, code_b, a.n AS patients_a, b.n AS patients_b, both_codes AS patie
        both_codes * (SELECT COUNT(DISTINCT PATIENT) FROM conditions) / (a.n * b.n) AS lift
 FROM pairs JOIN sizes AS a ON a.CODE = code_a JOIN sizes AS b ON b.CODE = code_b
 """
+
+# Every covered day as a row of its own.
+MEDICATION_ADHERENCE_SQL = f"""
+WITH spans AS (
+  SELECT PATIENT, CODE, CAST(timezone('UTC', START) AS DATE) AS a,
+         LEAST(COALESCE(CAST(timezone('UTC', STOP) AS DATE), DATE '{END_OF_STUDY}'), DATE '{END_OF_STUDY}') AS b
+  FROM medications WHERE PATIENT IS NOT NULL AND CODE IS NOT NULL AND START IS NOT NULL
+), days AS (
+  SELECT DISTINCT PATIENT, CODE, a + CAST(UNNEST(range(0, b - a)) AS INT) AS day FROM spans WHERE b > a
+), gaps AS (
+  SELECT *, day - LAG(day) OVER (PARTITION BY PATIENT, CODE ORDER BY day) - 1 AS gap FROM days
+)
+SELECT PATIENT AS patient_id, CODE AS code, MIN(day) AS first_day, MAX(day) AS last_day, CAST(COUNT(*) AS INT) AS covered_days,
+       CAST(COALESCE(MAX(gap), 0) AS INT) AS longest_gap, COUNT(*) / (MAX(day) - MIN(day) + 1) AS adherence
+FROM gaps GROUP BY PATIENT, CODE
+"""
+
+SURVIVAL_SQL = f"""
+WITH followed AS (
+  SELECT c.CODE AS code, d - c.first AS day_of_death, COALESCE(d, DATE '{END_OF_STUDY}') - c.first AS days
+  FROM (SELECT CODE, PATIENT, MIN(START) AS first FROM conditions GROUP BY ALL) AS c
+  JOIN (SELECT Id, MIN(DEATHDATE) AS death, CASE WHEN MIN(DEATHDATE) <= DATE '{END_OF_STUDY}' THEN MIN(DEATHDATE) END AS d FROM patients GROUP BY Id) AS p
+    ON p.Id = c.PATIENT
+  WHERE c.first <= DATE '{END_OF_STUDY}' AND (death IS NULL OR death >= c.first)
+), steps AS (
+  SELECT code, day_of_death AS days, COUNT(*) AS deaths,
+         (SELECT COUNT(*) FROM followed AS f WHERE f.code = followed.code AND f.days >= followed.day_of_death) AS at_risk
+  FROM followed WHERE day_of_death IS NOT NULL GROUP BY ALL
+)
+SELECT code, CAST(days AS INT) AS days, at_risk, deaths,
+       (SELECT PRODUCT(1 - s.deaths / s.at_risk) FROM steps AS s WHERE s.code = steps.code AND s.days <= steps.days) AS survival
+FROM steps
+"""

@@ -40,6 +40,8 @@ CASES = [
     ("peak_medications", care.report_peak_medications, care.PEAK_MEDICATIONS_SQL, False, ()),
     ("payer_history", care.report_payer_history, care.PAYER_HISTORY_SQL, False, ()),
     ("condition_pairs", care.report_condition_pairs, care.CONDITION_PAIRS_SQL, False, ()),
+    ("adherence", care.report_medication_adherence, care.MEDICATION_ADHERENCE_SQL, False, ()),
+    ("survival", care.report_survival, care.SURVIVAL_SQL, False, ()),
     ("source_checks", checks.check_source_tables, checks.SOURCE_CHECKS_SQL, False, ()),
     ("fail_rules", checks.check_fail_rule_violations, checks.FAIL_RULE_VIOLATIONS_SQL, False, ()),
     ("rule_metrics", checks.check_bronze_rule_metrics, checks.BRONZE_RULE_METRICS_SQL, False, ()),
