@@ -203,7 +203,7 @@ FROM patients p WHERE p.Id IS NOT NULL AND p.GENDER IN ('M', 'F', 'O', 'U')
 """
 
 CLINICAL_VIEW_SQL = f"""
-SELECT visit.*,
+SELECT patient_id, visit.* EXCLUDE (patient_id),
        (SELECT DESCRIPTION FROM conditions AS c WHERE c.PATIENT = visit.patient_id
         ORDER BY c.START DESC NULLS LAST, DESCRIPTION NULLS LAST LIMIT 1) AS latest_condition,
        (SELECT SOP_DESCRIPTION FROM imaging_studies AS i WHERE i.PATIENT = visit.patient_id
