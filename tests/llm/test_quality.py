@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.llm import quality
 from carelake.llm.quality import keep_good, score_documents, train_quality_model
 from tests.llm.rows import no_documents, odd_documents, read_pandas
 
@@ -46,3 +47,16 @@ def test_copies_of_a_labelled_text_count_once(spark, sf001, sample):
     copies = spark.range(10**9, 10**9 + labels.count() // 2).withColumnRenamed("id", "doc_id").crossJoin(poor)
     more = docs.unionByName(copies.drop("quality")), labels.unionByName(copies.drop("text"))
     assert train_quality_model(*more, sample) == train_quality_model(docs, labels, sample)
+
+
+def test_the_sample_is_bounded_by_size(spark, monkeypatch):
+    """Texts of over a hundredth of the bound are not learned from; the rest is thinned."""
+    rows = [(i, f"{'good' if i % 2 else 'poor'} text {i} " * 5) for i in range(400)] + [(1000, "long " * 1000), (1001, "very long " * 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, quality int")
+    assert train_quality_model(docs.where("doc_id >= 1000"), labels, sample_bytes=100_000).good == b""
+    seen, build = [], quality._dictionary
+    monkeypatch.setattr(quality, "_dictionary", lambda texts: seen.append(len(texts)) or build(texts))
+    for size in (10**9, 12_000):
+        train_quality_model(docs, labels, sample_bytes=size)
+    assert sum(seen[:2]) > 250 and 0 < sum(seen[2:]) < 130

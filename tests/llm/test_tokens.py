@@ -146,3 +146,16 @@ def test_long_ranges_are_cut_into_segments(spark, scratch_dir, monkeypatch):
     assert lengths.tolist() == [len(x) + 1 for x in ids_of(WORD_BPE, texts)]
     assert ids.tolist() == [i for x in ids_of(WORD_BPE, texts) for i in [*x, 7]]
     assert token_files.SEGMENT_IDS > 1 << 16
+
+
+def test_long_words_do_not_stay_in_memory(monkeypatch):
+    """Text without blanks is encoded right, and what is remembered of it is dropped before the next texts."""
+    monkeypatch.setattr(token_files, "REMEMBERED_CHARS", 1000)
+    vocabulary = read_tokenizer(tokenizer_path(WORD_BPE))
+    encoder, automaton = WordEncoder(vocabulary), TextEncoder(vocabulary)
+    for k in range(5):
+        text = f"{k}東京は日本の首都です" * 100
+        (ids,) = ids_of(WORD_BPE, [text])
+        assert encoder.encode([text], 1)[0].tolist() == [*ids, 1] and len(encoder) == 1
+        assert [ids for part in automaton.encode_all([text]) for ids, _ in part] == [packed(ids)]
+        assert text not in automaton.known
