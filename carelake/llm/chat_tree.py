@@ -141,19 +141,23 @@ def build_chat_tree(turns: DataFrame, tokenizer: str) -> ChatTree:
 def _lay_out(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """Give every node its place in the depth-first order and its position below the root."""
     # A conversation's path, written as its nodes' names, sorts in depth-first order; a node stands with the first
-    # path that holds it. Names are shortened, as they only order siblings.
+    # path that holds it. Names are shortened, as they only order siblings. Paths are sorted once and then replaced by
+    # their rank, so that a long conversation's turns do not each carry its path.
+    names = F.array_sort(F.collect_list(F.struct("depth", F.substring("node", 1, 12).alias("name"))))
+    paths = members.groupBy("chat").agg(names.alias("path"))
+    paths = paths.select("chat", F.array_join("path.name", "").alias("path"), F.col("path")[0]["name"].alias("tree"))
+    paths = paths.repartitionByRange("path").sortWithinPartitions("path")
+    ranks = paths.select("chat", "tree", F.monotonically_increasing_id().alias("rank")).checkpoint()
     sizes = members.join(nodes.select("node", "size"), "node")
     above = Window.partitionBy("chat").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
     placed = sizes.withColumn("position", F.coalesce(F.sum("size").over(above), F.lit(0)))
-    paths = placed.groupBy("chat").agg(F.array_sort(F.collect_list(F.struct("depth", F.substring("node", 1, 12).alias("name")))).alias("path"))
-    paths = paths.select("chat", F.array_join("path.name", "").alias("path"), F.col("path")[0]["name"].alias("tree"))
-    first = placed.join(paths, "chat").groupBy("node").agg(F.min("path").alias("path"), F.first("position").alias("position"), F.first("tree").alias("tree"))
+    first = placed.join(ranks, "chat").groupBy("node").agg(F.min("rank").alias("rank"), F.first("position").alias("position"), F.first("tree").alias("tree"))
     keys = nodes.select("node", "depth", "size").join(first, "node")
     # Running sum over all nodes: ranges of the order are summed apart, and their totals (one row each) in one task.
-    ranged = keys.repartitionByRange("path", "depth").withColumn("piece", F.spark_partition_id()).checkpoint()
+    ranged = keys.repartitionByRange("rank", "depth").withColumn("piece", F.spark_partition_id()).checkpoint()
     before = F.sum("total").over(Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1))
     pieces = ranged.groupBy("piece").agg(F.sum("size").alias("total")).select("piece", F.coalesce(before, F.lit(0)).alias("before"))
-    inside = F.sum("size").over(Window.partitionBy("piece").orderBy("path", "depth").rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.sum("size").over(Window.partitionBy("piece").orderBy("rank", "depth").rowsBetween(Window.unboundedPreceding, -1))
     starts = ranged.withColumn("inside", F.coalesce(inside, F.lit(0))).join(pieces, "piece")
     starts = starts.select("node", "tree", "position", (F.col("before") + F.col("inside")).alias("start"))
     return nodes.join(starts, "node").withColumn("learned", F.col("role") == "assistant")

@@ -94,6 +94,17 @@ def test_odd_rows(spark):
     assert read_conversations(build_chat_tree(spark.createDataFrame([], kinds), path), path).count() == 0
 
 
+def test_a_conversation_of_very_many_turns(spark):
+    """Made-up turns: a long conversation, and one that leaves it halfway."""
+    path, many = tokenizer_path("byte_bpe_50k.tiktoken"), 1500
+    rows = [(1, k, "user", f"turn {k}") for k in range(many)] + [(2, k, "user", f"turn {k}" if k < 700 else f"other {k}") for k in range(900)]
+    nodes = build_chat_tree(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), path).nodes.orderBy("start").collect()
+    assert len(nodes) == many + 200
+    # Depth first: each branch is written in one go after the shared turns.
+    depths = [n.depth for n in nodes]
+    assert depths in ([*range(1, many + 1), *range(701, 901)], [*range(1, 901), *range(701, many + 1)])
+
+
 def test_long_texts_have_the_ids_of_the_whole(monkeypatch):
     encode = chat_tree._tokenizer(read_tokenizer(tokenizer_path("byte_bpe_50k.tiktoken"))).encode_ordinary
     text = "Some words,  two blanks \n\n and a lot of numbers 12 345  then 東京 é 'll stop. " * 9
