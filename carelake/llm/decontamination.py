@@ -4,8 +4,11 @@ A short item is a tiny part of a long document, so their MinHash values hardly e
 partitioned by size, and for each size class a document is searched in overlapping windows of about that size: any
 passage as long as an item lies whole in one of them. The least value of a window under some hash function equals
 the item's with a probability of at least their similarity, about a fifth or more; with ``HASHES`` functions a
-contained item is missed less than once in a thousand times. Each agreement makes a candidate, and a candidate is confirmed if
-the document holds enough of the item's shingles.
+contained item is missed less than once in a thousand times. A document and an item that agree are confirmed if the
+document holds enough of the item's shingles.
+
+Many items may begin with one phrase that many documents hold too. So the two are not paired by just any agreement: a
+document that holds enough of an item must hold one of its rarest shingles, and only these bring them together.
 """
 
 from __future__ import annotations
@@ -88,6 +91,16 @@ def _search(words: int, classes: list[int], sent):
     return F.pandas_udf(search, "keys array<long>, shingles array<long>")
 
 
+def _rarest(item_shingles: DataFrame, containment: float) -> DataFrame:
+    """``item``, ``shingle``: the item's shingles that fewest items hold, so many that a document which holds the given
+    share of the item holds one of them."""
+    held = item_shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
+    ordered = item_shingles.join(held, "shingle").groupBy("item").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("s"))
+    # A hair is taken off, so that rounding never makes the needed number too large.
+    needed = F.greatest(F.ceil(F.size("s") * F.lit(containment) - 1e-6).cast("int"), F.lit(1))
+    return ordered.select("item", F.explode(F.slice("s.shingle", F.lit(1), F.size("s") - needed + 1)).alias("shingle"))
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, words: int = 5, containment: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -117,11 +130,13 @@ def find_benchmark_items(
     hits = searched.where("found.keys IS NOT NULL").select("doc_id", "text_hash", F.monotonically_increasing_id().alias("row"), "found.*")
     with small_batches(spark):
         hits = hits.checkpoint()
-    candidates = hits.select("row", F.explode("keys").alias("key")).join(item_keys, "key").select("row", "item").distinct()
-    shared = hits.select("row", F.explode("shingles").alias("shingle")).join(item_shingles, "shingle").groupBy("row", "item").agg(F.count("*").alias("shared"))
-    sizes = items.select("item", "item_id", F.size("shingles").alias("item_shingles"))
-    confirmed = shared.join(candidates, ["row", "item"]).join(sizes, "item").withColumn("containment", F.col("shared") / F.col("item_shingles"))
-    return confirmed.where(F.col("containment") >= containment).join(hits.select("row", "doc_id", "text_hash"), "row").select(*result)
+    pairs = hits.select("row", F.explode("shingles").alias("shingle")).join(_rarest(item_shingles, containment), "shingle").select("row", "item").distinct()
+    wanted = items.select("item", "item_id", F.col("keys").alias("item_keys"), F.col("shingles").alias("item_set"))
+    agreed = pairs.join(wanted, "item").join(hits, "row").where(F.arrays_overlap("keys", "item_keys"))
+    shared = F.size(F.array_intersect("shingles", "item_set")).cast("long")
+    confirmed = agreed.select("doc_id", "text_hash", "item_id", shared.alias("shared"), F.size("item_set").alias("item_shingles"))
+    confirmed = confirmed.withColumn("containment", F.col("shared") / F.col("item_shingles"))
+    return confirmed.where(F.col("containment") >= containment).select(*result)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

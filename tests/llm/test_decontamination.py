@@ -50,6 +50,18 @@ def test_neighbouring_texts_that_hold_the_same_item(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k // 3) for k in range(len(texts)) if k % 3]
 
 
+def test_items_and_documents_that_share_an_opening_phrase(spark):
+    """Made-up items: all begin alike, some are hardly more than that. Documents hold the phrase and one item's rest."""
+    phrase = " ".join(f"phrase{k}" for k in range(20))
+    items = [f"{phrase} " + " ".join(f"rest{n}x{k}" for k in range(3 if n % 10 == 0 else 25)) for n in range(60)]
+    texts = [f"before all {items[n]} and after" if n % 2 else f"{phrase} own{n} and nothing else" for n in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    sets = [shingles(item) for item in items]
+    expected = {(n, k): len(own & s) for n, own in enumerate(map(shingles, texts)) for k, s in enumerate(sets) if len(own & s) >= 0.8 * len(s)}
+    assert {(r.doc_id, r.item_id): r.shared for r in found} == expected and len(expected) > 300
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     items = spark.createDataFrame([(1, "one two"), (None, "w5 w6 w7 w8 w9 w10 w11"), (3, None), (4, "")], "item_id long, text string")
