@@ -19,14 +19,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LANES = 256
-#: Longer paragraphs are hashed in parts of this many characters, so that one edit does not change all of them.
-LONGEST = 64
+#: Characters that decide together whether a paragraph is cut after them, and the odd factors that hash them.
+WINDOW = np.array([2654435761, 2246822519, 3266489917, 668265263, 374761393, 2869860233, 3624381081, 2146121005], np.uint32)
+#: Of so many places one is a cut, on average.
+SPACING = 64
 
 
 def paragraphs(text: str | None) -> list[str]:
-    """Lines with their line ends, long ones in parts. Their concatenation is the text."""
-    lines = (text or "").splitlines(keepends=True)
-    return [line[at : at + LONGEST] for line in lines for at in range(0, len(line), LONGEST)]
+    """Lines with their line ends, cut further where the characters just before decide so. Joined they are the text.
+
+    An edit inside a very long line therefore changes only the part around it, wherever the rest moves to.
+    """
+    if not text:
+        return []
+    ends = np.cumsum([len(line) for line in text.splitlines(keepends=True)])
+    letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    places = max(0, len(letters) - len(WINDOW) + 1)
+    sums = np.zeros(places, np.uint32)
+    for k, factor in enumerate(WINDOW):
+        sums += letters[k : k + places] * factor
+    sums ^= sums >> np.uint32(15)
+    firsts = np.flatnonzero((sums * WINDOW[0]) >> np.uint32(8) < (1 << 24) // SPACING)
+    # No cut depends on the line before.
+    cuts = firsts[np.searchsorted(ends, firsts, "right") == np.searchsorted(ends, firsts + len(WINDOW) - 1, "right")] + len(WINDOW)
+    borders = np.union1d(ends, cuts).tolist()
+    return [text[start:end] for start, end in zip([0, *borders], borders, strict=False)]
 
 
 def vector(parts: list[str]) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from carelake.llm.fingerprints import delete, fingerprint_documents, fingerprint_text, insert, likeness, likeness_of
+from carelake.llm.fingerprints import delete, fingerprint_documents, fingerprint_text, insert, likeness, likeness_of, paragraphs
 from tests.llm.rows import no_documents, odd_documents
 
 
@@ -25,6 +25,13 @@ def test_very_many_equal_lines():
     assert likeness_of(fingerprint_text("\n" * 32_760), fingerprint_text("\n" * 32_780)) > 0.99
 
 
+def test_an_edit_inside_a_very_long_line_changes_little():
+    line = " ".join(f"word{k * k % 977}" for k in range(4000))
+    edited = f"{line[:99]}x{line[99:]}"
+    assert "".join(paragraphs(edited)) == edited and len(paragraphs(line)) > 200
+    assert likeness_of(fingerprint_text(line), fingerprint_text(edited)) > 0.95
+
+
 def test_likeness_follows_the_shared_part(spark):
     lines = [f"line {k} of a made-up text\n" for k in range(300)]
     rows = [("".join(lines), "".join(lines[cut:] + [f"other {k} line\n" for k in range(cut)]), 1 - cut / 300) for cut in (0, 30, 100, 300)]
