@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import analytics, care, checks, eda, gold, quarantine, silver
+from carelake.plans import analytics, care, checks, eda, gold, quarantine, research, silver
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -42,6 +42,9 @@ CASES = [
     ("condition_pairs", care.report_condition_pairs, care.CONDITION_PAIRS_SQL, False, ()),
     ("adherence", care.report_medication_adherence, care.MEDICATION_ADHERENCE_SQL, False, ()),
     ("survival", care.report_survival, care.SURVIVAL_SQL, False, ()),
+    ("timeline", research.report_patient_timeline, research.PATIENT_TIMELINE_SQL, False, ()),
+    ("pathways", research.report_treatment_pathways, research.TREATMENT_PATHWAYS_SQL, False, ()),
+    ("anonymous_release", research.release_raw_patients, research.ANONYMOUS_RELEASE_SQL, False, ()),
     ("source_checks", checks.check_source_tables, checks.SOURCE_CHECKS_SQL, False, ()),
     ("fail_rules", checks.check_fail_rule_violations, checks.FAIL_RULE_VIOLATIONS_SQL, False, ()),
     ("rule_metrics", checks.check_bronze_rule_metrics, checks.BRONZE_RULE_METRICS_SQL, False, ()),
