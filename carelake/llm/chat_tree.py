@@ -142,11 +142,11 @@ def _lay_out(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """Give every node its place in the depth-first order and its position below the root."""
     # A conversation's path, written as its nodes' names, sorts in depth-first order; a node stands with the first
     # path that holds it. Names are shortened, as they only order siblings. Paths are sorted once and then replaced by
-    # their rank, so that a long conversation's turns do not each carry its path.
+    # their rank, so that a long conversation's turns do not each carry its path. Equal paths may lie in several tasks.
     names = F.array_sort(F.collect_list(F.struct("depth", F.substring("node", 1, 12).alias("name"))))
     paths = members.groupBy("chat").agg(names.alias("path"))
     paths = paths.select("chat", F.array_join("path.name", "").alias("path"), F.col("path")[0]["name"].alias("tree"))
-    paths = paths.repartitionByRange("path").sortWithinPartitions("path")
+    paths = paths.repartitionByRange("path", "chat").sortWithinPartitions("path", "chat")
     ranks = paths.select("chat", "tree", F.monotonically_increasing_id().alias("rank")).checkpoint()
     sizes = members.join(nodes.select("node", "size"), "node")
     above = Window.partitionBy("chat").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
