@@ -29,6 +29,8 @@ from carelake.session import shared_dir
 IN_WORD = np.array([b not in b" \t\n\r\x0b\x0c" for b in range(256)])
 #: Share of links at the very threshold that no table may find.
 MISSED = 1e-4
+#: Whole texts that a Python worker gets at a time.
+TEXTS = 250
 #: Tasks that the classes met by one frequent class are dealt over.
 SALTS = 16
 #: Classes in one block of a pivot's group.
@@ -148,7 +150,7 @@ def _link_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int)
     wanted = pairs.select("class").union(pairs.select("pivot"))
     sent = docs.sparkSession.sparkContext.broadcast(Bits(wanted, "class"))
     sets = docs.select(_chosen_sets(words, sent)(text_or_empty(docs["text"])).alias("s")).select("s.*")
-    with small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession, TEXTS):
         sets = sets.where("shingles IS NOT NULL").dropDuplicates(["class"]).checkpoint()
 
     pivots = sets.select(F.col("class").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
@@ -181,7 +183,7 @@ def _group(docs: DataFrame, words: int, percent: int) -> DataFrame:
     pairs = ceil(log(MISSED / 2) / log(1 - (percent / 100) ** 2)) if percent < 100 else 1
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     signed_docs = docs.select(place.alias("own"), _signatures(words, pairs)(text_or_empty(F.col("text"))).alias("s"))
-    with small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession, TEXTS):
         found = signed_docs.select("own", "s.*").checkpoint()
     classes = found.where("n > 0").select("class", "first", "second").dropDuplicates(["class"])
     components = connected_components(_link_classes(docs, classes, words, percent))
