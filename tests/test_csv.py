@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from carelake.functions.columns import snake_case
 from carelake.operators.quality import validation_report
+from carelake.sources import csv
 from carelake.sources.csv import csv_scan, write_csv
 
 
@@ -34,6 +35,16 @@ def test_inferred_types(spark, scratch_dir):
     }
 
 
+def test_late_values_widen_types_and_settled_columns_are_not_tried_again(spark, scratch_dir, monkeypatch):
+    lines = ["text,n,mixed,day,late", *["abc,1,1,2020-01-02,"] * 1500, "5,3000000000,x,2020-01-02T03:04:05Z,7"]
+    tried, misfits = [], csv._misfits
+    monkeypatch.setattr(csv, "_misfits", lambda rows, kinds: tried.append(kinds) or misfits(rows, kinds))
+    types = dict(csv_scan(spark, _write(f"{scratch_dir}/late.csv", "\n".join(lines) + "\n")).dtypes)
+    assert types == {"text": "string", "n": "bigint", "mixed": "string", "day": "timestamp", "late": "int"}
+    numbers = ["int", "bigint", "double"]
+    assert tried[1] == {"n": numbers, "mixed": numbers, "day": ["date", "timestamp"], "late": list(csv.TEXT_FORMS)}
+
+
 def test_an_empty_file_does_not_stop_the_validation(spark, scratch_dir):
     paths = {"empty": _write(f"{scratch_dir}/empty.csv", ""), "good": _write(f"{scratch_dir}/good.csv", "Id\n1\n")}
     rows = validation_report(spark, paths, {"good": ["Id"]}, csv_scan).collect()
