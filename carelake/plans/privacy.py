@@ -54,9 +54,14 @@ def _owner(df: DataFrame, table: str) -> DataFrame:
     return df.select("*", kind, F.coalesce(patient, col_ci(df, reference[0])) if reference else patient).toDF(*df.columns, "_kind", "_owner")
 
 
+def _owned(rows: DataFrame, owners: DataFrame, how: str) -> DataFrame:
+    """``rows`` with (``left_semi``) or without (``left_anti``) those of ``owners``. Tasks hold owners only, never sort the table."""
+    return rows.join(owners.hint("shuffle_hash"), ["_kind", "_owner"], how)
+
+
 def _erased_rows(df: DataFrame, table: str, owners: DataFrame) -> DataFrame:
     """Ids of the rows that go with ``owners``, as owners of the rows that refer to them."""
-    gone = _owner(df, table).join(owners, ["_kind", "_owner"], "left_semi")
+    gone = _owned(_owner(df, table), owners, "left_semi")
     return gone.select(F.lit("row").alias("_kind"), F.col(resolve(df, "Id")).alias("_owner")).dropna().distinct().checkpoint()
 
 
@@ -65,9 +70,9 @@ def _erase_from(lake: Lakehouse, layer: str, name: str, copies: list[str], owner
     for stored in (*copies, name):
         table = lake.read(layer, stored)
         rows, total = _owner(table, name), table.count()
-        removed = rows.join(owners, ["_kind", "_owner"], "left_semi").count()
+        removed = _owned(rows, owners, "left_semi").count()
         if removed:
-            lake.overwrite(rows.join(owners, ["_kind", "_owner"], "left_anti").select(table.columns), layer, stored)
+            lake.overwrite(_owned(rows, owners, "left_anti").select(table.columns), layer, stored)
     return name, removed, total - removed
 
 

@@ -54,6 +54,22 @@ def assert_erased(lake):
         assert stored(lake, name) == KEPT.get(name, {("p2", "e1"), (None, None), (None, "e3")})
 
 
+def test_erasure_sorts_no_table(spark, lake, monkeypatch, capsys):
+    joined, erase = [], Lakehouse.overwrite
+    monkeypatch.setattr(Lakehouse, "overwrite", lambda self, df, *args, **named: joined.append(df) or erase(self, df, *args, **named))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for owners too many to be sent to every task
+    try:
+        erase_patients(lake, spark.createDataFrame([("p1",)], "patient_id string"), "erasure_test")
+        for df in joined:
+            df.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    plans = capsys.readouterr().out
+    assert plans.count("ShuffledHashJoin") == len(HEALTH_TABLES)
+    assert "Sort" not in plans
+
+
 def test_erasure_follows_references(spark, lake):
     gone = spark.createDataFrame([("p1",), ("p1",), (None,), ("p7",)], "patient_id string")
     report = {r.table_name: (r.rows_removed, r.rows_kept) for r in erase_patients(lake, gone, "erasure_test").collect()}
