@@ -72,6 +72,7 @@ class TokenAutomaton:
                 node[""] = number
         del self.number, self.families, self.state_after  # only compiling needs them
         self._write_tables()
+        del self.split_from, self.cut  # every state has its table now
 
     def _number_labels(self, base: list[str], merges: list[tuple[str, str]]) -> None:
         """Number labels so that a label and the later ones that begin with it are consecutive, latest first."""
@@ -164,10 +165,7 @@ class TokenAutomaton:
                     path.append((number, at, arcs, table))
                     at = end
                     if at < n:
-                        state = self.states[number]
-                        table = self.tables.get(state)
-                        if table is None:
-                            table = self._table(state)
+                        table = self.tables[self.states[number]]
                         arcs = self._arcs(text, at)
                     break
             else:
@@ -184,8 +182,13 @@ class TokenAutomaton:
                     children[at].append((self.letters.index(letter), len(nodes)))
                     nodes.append(child)
                     children.append([])
-        #: Nodes with children have a row of their own, and all others share the first one, which is empty.
-        inner = [at for at, found in enumerate(children) if found]
+        #: Most nodes have one child at most, kept with its letter. Those with more have a row of their own, and all others
+        #: share the first one, which is empty.
+        self.lone_letter, self.lone_child = np.full(len(nodes), -1, np.int16), np.zeros(len(nodes), np.int32)
+        for at, found in enumerate(children):
+            if len(found) == 1:
+                self.lone_letter[at], self.lone_child[at] = found[0]
+        inner = [at for at, found in enumerate(children) if len(found) > 1]
         self.row = np.zeros(len(nodes), np.int32)
         self.row[inner] = np.arange(1, len(inner) + 1)
         self.next = np.zeros((len(inner) + 1, 256), np.int32)
@@ -213,7 +216,8 @@ class TokenAutomaton:
             rows = np.flatnonzero((lengths > start) & ((arcs[:, start] >= 0) | (start == 0)))
             states, nodes, at = self.state_of[arcs[rows, start]] if start else None, np.zeros(len(rows), np.int32), start
             while len(rows):
-                nodes = self.next[self.row[nodes], letters[rows, at]]
+                read = letters[rows, at]
+                nodes = np.where(self.lone_letter[nodes] == read, self.lone_child[nodes], self.next[self.row[nodes], read])
                 at += 1
                 left = lengths[rows] - at
                 numbers = self.arcs[(left == 0).astype(np.int8), nodes]
@@ -266,6 +270,13 @@ def _joined(known: dict[str, tuple[bytes, str]], words: list[str]) -> tuple[byte
     return b"".join([ids for ids, _ in found]), " ".join([labels for _, labels in found])
 
 
+def without_merges(vocabulary: str) -> str:
+    """A vocabulary file's rules and special strings. Beside a compiled automaton, an encoder needs no more of it."""
+    spec = json.loads(vocabulary)
+    spec["model"] |= {"vocab": {}, "merges": []}
+    return json.dumps(spec)
+
+
 class TextEncoder:
     """Encodes texts. Equal stretches between white space are encoded once for as long as they are remembered."""
 
@@ -342,7 +353,7 @@ def encode_documents(
     repeated ids are kept; other columns are not read.
     """
     vocabulary = read_tokenizer(tokenizer)
-    compiled = docs.sparkSession.sparkContext.broadcast((vocabulary, TokenAutomaton(parse_vocabulary(vocabulary))))
+    compiled = docs.sparkSession.sparkContext.broadcast((without_merges(vocabulary), TokenAutomaton(parse_vocabulary(vocabulary))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each task has its own encoder, so that idle Python workers remember no words.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import zlib
 
 import numpy as np
@@ -13,10 +14,10 @@ from tokenizers import Tokenizer
 
 from carelake.llm import range_coding, token_files
 from carelake.llm.range_coding import Segment, encode_segment
-from carelake.llm.token_automaton import TextEncoder, encode_documents
+from carelake.llm.token_automaton import TextEncoder, TokenAutomaton, encode_documents, without_merges
 from carelake.llm.token_counts import TokenCounter, count_tokens
 from carelake.llm.token_files import WordEncoder, read_token_files, write_token_files
-from carelake.llm.tokenizer_files import read_tokenizer, tokenizer_path
+from carelake.llm.tokenizer_files import parse_vocabulary, read_tokenizer, tokenizer_path
 from tests.llm.rows import ODD_TEXTS, no_documents, odd_documents, read_pandas
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -92,6 +93,15 @@ def test_word_tokens_of_any_text():
         check.hypothesis.inner_test(text)
 
 
+def test_workers_get_a_small_automaton():
+    """Every Python worker holds its own copy of what is sent, and an executor has several workers."""
+    vocabulary = read_tokenizer(tokenizer_path(WORD_BPE))
+    rules, automaton = without_merges(vocabulary), TokenAutomaton(parse_vocabulary(vocabulary))
+    assert len(pickle.dumps((rules, automaton))) < 30_000_000
+    (ids,) = ids_of(WORD_BPE, ["Some words, don't they?"])
+    assert [found for part in TextEncoder(rules, automaton).encode_all(["Some words, don't they?"]) for found, _ in part] == [packed(ids)]
+
+
 def test_byte_token_counts_of_any_text():
     tokenizer, counter = library(BYTE_BPE), TokenCounter(read_tokenizer(tokenizer_path(BYTE_BPE)))
 
