@@ -186,13 +186,14 @@ def governance_batch_job(
 ) -> DataFrame:
     """Load raw CSV files, validate three of them, build silver, mask personal fields, document columns.
 
+    A raw table is a file ``<table>.csv`` or a folder of that name with several CSV files.
     Returns ``(step, object, detail, rows)``: rows loaded per raw table, failed
     counts per validation rule, rows per silver table, rows of the masked view
     and one row per column comment status.
     """
     spark = lake.spark
-    loaded = csv_folder_load(spark, raw_folder, lake, "bronze")
-    files = {name[: -len(".csv")].lower(): path for name, path in list_files(spark, raw_folder) if name.endswith(".csv")}
+    loaded = csv_folder_load(spark, raw_folder, lake, "bronze", folders=True)
+    files = {name[: -len(".csv")].lower(): path for name, path in list_files(spark, raw_folder, folders=True) if name.endswith(".csv")}
     checks = validation_report(
         spark,
         {t: files.get(t, f"{raw_folder}/{t}.csv") for t in validate},

@@ -5,7 +5,8 @@ from __future__ import annotations
 from carelake.functions.columns import snake_case
 from carelake.operators.quality import validation_report
 from carelake.sources import csv
-from carelake.sources.csv import csv_scan, write_csv
+from carelake.sources.catalog import Lakehouse
+from carelake.sources.csv import csv_folder_load, csv_scan, write_csv
 
 
 def _write(path: str, text: str) -> str:
@@ -53,6 +54,17 @@ def test_an_empty_file_does_not_stop_the_validation(spark, scratch_dir):
     ]
 
 
+def test_a_folder_of_csv_files_is_one_table_if_asked_for(spark, scratch_dir):
+    lake = Lakehouse(spark, f"{scratch_dir}/lake")
+    for name in ("Parts.csv", "_hidden.csv", "other.txt"):
+        write_csv(spark.range(0, 600, 1, 6), f"{scratch_dir}/raw/{name}")
+    _write(f"{scratch_dir}/raw/single.csv", "id\n1\n")
+    load = lambda **how: {tuple(row) for row in csv_folder_load(spark, f"{scratch_dir}/raw", lake, "folders_of_files", **how).collect()}
+    assert load() == {("single", 1)}
+    assert load(folders=True) == {("single", 1), ("parts", 600)}
+    assert lake.read("folders_of_files", "parts").distinct().count() == 600
+
+
 def test_snake_case_names():
     names = {"HTTPCode": "http_code", "birthDate": "birth_date", "First  Name": "first_name", "PATIENTID": "patientid", "a-B": "a_b", "_Id": "_id", "X1Y": "x1_y", "": ""}
     assert {name: snake_case(name) for name in names} == names
