@@ -16,32 +16,47 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from array import array
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, count, groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from carelake.llm.tokenizer_files import Vocabulary, byte_letters, parse_vocabulary, read_tokenizer, tokenizer_path
 
-#: How the vocabulary cuts lower-case text into words that are encoded on their own.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Characters beyond these are cut and normalised by the vocabulary's own rules: which of them are letters depends on
 #: the version of Unicode.
 FAMILIAR = "\u024f"
+
+
+def _familiar(kind: str) -> str:
+    """Familiar characters of a kind in lower case, as a set for Python's own patterns, which are the faster ones."""
+    characters = sorted({c for k in range(ord(FAMILIAR) + 1) for c in chr(k).lower()})
+    return "".join(f"\\u{ord(c):04x}" for c in characters if regex.match(kind, c))
+
+
+LETTERS, DIGITS, BLANKS = map(_familiar, (r"\p{L}", r"\p{N}", r"\s"))
+#: How the vocabulary cuts familiar lower-case text into words that are encoded on their own.
+WORDS = re.compile(f"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{DIGITS}]|[^{BLANKS}{LETTERS}{DIGITS}]+")
 #: Control characters that Python's ``split`` takes for white space and the vocabulary does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACES = regex.compile(r"[^\S\x1c-\x1f]+")
-#: Words remembered by a task; beyond it only those of the texts at hand stay.
-REMEMBERED = 150_000
+#: Words remembered by a task; beyond it only the half that was met most often stays.
+REMEMBERED = 300_000
+#: Stretches with unfamiliar characters or special strings whose words a task remembers.
+CUTS = 50_000
 #: Characters of text encoded at a time.
 AT_A_TIME = 500_000
+BLANK = pa.scalar(" ", pa.large_string())
 #: Longer words, in bytes, are encoded one by one and not remembered.
 SHORT = 64
 
@@ -202,7 +217,10 @@ class TokenAutomaton:
         self.state_of = np.array([place[self.states[number]] if number in self.states else 0 for number in range(max(self.states) + 1)], np.int64)
         tables = [np.array(self._table(version), np.int64) for version in versions]
         self.starts = np.cumsum([0, *map(len, tables)])
-        self.borders = np.concatenate([(k << 32) + table for k, table in enumerate(tables)])
+        #: Borders of all states in one sorted list, each with its state in front; small numbers are found faster.
+        self.shift = int(max(self.states) + 1).bit_length()
+        small = len(tables) << self.shift <= 1 << 32
+        self.borders = np.concatenate([(k << self.shift) + table for k, table in enumerate(tables)]).astype(np.uint32 if small else np.int64)
 
     def _follow(self, letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each place in each word, the last arc of the one accepted path to it, and where that arc starts.
@@ -224,7 +242,8 @@ class TokenAutomaton:
                 hits = np.flatnonzero((numbers >= 0) & (nodes > 0))
                 if start:
                     state = states[hits]
-                    below = np.searchsorted(self.borders, (state << 32) + numbers[hits], side="right") - self.starts[state]
+                    sought = ((state << self.shift) + numbers[hits]).astype(self.borders.dtype)
+                    below = np.searchsorted(self.borders, sought, side="right") - self.starts[state]
                     hits = hits[below & 1 == 0]
                 arcs[rows[hits], at], starts[rows[hits], at] = numbers[hits], start
                 on = np.flatnonzero((nodes > 0) & (left > 0))
@@ -234,40 +253,31 @@ class TokenAutomaton:
 
     @staticmethod
     def _paths(arcs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The arcs on each word's path, one word after the other, and where each word's arcs end."""
-        rows, at, found = np.arange(len(lengths)), lengths, []
+        """The arcs on each word's path, one word after the other, and their number per word."""
+        rows, found = np.flatnonzero(lengths), []
+        at = lengths[rows]
         while len(rows):
             found.append((rows, arcs[rows, at]))
             at = starts[rows, at]
             rows, at = rows[at > 0], at[at > 0]
         words, numbers = (np.concatenate(parts) for parts in zip(*reversed(found), strict=True))
-        return numbers[np.argsort(words, kind="stable")], np.cumsum(np.bincount(words))
-
-    def spell(self, words: Iterable[str]) -> dict[str, tuple[bytes, str]]:
-        """Token ids and labels of each word. Short words are encoded together."""
-        short, found = [], {}
-        for word in words:
-            data = word.encode("utf-8")
-            if len(data) <= SHORT:
-                short.append((len(data), data, word))
-            else:
-                path = self.encode(word)
-                found[word] = self.id_of[path].tobytes(), " ".join([self.labels[n] for n in path])
-        if short:
-            lengths = np.array([n for n, _, _ in short])
-            width = int(lengths.max())
-            letters = np.frombuffer(b"".join([data.ljust(width, b"\0") for _, data, _ in short]), np.uint8).reshape(-1, width)
-            numbers, ends = self._paths(*self._follow(letters, lengths), lengths)
-            ids, labels, begin = self.id_of[numbers].tobytes(), [self.labels[n] for n in numbers.tolist()], 0
-            for (_, _, word), end in zip(short, ends.tolist(), strict=True):
-                found[word] = ids[4 * begin : 4 * end], " ".join(labels[begin:end])
-                begin = end
-        return found
-
-
-def _joined(known: dict[str, tuple[bytes, str]], words: list[str]) -> tuple[bytes, str]:
-    found = list(map(known.__getitem__, words))
-    return b"".join([ids for ids, _ in found]), " ".join([labels for _, labels in found])
+        return numbers[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(lengths))
+
+    def spell(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words, one word after the other, and their number per word. Short words are encoded together."""
+        data = [word.encode("utf-8") for word in words]
+        lengths = np.array([len(d) if len(d) <= SHORT else 0 for d in data])
+        width = int(lengths.max())
+        numbers, counts = np.zeros(0, np.int32), np.zeros(len(words), np.int64)
+        if width:
+            letters = np.frombuffer(b"".join([d.ljust(width, b"\0") if len(d) <= SHORT else bytes(width) for d in data]), np.uint8).reshape(-1, width)
+            numbers, counts = self._paths(*self._follow(letters, lengths), lengths)
+        if long := np.flatnonzero(lengths == 0).tolist():
+            paths = [self.encode(words[k]) for k in long]
+            before = np.repeat(np.cumsum(counts)[long], [len(path) for path in paths])
+            numbers = np.insert(numbers, before, list(chain.from_iterable(paths)))
+            counts[long] = [len(path) for path in paths]
+        return self.id_of[numbers], counts
 
 
 def without_merges(vocabulary: str) -> str:
@@ -278,7 +288,7 @@ def without_merges(vocabulary: str) -> str:
 
 
 class TextEncoder:
-    """Encodes texts. Equal stretches between white space are encoded once for as long as they are remembered."""
+    """Encodes texts. A word is encoded once for as long as it is remembered."""
 
     def __init__(self, vocabulary: str, automaton: TokenAutomaton | None = None):
         parsed = parse_vocabulary(vocabulary)
@@ -290,41 +300,90 @@ class TextEncoder:
         rules["added_tokens"] = []
         rules["pre_tokenizer"]["pretokenizers"] = [rule for rule in rules["pre_tokenizer"]["pretokenizers"] if rule["type"] != "ByteLevel"]
         self.rules = Tokenizer.from_str(json.dumps(rules))
-        #: Per stretch or word its token ids, as little-endian 32-bit integers, and its labels with blanks between.
-        self.known = {text: (array("I", [number]).tobytes(), text) for text, number in self.special.items()}
-
-    def _words(self, part: str) -> list[str]:
-        """Normalised words of a stretch of text without white space."""
-        if max(part) <= FAMILIAR:
-            return WORDS.findall(part.lower())
-        return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))]
+        self.cut = lru_cache(CUTS)(self._cut)
+        label_of = {int(self.automaton.id_of[number]): label for number, label in self.automaton.labels.items()}
+        label_of |= {number: text for text, number in self.special.items()}
+        #: Labels by token id.
+        self.labels = pa.array([label_of.get(number, "") for number in range(max(label_of) + 1)], pa.large_string())
+        #: A word's place is given when it is first looked up. Its ids are ``counts`` many from ``starts`` on.
+        self._remember(list(self.special))
+        self.uses = np.zeros(len(self.known), np.int64)
+        self._store(np.array([*self.special.values()], "<u4"), np.ones(len(self.known), np.int64))
+
+    def _remember(self, words: list[str]) -> None:
+        self.known = defaultdict(count(len(words)).__next__, zip(words, count()))
+
+    def _store(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        self.ids, self.counts, self.starts = ids, counts, np.cumsum(counts) - counts
+
+    def _ids_at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words at some places, one word after the other, and their number per word."""
+        counts = self.counts[places]
+        ends = np.cumsum(counts)
+        return self.ids[np.arange(counts.sum()) + np.repeat(self.starts[places] - ends + counts, counts)], counts
 
     def _cut(self, stretch: str) -> list[str]:
-        """Words and special strings of a stretch."""
-        parts = self.cuts.split(stretch) if self.special and "<" in stretch else (stretch,)
-        return list(chain.from_iterable((p,) if p in self.special else self._words(p) for p in parts if p))
+        """Normalised words and special strings of a stretch of text without white space."""
+        found = []
+        for part in self.cuts.split(stretch) if self.special and "<" in stretch else (stretch,):
+            if part in self.special:
+                found.append(part)
+            elif part:
+                found += [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))]
+        return found
 
-    def _encode(self, texts: list[list[str]]) -> list[tuple[bytes, str]]:
-        stretches = set(chain.from_iterable(texts))
-        if len(self.known) > REMEMBERED:
-            self.known = {text: self.known[text] for text in (stretches | self.special.keys()) & self.known.keys()}
-        known = self.known
-        cut = {stretch: self._cut(stretch) for stretch in stretches - known.keys()}
-        new = set(chain.from_iterable(cut.values())) - known.keys()
-        known |= self.automaton.spell(new)
-        for stretch, words in cut.items():
-            if len(words) != 1 or words[0] != stretch:
-                known[stretch] = _joined(known, words)
-        found = [_joined(known, words) for words in texts]
-        for text in [text for text in new | cut.keys() if len(text) > SHORT]:
-            del known[text]
+    @staticmethod
+    def _is_plain(text: str) -> bool:
+        return "<" not in text and (text.isascii() or max(text) <= FAMILIAR)
+
+    def _words(self, text: str) -> list[str]:
+        """Normalised words and special strings of a text."""
+        if self._is_plain(text):
+            return WORDS.findall(text.lower())
+        found = []
+        stretches = [w for w in SPACES.split(text) if w] if any(s in text for s in SEPARATORS) else text.split()
+        for plain, group in groupby(stretches, self._is_plain):
+            if plain:
+                found += WORDS.findall(" ".join(group).lower())
+            else:
+                for stretch in group:
+                    found += self.cut(stretch) if len(stretch) <= SHORT else self._cut(stretch)
         return found
 
+    def _forget(self) -> None:
+        """Keep the special strings and the words met most often."""
+        words, places = list(self.known), np.fromiter(self.known.values(), np.int64, len(self.known))
+        first = len(self.special)
+        often = np.sort(np.argsort(-self.uses[places[first:]], kind="stable")[: REMEMBERED // 2])
+        kept = [*range(first), *(first + often).tolist()]
+        self._remember([words[k] for k in kept])
+        self.uses = self.uses[places[kept]] // 2
+        self._store(*self._ids_at(places[kept]))
+
+    def _encode(self, texts: list[list[str]]) -> list[tuple[bytes, str]]:
+        if len(self.known) > REMEMBERED or len(self.ids) > 8 * REMEMBERED:
+            self._forget()
+        before = len(self.known)
+        places = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64)
+        new = list(islice(reversed(self.known), len(self.known) - before))[::-1]
+        if new:
+            ids, counts = self.automaton.spell(new)
+            self._store(np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts]))
+        self.uses = np.pad(self.uses, (0, len(new))) + np.bincount(places, minlength=len(self.counts))
+        for word in new:
+            if len(word) > SHORT:
+                del self.known[word]
+        ids, counts = self._ids_at(places)
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, texts)])]
+        decoded = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.labels.take(pa.array(ids))), BLANK)
+        ends = ends.tolist()
+        return [(ids[a:b].tobytes(), text) for a, b, text in zip(ends, ends[1:], decoded.to_pylist(), strict=False)]
+
     def encode_all(self, texts: Iterable[str]) -> Iterator[list[tuple[bytes, str]]]:
         """Token ids and decoded text of each text, for some texts at a time."""
         waiting, size = [], 0
         for text in texts:
-            waiting.append([w for w in SPACES.split(text) if w] if any(s in text for s in SEPARATORS) else text.split())
+            waiting.append(self._words(text))
             size += len(text)
             if size >= AT_A_TIME:
                 yield self._encode(waiting)

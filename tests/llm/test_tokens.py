@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from carelake.llm import range_coding, token_files
+from carelake.llm import range_coding, token_automaton, token_files
 from carelake.llm.range_coding import Segment, encode_segment
 from carelake.llm.token_automaton import TextEncoder, TokenAutomaton, encode_documents, without_merges
 from carelake.llm.token_counts import TokenCounter, count_tokens
@@ -169,3 +169,13 @@ def test_long_words_do_not_stay_in_memory(monkeypatch):
         assert encoder.encode([text], 1)[0].tolist() == [*ids, 1] and len(encoder) == 1
         assert [ids for part in automaton.encode_all([text]) for ids, _ in part] == [packed(ids)]
         assert text not in automaton.known
+
+
+def test_frequent_words_stay_remembered(monkeypatch):
+    """Rare words make room, so that common ones are not encoded again and again."""
+    monkeypatch.setattr(token_automaton, "REMEMBERED", 12)
+    encoder = TextEncoder(read_tokenizer(tokenizer_path(WORD_BPE)))
+    texts = ["often often often", *(f"rare{chr(97 + k)}" for k in range(26)), "often rarea"]
+    for text, ids in zip(texts, ids_of(WORD_BPE, texts), strict=True):
+        assert [found for part in encoder.encode_all([text]) for found, _ in part] == [packed(ids)]
+        assert "often" in encoder.known and len(encoder.known) < 20
