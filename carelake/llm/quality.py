@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import nsmallest
 from typing import NamedTuple
 
 import numpy as np
@@ -110,8 +111,10 @@ def train_quality_model(
     total, total_bytes = usable.select("hash", "quality", "size").distinct().agg(F.count("*"), F.sum("size")).first()
     # Texts are thinned by hash before the exact cut, so only about the wanted number is compared and sorted.
     share = F.pmod("draw", F.lit(1_000_000)) < int(min(1e6, 2e6 * sample / max(total, 1), 1e6 * sample_bytes / max(total_bytes or 0, 1)))
-    chosen = usable.where(share).select("text", "quality", "hash").distinct().orderBy("hash", "text", "quality").limit(sample).collect()
-    texts, labels = [row[0].encode("utf-8") for row in chosen], np.array([row[1] for row in chosen], dtype=float)
+    thinned = usable.where(share).select("hash", F.col("text").cast("binary"), "quality").distinct()
+    # They arrive one partition after the other, and only those of the sample stay in memory.
+    chosen = nsmallest(sample, ((number, bytes(text), label) for number, text, label in thinned.toLocalIterator()))
+    texts, labels = [text for _, text, _ in chosen], np.array([label for _, _, label in chosen], dtype=float)
     if len(set(labels)) < 2:
         return QualityModel(b"", b"", (0.0, 0.0, 0.0))
     # A text with both labels is there twice, in neighbouring rows, which stay on the same side.

@@ -102,8 +102,8 @@ def shingle_hashes(texts: Iterable[bytes], in_word: np.ndarray, words: int) -> I
 class Bits:
     """A set of 64-bit keys as a bitmap of fixed size: members are always found, others rarely.
 
-    However many keys there are, the driver collects at most 2^SIZE positions. With very many keys the bitmap lets
-    more rows through to the exact join that follows it.
+    Tasks put it together from pieces, so the driver collects no more than the bitmap, however many keys there are. With
+    very many keys it lets more rows through to the exact join that follows it.
     """
 
     SIZE = 23
@@ -111,16 +111,18 @@ class Bits:
     def __init__(self, keys: DataFrame, column: str):
         mask = (1 << self.SIZE) - 1
         places = F.explode(F.array(F.col(column).bitwiseAND(mask), F.shiftright(column, self.SIZE).bitwiseAND(mask)))
-        found = np.array([row[0] for row in keys.select(places.alias("place")).distinct().toLocalIterator()], np.int64)
-        self.bits = np.zeros(1 << self.SIZE, bool)
-        self.bits[found] = True
-        self.bits = np.packbits(self.bits)
+        # Spark numbers bits from 1 on, and the pieces that hold them too.
+        bit = F.col("place") + 1
+        places = keys.select(places.alias("place")).distinct().groupBy(F.bitmap_bucket_number(bit).alias("piece"))
+        self.bits = np.zeros((1 << self.SIZE) // 8, np.uint8)
+        for piece, bits in places.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect():
+            self.bits[(piece - 1) * len(bits) : piece * len(bits)] = np.frombuffer(bits, np.uint8)
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         mask, seven, three = np.uint64((1 << self.SIZE) - 1), np.uint64(7), np.uint64(3)
         found = np.ones(len(keys), bool)
         for place in (keys & mask, (keys >> np.uint64(self.SIZE)) & mask):
-            found &= (self.bits[place >> three] >> (seven - (place & seven)).astype(np.uint8)) & 1 == 1
+            found &= (self.bits[place >> three] >> (place & seven).astype(np.uint8)) & 1 == 1
         return found
 
 

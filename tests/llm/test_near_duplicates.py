@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.llm import near_duplicates
 from carelake.llm.near_duplicates import find_near_duplicates, keep_one_of_each
+from carelake.llm.shingles import Bits, mix
 from carelake.operators.components import connected_components
 from tests.llm.rows import no_documents, odd_documents, read_pandas
 
@@ -105,3 +107,15 @@ def test_components_of_random_graphs(spark):
     graph = spark.createDataFrame(edges, "a long, b long")
     expected = smallest_linked({n for e in edges for n in e}, edges)
     assert {r.node: r.component for r in connected_components(graph).collect()} == {n: c for n, c in expected.items() if n != c}
+
+
+def test_the_driver_collects_only_pieces_of_a_bitmap(spark, monkeypatch):
+    """A set of many keys costs the driver no more memory than one of few."""
+    keys = spark.range(50_000).select(F.xxhash64("id").alias("key")).union(spark.createDataFrame([(0,), (-1,)], "key long"))
+    members = np.array([row.key for row in keys.collect()], np.int64).view(np.uint64)
+    counts, collect = [], type(keys).collect
+    monkeypatch.setattr(type(keys), "collect", lambda self: counts.append(len(rows := collect(self))) or rows)
+    monkeypatch.setattr(type(keys), "toLocalIterator", lambda self, prefetchPartitions=False: iter(self.collect()))
+    held = Bits(keys, "key")
+    assert sum(counts) <= 256
+    assert held.has(members).all() and held.has(mix(members + np.uint64(1))).mean() < 0.01

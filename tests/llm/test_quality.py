@@ -60,3 +60,12 @@ def test_the_sample_is_bounded_by_size(spark, monkeypatch):
     for size in (10**9, 12_000):
         train_quality_model(docs, labels, sample_bytes=size)
     assert sum(seen[:2]) > 250 and 0 < sum(seen[2:]) < 130
+
+
+def test_texts_are_not_collected_all_at_once(spark, sf0001, monkeypatch):
+    """They reach the driver one partition after the other; only counts are collected."""
+    docs, labels = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("documents", "labels"))
+    counts, collect = [], type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda self: counts.append(len(rows := collect(self))) or rows)
+    assert train_quality_model(docs, labels).good
+    assert max(counts, default=0) <= 1
