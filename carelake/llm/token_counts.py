@@ -15,6 +15,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from carelake.llm.tokenizer_files import parse_vocabulary, read_tokenizer, to_letters, tokenizer_path
 
@@ -28,6 +29,22 @@ REMEMBERED = 600_000
 LONGEST_REMEMBERED = 100
 
 
+#: The tokenizers library's own way to cut text into pieces.
+LIBRARY_PIECES = pre_tokenizers.ByteLevel(add_prefix_space=False)
+
+
+class LateLetterError(ValueError):
+    """A word holds a letter or digit that is newer than the tokenizers library's version of Unicode."""
+
+
+@lru_cache(maxsize=1)
+def late_letters() -> regex.Pattern:
+    """Finds the letters and digits that the tokenizers library does not take for such. Unicode has none from U+40000 on."""
+    letters = "".join(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x40000)]))))
+    late = pre_tokenizers.Split(Regex(r"[\p{L}\p{N}]"), "removed").pre_tokenize_str(letters)
+    return regex.compile("[" + "".join(f"{run[0]}-{run[-1]}" for run, _ in late) + "]" if late else r"(?!)")
+
+
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """Symbols left after all merges."""
     n = len(symbols)
@@ -68,6 +85,8 @@ class WordCounts(dict):
         self.ranks, self.lead = ranks, lead
 
     def __missing__(self, word: str) -> int:
+        if not word.isascii() and late_letters().search(word):
+            raise LateLetterError(word)
         count = sum(merged_length(to_letters(piece), self.ranks) for piece in PIECES.findall(self.lead + word))
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
@@ -94,6 +113,12 @@ class TokenCounter:
         return self._count(text)
 
     def _count(self, text: str) -> int:
+        try:
+            return self._count_words(text)
+        except LateLetterError:
+            return sum(merged_length(list(piece), self.plain.ranks) for piece, _ in LIBRARY_PIECES.pre_tokenize_str(text))
+
+    def _count_words(self, text: str) -> int:
         lone_spaces = not (
             "  " in text or "\n\n" in text or " \n" in text or "\n " in text or any(s in text for s in RARE_SPACES)
         )

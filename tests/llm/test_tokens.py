@@ -111,6 +111,9 @@ def test_byte_token_counts_of_any_text():
         assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
     check()
+    # Letters that came late to Unicode.
+    for text in ("\U0003d000'd", "a\u0558b  c", "x \U000323b0' y"):
+        check.hypothesis.inner_test(text)
 
 
 def test_odd_rows(spark, scratch_dir):
